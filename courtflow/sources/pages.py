@@ -62,6 +62,18 @@ _ELEMENT_ARROW = [
 ]
 
 
+# The same selection in plain SQL over a raw_pages table.
+LATEST_PAGES_SQL = """
+SELECT page_id, kind, url, status, fetched_at, html, team, season, game_date, src_ord
+FROM raw_pages
+WHERE status = 200 AND html IS NOT NULL
+  AND src_ord IN (
+    SELECT max(src_ord) FROM raw_pages
+    WHERE status = 200 AND html IS NOT NULL
+    GROUP BY url)
+"""
+
+
 def is_usable() -> Column:
     """A landing jobs may read: fetched with status 200 and a body."""
     return (F.col("status") == 200) & F.col("html").isNotNull()
