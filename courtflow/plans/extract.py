@@ -92,23 +92,24 @@ def _has_table(attr: str, pattern: str) -> Column:
     return F.col("html").rlike(rf"(?is)<table\b[^>]*\b{attr}\s*=\s*[\"']?{pattern}")
 
 
-# What each kind of page must hold to be usable.
-REQUIRED_CONTENT = {
-    "day_index": F.col("html").rlike(r"(?is)<table\b[^>]*\bclass\s*=\s*[\"']?([^\"'>]*\s)?teams([\s\"'>]|\z)"),
-    "shot_chart": F.col("html").rlike(r"(?is)<div\b[^>]*\bid\s*=\s*[\"']?shots-"),
-    "box_score": _has_table("id", "box-"),
-    "pbp": _has_table("id", r"pbp[\"'\s>]"),
-    "team": _has_table("id", r"roster[\"'\s>]"),
-    "ratings": _has_table("id", r"ratings[\"'\s>]"),
-    "schedule": _has_table("id", r"schedule[\"'\s>]"),
-    "standings": _has_table("id", r"standings_e[\"'\s>]") & _has_table("id", r"standings_w[\"'\s>]"),
-    "player": F.col("html").rlike(r"(?is)<h1\b[^>]*>((?!</h1>).)*<span\b"),
-    "game_log": _has_table("id", r"pgl_basic(_playoffs)?[\"'\s>]"),
-    "all_star": F.size(F.split(F.col("html"), r"(?i)<table\b")) >= 4,
-    "draft": F.col("html").rlike(r"(?i)<table\b"),
-    "splits": F.col("html").rlike(r"(?i)<table\b"),
-    "injuries": F.col("html").rlike(r"(?i)<table\b"),
-}
+def required_content() -> dict:
+    """What each kind of page must hold to be usable, as html tests."""
+    return {
+        "day_index": F.col("html").rlike(r"(?is)<table\b[^>]*\bclass\s*=\s*[\"']?([^\"'>]*\s)?teams([\s\"'>]|\z)"),
+        "shot_chart": F.col("html").rlike(r"(?is)<div\b[^>]*\bid\s*=\s*[\"']?shots-"),
+        "box_score": _has_table("id", "box-"),
+        "pbp": _has_table("id", r"pbp[\"'\s>]"),
+        "team": _has_table("id", r"roster[\"'\s>]"),
+        "ratings": _has_table("id", r"ratings[\"'\s>]"),
+        "schedule": _has_table("id", r"schedule[\"'\s>]"),
+        "standings": _has_table("id", r"standings_e[\"'\s>]") & _has_table("id", r"standings_w[\"'\s>]"),
+        "player": F.col("html").rlike(r"(?is)<h1\b[^>]*>((?!</h1>).)*<span\b"),
+        "game_log": _has_table("id", r"pgl_basic(_playoffs)?[\"'\s>]"),
+        "all_star": F.size(F.split(F.col("html"), r"(?i)<table\b")) >= 4,
+        "draft": F.col("html").rlike(r"(?i)<table\b"),
+        "splits": F.col("html").rlike(r"(?i)<table\b"),
+        "injuries": F.col("html").rlike(r"(?i)<table\b"),
+    }
 
 
 def quarantine_failures(raw: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def quarantine_failures(raw: DataFrame) -> DataFrame:
     JVM, so failing pages are found without parsing any HTML.
     """
     content = F.lit(None).cast("string")
-    for kind, ok in REQUIRED_CONTENT.items():
+    for kind, ok in required_content().items():
         content = F.when((F.col("kind") == kind) & ~ok, F.lit("missing_content")).otherwise(content)
     reason = (
         F.when(F.col("status") != 200, F.concat(F.lit("http_"), F.col("status").cast("string")))
