@@ -7,9 +7,10 @@ and overwrites the same files.
 Scale notes:
 
 * ids are the rank of a row in a total order.  Rows are range-partitioned on
-  the order, numbered inside each partition, checkpointed to the shared
-  checkpoint folder (which also cuts the lineage), and offset by the counts
-  of the partitions before them (a table of one row per partition).  No step
+  the order, numbered inside each partition, and offset by the counts of
+  the partitions before them (a table of one row per partition).  The input
+  is checkpointed to the shared checkpoint folder first, which also cuts the
+  lineage.  No step
   puts all rows in one task, and the ids do not depend on the layout.
 * "first row per key" is a ``min_by`` aggregation, which Spark combines
   map-side, so one key holding a third of the batch does not load one task.
@@ -37,14 +38,15 @@ def number_rows(df: DataFrame, order, id_col: str, start=0, partitions: int | No
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
-    # Positions depend on the range partitioning, which is sampled; the rows
-    # are checkpointed once so that counts and positions see one layout.
+    # The rows are checkpointed before the range partitioning: the input
+    # plan (page parsing included) runs once, and the sampled range bounds,
+    # the partition counts and the positions all read the same stored rows.
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.checkpoint(eager=True)
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _POS_BITS))
-        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

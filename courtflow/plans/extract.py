@@ -33,10 +33,9 @@ def _by_page(order="row_idx") -> Window:
     return Window.partitionBy("page_id").orderBy(order)
 
 
-def _first_table(rows: DataFrame) -> DataFrame:
-    """Rows of the first selected table of each page."""
-    w = Window.partitionBy("page_id")
-    return rows.withColumn("_t", F.min("table_idx").over(w)).filter(F.col("table_idx") == F.col("_t")).drop("_t")
+def _first_table(pages: DataFrame, keep, table_filter: dict) -> DataFrame:
+    """Rows of the first selected table of each page (chosen inside the task)."""
+    return P.extract_tables(pages, keep=keep, table_filter={**table_filter, "first": True})
 
 
 def _first_row_where(rows: DataFrame, cond: Column, group=("page_id",)) -> DataFrame:
@@ -188,8 +187,7 @@ MISC_LABELS = {"TOTALS": "Team", "RANK": "Lg Rank"}
 
 def _team_tables(raw: DataFrame, table_id: str) -> DataFrame:
     pages = P.latest_pages(raw, ["team"])
-    rows = P.extract_tables(pages, keep=("page_id", "team", "season"), table_filter={"ids": [table_id]})
-    return _first_table(rows)
+    return _first_table(pages, ("page_id", "team", "season"), {"ids": [table_id]})
 
 
 def _pick_line(rows: DataFrame, label: str) -> DataFrame:
@@ -229,9 +227,7 @@ def roster_stats(raw: DataFrame, data_format: str = "PER_GAME", playoffs: bool =
     _check(data_format, ROSTER_STAT_FORMATS, "data_format")
     table_id = ("playoffs_" if playoffs else "") + data_format.lower()
     pages = P.latest_pages(raw, ["team"])
-    rows = _first_table(
-        P.extract_tables(pages, keep=("page_id", "team", "season"), table_filter={"ids": [table_id]})
-    )
+    rows = _first_table(pages, ("page_id", "team", "season"), {"ids": [table_id]})
     rows = rows.select(
         "page_id", "team", "season", F.col("row_idx").alias("seq"), "header", "cells",
         P.cell_named("Player").alias("player_raw"),
@@ -254,9 +250,7 @@ def roster_stats(raw: DataFrame, data_format: str = "PER_GAME", playoffs: bool =
 def team_ratings(raw: DataFrame, codes: DataFrame, teams=()) -> tuple[DataFrame, DataFrame]:
     """Complete rating rows with team codes and season label, and unknown names."""
     pages = P.latest_pages(raw, ["ratings"])
-    rows = _first_table(
-        P.extract_tables(pages, keep=("page_id", "season"), table_filter={"ids": ["ratings"]})
-    )
+    rows = _first_table(pages, ("page_id", "season"), {"ids": ["ratings"]})
     rows = rows.withColumn("header", F.transform("header", lambda h: F.upper(h)))
     rk = F.get(F.col("cells"), F.array_position("header", "RK").cast("int") - 1)
     name = F.get(F.col("cells"), F.array_position("header", "TEAM").cast("int") - 1)
@@ -295,7 +289,7 @@ def player_stats(raw: DataFrame, stat_type: str = "PER_GAME", playoffs: bool = F
     _check(stat_type, PLAYER_STAT_TYPES, "stat_type")
     table_id = ("playoffs_" if playoffs else "") + stat_type.lower()
     pages = pages if pages is not None else P.latest_pages(raw, ["player"])
-    rows = _first_table(P.extract_tables(pages, keep=("page_id",), table_filter={"ids": [table_id]}))
+    rows = _first_table(pages, ("page_id",), {"ids": [table_id]})
     rows = _marker_idx(rows, P.cell(1) == "Career")
     if career:
         kept = rows.filter(F.col("row_idx") >= F.col("_marker") + 2)
@@ -317,7 +311,7 @@ def game_logs(raw: DataFrame, playoffs: bool = False, pages: DataFrame | None =
     """Game rows of player game logs with a home/away flag."""
     table_id = "pgl_basic_playoffs" if playoffs else "pgl_basic"
     pages = pages if pages is not None else P.latest_pages(raw, ["game_log"])
-    rows = _first_table(P.extract_tables(pages, keep=("page_id", "season"), table_filter={"ids": [table_id]}))
+    rows = _first_table(pages, ("page_id", "season"), {"ids": [table_id]})
     rows = rows.filter(~P.cell_named("Rk").eqNullSafe(F.lit("Rk")))
     blanks = F.filter(
         F.transform(F.arrays_zip(F.col("header").alias("h"), F.sequence(F.lit(1), F.size("header")).alias("i")),
@@ -481,9 +475,7 @@ PLAYOFF_CUTOVER = {2020: "2020-08-17"}
 def season_schedule(raw: DataFrame, playoffs: bool = False) -> DataFrame:
     """Every game of a season from its monthly schedule pages."""
     pages = P.latest_pages(raw, ["schedule"]).filter(F.col("season").isNotNull())
-    rows = _first_table(
-        P.extract_tables(pages, keep=("page_id", "season", "url"), table_filter={"ids": ["schedule"]})
-    )
+    rows = _first_table(pages, ("page_id", "season", "url"), {"ids": ["schedule"]})
     month_name = F.lower(F.regexp_extract("url", r"games-([A-Za-z]+)", 1))
     month_idx = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_name)
     rows = rows.withColumn("_m", F.when(month_idx > 0, month_idx).otherwise(F.lit(99)))
@@ -579,7 +571,7 @@ INJURY_RE = r"(?s)^([^(]*)\(([^)]*)\)(.*)\z"
 def injury_rows(pages: DataFrame, codes: DataFrame, keep=("page_id",)) -> tuple[DataFrame, DataFrame]:
     """Parsed injury rows of the given report pages, and rejected rows."""
     keep = list(keep)
-    rows = _first_table(P.extract_tables(pages, keep=keep, table_filter={"positions": [1]}))
+    rows = _first_table(pages, keep, {"positions": [1]})
     player = P.cell_named("Player")
     rows = rows.filter(~player.eqNullSafe(F.lit("Player")))
     rows = rows.withColumn("seq", F.row_number().over(_by_page()).cast("int"))

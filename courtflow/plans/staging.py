@@ -219,11 +219,9 @@ def roster_rows(pages: DataFrame) -> DataFrame:
     Columns: page_id, team, season, src_ord, seq, cells, named fields.
     """
     rows = P.extract_tables(
-        pages, keep=("page_id", "team", "season", "src_ord"), table_filter={"ids": ["roster"]}
+        pages, keep=("page_id", "team", "season", "src_ord"), table_filter={"ids": ["roster"], "first": True}
     )
     rows = rows.filter(F.col("cells") != F.col("header"))
-    first_roster = rows.groupBy("page_id").agg(F.min("table_idx").alias("table_idx"))
-    rows = rows.join(first_roster, ["page_id", "table_idx"], "left_semi")
     fields = [P.cell(i + 1).alias(n) for i, n in enumerate(ROSTER_FIELDS)]
     return rows.select("page_id", "team", "season", "src_ord", "row_idx", *fields)
 
@@ -352,9 +350,7 @@ def play_rows(pages: DataFrame, keep=("page_id",), swap: bool = False) -> DataFr
     from pyspark.sql import Window
 
     keep = list(keep)
-    rows = P.extract_tables(pages, keep=keep, table_filter={"ids": ["pbp"]})
-    first = rows.groupBy("page_id").agg(F.min("table_idx").alias("table_idx"))
-    rows = rows.join(first, ["page_id", "table_idx"], "left_semi")
+    rows = P.extract_tables(pages, keep=keep, table_filter={"ids": ["pbp"], "first": True})
     c1 = P.cell(1)
     marker = (
         F.when(c1.isin("2nd Q", "3rd Q", "4th Q"), F.substring(c1, 1, 1))

@@ -233,7 +233,7 @@ def _table_rows(t: _Table):
 
 def table_wanted(tid, cls, idx, spec) -> bool:
     """Whether a table passes a selection dict (see ``read_tables``)."""
-    if spec is None:
+    if spec is None or not (set(spec) - {"first"}):
         return True
     ids = spec.get("ids")
     if ids and tid in ids:
@@ -255,16 +255,18 @@ def read_tables(html: str, table_filter=None, collapse_text=True):
 
     ``table_filter`` is None (every table) or a dict with any of ``ids``,
     ``id_prefixes``, ``classes`` and ``positions`` (1-based document order);
-    a table matching any of them is kept.  Cell text has entities decoded and
+    a table matching any of them is kept.  With ``first`` set, only the first
+    kept table of the page is read out.  Cell text has entities decoded and
     is trimmed; with ``collapse_text`` inner white space is collapsed too.
     """
     state = _Tables(table_filter)
     _scan_tables(html, state)
     state.finish()
     clean = collapse if collapse_text else str.strip
-    for t in sorted(state.done, key=lambda x: x.idx):
-        if not t.keep:
-            continue
+    kept = sorted((t for t in state.done if t.keep), key=lambda x: x.idx)
+    if table_filter and table_filter.get("first"):
+        kept = kept[:1]
+    for t in kept:
         top, header, rows = _table_rows(t)
         top = [clean(c) for c in top] if top is not None else None
         header = [clean(c) for c in header]

@@ -105,6 +105,29 @@ def newest_usable_by(raw: DataFrame, keys, kinds) -> DataFrame:
     return pages.join(winners, "src_ord", "left_semi").select(*raw.columns)
 
 
+SCAN_SPLIT_BYTES = 128 * 1024 * 1024
+
+
+def balance_pages(pages: DataFrame) -> DataFrame:
+    """Spreads a small set of pages over all cores before the Python step.
+
+    Parsing is CPU-bound, so its parallelism matters more than its bytes.  A
+    large input already arrives in at least one split per core and is left
+    as it is (no extra shuffle); an input whose estimated size gives fewer
+    splits than cores (a single small file, a few landings) is hash
+    partitioned on page_id over twice the default parallelism.
+    """
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        size = int(str(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return pages
+    if size >= cores * SCAN_SPLIT_BYTES:
+        return pages
+    return pages.repartition(cores * 2, "page_id")
+
+
 def _keep_fields(pages: DataFrame, keep):
     return [pages.schema[c] for c in keep]
 
@@ -116,13 +139,17 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
     Output: the ``keep`` columns, then ``table_idx, table_id, table_class,
     row_idx, top, header, cells`` (see ``courtflow.sources.html.read_tables``).
     ``table_filter`` is None or a dict of ``ids``, ``id_prefixes``,
-    ``classes`` and ``positions``; selecting inside the task keeps unwanted
+    ``classes`` and ``positions``, plus ``first`` (True keeps only the first
+    matching table of a page); selecting inside the task keeps unwanted
     tables from ever becoming rows.
     """
     keep = list(keep)
     spec = None
     if table_filter is not None:
-        spec = {k: (set(v) if k != "id_prefixes" else tuple(v)) for k, v in table_filter.items()}
+        spec = {
+            k: (v if k == "first" else tuple(v) if k == "id_prefixes" else set(v))
+            for k, v in table_filter.items()
+        }
     schema = T.StructType(_keep_fields(pages, keep) + TABLE_FIELDS)
 
     def run(batches):
@@ -145,7 +172,7 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
             yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in _TABLE_ARROW])
 
     ship_package(pages.sparkSession)
-    return pages.select(*keep, "html").mapInArrow(run, schema)
+    return balance_pages(pages.select(*keep, "html")).mapInArrow(run, schema)
 
 
 def extract_elements(pages: DataFrame, tags, keep=("page_id",), require_attrs=()) -> DataFrame:
@@ -182,7 +209,7 @@ def extract_elements(pages: DataFrame, tags, keep=("page_id",), require_attrs=()
             yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in _ELEMENT_ARROW])
 
     ship_package(pages.sparkSession)
-    return pages.select(*keep, "html").mapInArrow(run, schema)
+    return balance_pages(pages.select(*keep, "html")).mapInArrow(run, schema)
 
 
 def cell(i: int) -> Column:
