@@ -38,15 +38,17 @@ def number_rows(df: DataFrame, order, id_col: str, start=0, partitions: int | No
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
-    # The rows are checkpointed before the range partitioning: the input
-    # plan (page parsing included) runs once, and the sampled range bounds,
-    # the partition counts and the positions all read the same stored rows.
+    # Two checkpoints: the input, so its plan (page parsing included) runs
+    # once and not again for the range sampling; and the numbered rows,
+    # because the range sampler is seeded per exchange, so the partition
+    # counts and the positions must both read one stored layout.
     ranged = (
         df.checkpoint(eager=True)
         .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _POS_BITS))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -44,3 +44,10 @@ def test_upsert_overwrites_attributes_and_keeps_ids(spark):
 def test_repeated_keys(spark):
     batch = spark.createDataFrame([("a",), ("a",), ("b",)], "k string")
     assert [r.k for r in M.repeated_keys(batch, ["k"]).collect()] == ["a"]
+
+
+def test_number_rows_is_the_same_on_every_run(spark):
+    df = spark.range(0, 20000).select(((F.col("id") * 7919) % 20011).alias("k")).repartition(9)
+    runs = [sorted(map(tuple, M.number_rows(df, ["k"], "rid", partitions=6).collect())) for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert [r[1] for r in runs[0]] == list(range(1, len(runs[0]) + 1))
