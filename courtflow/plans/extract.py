@@ -24,6 +24,11 @@ from courtflow.sources import pages as P
 PAGE_KEYS = ("page_id", "team", "season", "game_date")
 
 
+def league_of(url) -> Column:
+    """The league code: the first path segment of a page address."""
+    return F.regexp_extract(F.col(url) if isinstance(url, str) else url, r"^[a-z]+://[^/]+/([^/?#]+)", 1)
+
+
 def _check(value, allowed, what):
     if value not in allowed:
         raise ValueError(f"{what} must be one of {sorted(allowed)}, not {value!r}")
@@ -265,7 +270,7 @@ def team_ratings(raw: DataFrame, codes: DataFrame, teams=()) -> tuple[DataFrame,
     if teams:
         known = known.filter(F.col("team").isin(list(teams)))
     known = known.withColumn("season_label", C.season_label("season"))
-    long = P.cells_long(known, ["page_id", "season_label", "rk", "team"], skip_names=("RK", "TEAM"))
+    long = P.cells_long(known, ["page_id", "season_label", "rk", "team"], skip_names=("RK",))
     return long.select("page_id", "season_label", "rk", "team", "pos", "stat", "value"), unknown
 
 
@@ -479,10 +484,14 @@ def season_schedule(raw: DataFrame, playoffs: bool = False) -> DataFrame:
     month_name = F.lower(F.regexp_extract("url", r"games-([A-Za-z]+)", 1))
     month_idx = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_name)
     rows = rows.withColumn("_m", F.when(month_idx > 0, month_idx).otherwise(F.lit(99)))
-    order = Window.partitionBy("season").orderBy("_m", "page_id", "row_idx")
+    # A season is one league's season: leagues never share a window.
+    rows = rows.withColumn("_league", league_of("url"))
+    order = Window.partitionBy("_league", "season").orderBy("_m", "page_id", "row_idx")
     rows = rows.withColumn("_o", F.row_number().over(order))
     is_marker = P.cell(1) == "Playoffs"
-    rows = rows.withColumn("_marker", F.min(F.when(is_marker, F.col("_o"))).over(Window.partitionBy("season")))
+    rows = rows.withColumn(
+        "_marker", F.min(F.when(is_marker, F.col("_o"))).over(Window.partitionBy("_league", "season"))
+    )
     date = C.parse_weekday_date(P.cell(1))
     rows = rows.withColumn("date", date).filter(F.col("date").isNotNull())
     cut = F.lit(None).cast("date")
@@ -615,18 +624,34 @@ def day_index_links(raw: DataFrame) -> DataFrame:
     return a.select("game_date", F.col("src_ord").alias("page_ord"), "ord", F.col("attrs")["href"].alias("href"))
 
 
+CODE_LEN = 3  # team codes are three upper-case letters
+
+
 def first_game_link(games: DataFrame, links: DataFrame, team_a: str, team_b: str, date_col: str) -> DataFrame:
     """Per game, the first index link with 'boxscores' and either team code.
 
-    Equi-join on the date (a handful of links per day), then the contains
-    test and a ``min_by`` in (page order, link order).
+    An href contains a code exactly when one of its three-character windows
+    equals it, so links are exploded into (date, window) keys and meet the
+    games on (date, code) by an equi-join.  Each game only meets links that
+    name one of its teams, never every link of its day, and the first one
+    in (page order, link order) wins.
     """
     l = links.filter(F.col("href").contains("boxscores"))
-    j = games.join(l, games[date_col] == l["game_date"], "left")
-    hit = F.col("href").contains(F.col(team_a)) | F.col("href").contains(F.col(team_b))
-    j = j.withColumn("_hit", F.when(hit, F.struct("page_ord", "ord")))
-    keys = [c for c in games.columns]
-    return j.groupBy(*keys).agg(F.min_by(F.when(hit, F.col("href")), F.col("_hit")).alias("suffix"))
+    n = F.length("href") - (CODE_LEN - 1)
+    windows = F.array_distinct(
+        F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring("href", i, CODE_LEN))
+    )
+    keyed = l.select("game_date", "page_ord", "ord", "href", F.explode(windows).alias("code"))
+    keys = list(games.columns)
+    g = [f"_g_{k}" for k in keys]
+    sides = games.select(
+        *[F.col(k).alias(a) for k, a in zip(keys, g)],
+        F.explode(F.array_distinct(F.array(F.col(team_a), F.col(team_b)))).alias("_code"),
+    )
+    hits = sides.join(keyed, (F.col(f"_g_{date_col}") == F.col("game_date")) & (F.col("_code") == F.col("code")))
+    best = hits.groupBy(*g).agg(F.min_by(F.col("href"), F.struct("page_ord", "ord")).alias("suffix"))
+    cond = [games[k].eqNullSafe(best[a]) for k, a in zip(keys, g)]
+    return games.join(best, cond, "left").select(*[games[k] for k in keys], best["suffix"])
 
 
 def resolve_game_pages(feed: DataFrame, codes: DataFrame, raw: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def player_zone_profile(wh: W.Warehouse) -> DataFrame:
 
 def load_metrics(inputs: W.Inputs) -> DataFrame:
     """Rows read, removed and written by each staging job."""
-    sched = S.stage_schedule(inputs.feed, inputs.codes)
+    sched = S.stage_schedule(inputs.feed, inputs.codes, numbered=False)
     games = sched.rows.filter(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
     parts = [
         sched.metrics,

@@ -105,13 +105,15 @@ def schedule_entries(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return entries, bad
 
 
-def stage_schedule(feed: DataFrame, codes: DataFrame) -> Staged:
+def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True) -> Staged:
     """Feed documents to staged games (see module doc of ``plans.warehouse``).
 
     A game key (home name, away name, date text) republished in several
     documents counts once: the entry of the latest document by
     (fetched_at, doc_id), its first occurrence there.  Exhibition labels are
-    dropped after that; absent or null labels are kept.
+    dropped after that; absent or null labels are kept.  ``numbered`` adds
+    ``src_ord`` (0-based feed order); otherwise rows carry ``entry_ord``, the
+    same order as a struct, which costs no numbering pass.
     """
     entries, bad = schedule_entries(feed)
     keyed = entries.withColumn(
@@ -151,9 +153,15 @@ def stage_schedule(feed: DataFrame, codes: DataFrame) -> Staged:
             "game_pos",
         )
     )
-    staged = number_rows(staged, ["fetched_at", "doc_id", "date_pos", "game_pos"], "src_ord", -1).select(
-        "home_team", "away_team", "date", "arena", "city", "state", "game_type", "src_ord"
-    )
+    if numbered:
+        staged = number_rows(staged, ["fetched_at", "doc_id", "date_pos", "game_pos"], "src_ord", -1)
+        staged = staged.select("home_team", "away_team", "date", "arena", "city", "state", "game_type", "src_ord")
+    else:
+        # Feed order of the entry, unique without numbering the rows.
+        staged = staged.select(
+            "home_team", "away_team", "date", "arena", "city", "state", "game_type",
+            F.struct("fetched_at", "doc_id", "date_pos", "game_pos").alias("entry_ord"),
+        )
     metrics = _metrics("stage_schedule", entries, kept)
     return Staged(staged, bad, metrics)
 
@@ -295,15 +303,16 @@ def _by_page(keep):
 
 
 def scheduled_games(feed: DataFrame, codes: DataFrame) -> DataFrame:
-    """Staged games with both team codes."""
-    games = stage_schedule(feed, codes).rows
+    """Staged games with both team codes, in feed order (``entry_ord``)."""
+    games = stage_schedule(feed, codes, numbered=False).rows
     return games.filter(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
 
 
 def game_pages(raw: DataFrame, games: DataFrame, kind: str) -> DataFrame:
     """Each game's newest usable page of ``kind`` (team = home, game_date = date)."""
     pages = P.newest_usable_by(raw, ["team", "game_date"], [kind])
-    g = games.select("home_team", "away_team", "date", F.col("src_ord").alias("game_ord"))
+    order = "src_ord" if "src_ord" in games.columns else "entry_ord"
+    g = games.select("home_team", "away_team", "date", F.col(order).alias("game_ord"))
     return g.join(
         pages.withColumnRenamed("src_ord", "page_ord"),
         (g["home_team"] == pages["team"]) & (g["date"] == pages["game_date"]),
