@@ -166,6 +166,23 @@ def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True) ->
     return Staged(staged, bad, metrics)
 
 
+# The same report in plain SQL (DuckDB JSON functions) over the feed and lookup.
+TEAM_CODE_MISSES_SQL = """
+WITH docs AS (SELECT doc_id, payload::JSON AS j FROM schedule_feed WHERE json_valid(payload)),
+games AS (
+  SELECT row_number() OVER () AS e, g
+  FROM (SELECT unnest(json_extract(j, '$.leagueSchedule.gameDates[*].games[*]')) AS g FROM docs)),
+names AS (
+  SELECT e, g->>'$.homeTeam.teamName' AS team_name FROM games
+  UNION
+  SELECT e, g->>'$.awayTeam.teamName' AS team_name FROM games)
+SELECT team_name, count(*) AS entries
+FROM names
+WHERE team_name IS NULL OR team_name NOT IN (SELECT name FROM team_codes)
+GROUP BY team_name
+"""
+
+
 def team_code_misses(feed: DataFrame, codes: DataFrame) -> DataFrame:
     """Feed team names with no exact match in the lookup, with entry counts."""
     entries, _ = schedule_entries(feed)

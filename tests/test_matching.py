@@ -6,11 +6,24 @@ from courtflow.operators import matching as MT
 from courtflow.session import read_table
 
 
+def fuzzy_match_brute(requests, catalogue):
+    """The lookup by comparing all pairs: the reference the blocked join must equal."""
+    req = requests.select("request_id", "name", MT.fold_key("name").alias("f"))
+    cat = catalogue.select("ord", F.col("name").alias("cname"), MT.fold_key("name").alias("cf"))
+    pairs = req.filter(F.col("f").isNotNull()).crossJoin(cat)
+    pairs = pairs.withColumn("d", F.levenshtein("f", "cf")).filter(F.col("d") <= MT.MAX_DISTANCE)
+    best = pairs.groupBy("request_id").agg(F.min_by(F.struct("cname", "ord", "d"), F.struct("d", "ord")).alias("b"))
+    return req.join(best, "request_id", "left").select(
+        "request_id", "name", F.col("b.cname").alias("match"), F.col("b.ord").alias("match_ord"),
+        F.col("b.d").cast("int").alias("distance"),
+    )
+
+
 def test_blocked_fuzzy_match_equals_brute_force(spark, medium):
     req = read_table(spark, medium, "name_requests")
     cat = read_table(spark, medium, "player_catalog")
     blocked = {tuple(r) for r in MT.fuzzy_match_names(req, cat).collect()}
-    brute = {tuple(r) for r in MT.fuzzy_match_brute(req, cat).collect()}
+    brute = {tuple(r) for r in fuzzy_match_brute(req, cat).collect()}
     assert blocked == brute
     assert any(r[2] is not None for r in blocked)
 
@@ -29,7 +42,7 @@ def test_fuzzy_match_edge_cases(spark):
     assert got[12] == (None, None)
     assert got[13] == ("Bo", 1)
     assert got[14] == (None, None) or got[14][1] <= 4
-    brute = {r.request_id: (r.match, r.distance) for r in MT.fuzzy_match_brute(req, cat).collect()}
+    brute = {r.request_id: (r.match, r.distance) for r in fuzzy_match_brute(req, cat).collect()}
     assert got == brute
 
 
