@@ -191,6 +191,11 @@ def player_splits_by_name(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- staging
+def flatten_nested_json(spark: SparkSession, base: str) -> DataFrame:
+    """Every game entry of every parseable schedule document, one row each."""
+    return S.schedule_entries(read_table(spark, base, "schedule_feed"))[0]
+
+
 def team_code_misses(spark: SparkSession, base: str) -> DataFrame:
     i = _inputs(spark, base)
     return S.team_code_misses(i.feed, i.codes)

@@ -28,11 +28,14 @@ from courtflow.session import checkpoint_root
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def number_rows(df: DataFrame, order, id_col: str, start=0, partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order, id_col: str, start=0, partitions: int | None = None,
+                stored_input: bool = False) -> DataFrame:
     """Adds ``id_col`` = ``start`` + 1-based rank of each row by ``order``.
 
     ``order`` must be a unique key of ``df`` for the ids to be deterministic.
-    ``start`` is an int or a one-row DataFrame column expression value.
+    ``start`` is an int or a Column.  ``stored_input`` says ``df`` is cheap
+    to read twice (stored Parquet plus expressions), so it is not
+    checkpointed before the range partitioning.
     """
     spark = df.sparkSession
     order = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -42,9 +45,9 @@ def number_rows(df: DataFrame, order, id_col: str, start=0, partitions: int | No
     # once and not again for the range sampling; and the numbered rows,
     # because the range sampler is seeded per exchange, so the partition
     # counts and the positions must both read one stored layout.
+    source = df if stored_input else df.checkpoint(eager=True)
     ranged = (
-        df.checkpoint(eager=True)
-        .repartitionByRange(n, *order)
+        source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _POS_BITS))

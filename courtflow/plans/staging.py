@@ -337,14 +337,19 @@ def game_pages(raw: DataFrame, games: DataFrame, kind: str) -> DataFrame:
     ).drop("team", "game_date")
 
 
-def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFrame | None = None) -> Staged:
+def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFrame | None = None,
+                max_games: int | None = None) -> Staged:
     """Shots of all scheduled games, tagged with game and shooting team.
 
     Pages are parsed once each (not once per game); the markers are then
     joined back to the games on the page.  Shots whose tooltip does not
-    match are dropped and counted.
+    match are dropped and counted.  ``max_games`` stages only the first
+    games in feed order (all by default).
     """
     games = games if games is not None else scheduled_games(feed, codes)
+    if max_games is not None:
+        order = "src_ord" if "src_ord" in games.columns else "entry_ord"
+        games = games.orderBy(order).limit(max_games)
     matched = game_pages(raw, games, "shot_chart")
     pages = raw.join(matched.select(F.col("page_id")).distinct(), "page_id", "left_semi")
     markers = shot_markers(pages, keep=("page_id",))
