@@ -37,6 +37,9 @@ TABLE_TOKEN = re.compile(
     re.S | re.I,
 )
 INNER_TAG = re.compile(r"<[^>]*>")
+# A '<' that starts a tag; found in the text between tokens it marks a tag
+# that never closes (a page cut off inside a tag), which a browser drops.
+BROKEN_TAG = re.compile(r"</?[A-Za-z]")
 ATTR = re.compile(
     r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?"
 )
@@ -296,6 +299,7 @@ def read_elements(html: str, tags, require_attrs=()):
                 entry[2][4] = end
         del stack[i:]
 
+    end_of_page = len(html)
     for m in TOKEN.finditer(html):
         start = m.start()
         if raw_until is not None:
@@ -306,6 +310,10 @@ def read_elements(html: str, tags, require_attrs=()):
                     pop_to(len(stack) - 1)
             continue
         if start > pos:
+            broken = BROKEN_TAG.search(html, pos, start)
+            if broken:
+                end_of_page = broken.start()
+                break
             parts.append(html[pos:start])
         pos = m.end()
         if m.group(1) is not None:
@@ -364,8 +372,10 @@ def read_elements(html: str, tags, require_attrs=()):
         stack.append([name, ident, record, label, count])
         if name in RAW_TEXT:
             raw_until = name
-    if pos < len(html):
-        parts.append(html[pos:])
+    if pos < end_of_page and raw_until is None:
+        tail = html[pos:end_of_page]
+        broken = BROKEN_TAG.search(tail)
+        parts.append(tail[: broken.start()] if broken else tail)
     pop_to(0)
     for rec in records:
         text = collapse(_decode(parts[rec[3]:rec[4]]))
