@@ -8,7 +8,7 @@ Scale notes:
 
 * ids are the rank of a row in a total order.  Rows are range-partitioned on
   the order, numbered inside each partition, and offset by the counts of
-  the partitions before them (a table of one row per partition).  The input
+  the partitions before them (one number per partition).  The input
   is checkpointed to the shared checkpoint folder first, which also cuts the
   lineage.  No step
   puts all rows in one task, and the ids do not depend on the layout.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtflow.session import checkpoint_root
@@ -53,17 +53,16 @@ def number_rows(df: DataFrame, order, id_col: str, start=0, partitions: int | No
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _POS_BITS))
         .checkpoint(eager=True)
     )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, ["_off"])
-    # One row per partition: bounded by the partition count, so broadcast.
-    out = ranged.join(F.broadcast(offsets), "_pid")
+    # One count per range partition: bounded by the partition count, not by
+    # the data, so the offsets travel as a literal array.
+    sizes = dict(ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], 0
+    for pid in range(n):
+        offsets.append(running)
+        running += sizes.get(pid, 0)
+    off = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return out.withColumn(id_col, (start_col + F.col("_off") + F.col("_pos") + 1).cast("long")).drop(
-        "_pid", "_pos", "_off"
-    )
+    return ranged.withColumn(id_col, (start_col + off + F.col("_pos") + 1).cast("long")).drop("_pid", "_pos")
 
 
 def first_per_key(df: DataFrame, keys, order_col: str) -> DataFrame:
