@@ -409,14 +409,14 @@ def box_scores(raw: DataFrame, period: str = "GAME", stat_type: str = "BASIC") -
 SELECTION_LINEAGE = r"(^|>)ul[#.]([^>]*\.)?page_index(\.[^>]*)?>li([#.][^>]*)?\z"
 
 
-def all_star_selections(raw: DataFrame) -> DataFrame:
-    """Selections listed on all-star pages, with their side."""
+def _selection_links(raw: DataFrame) -> DataFrame:
+    """(page_id, season, seq, player, href, side) of all-star selections."""
     pages = P.latest_pages(raw, ["all_star"])
     els = P.extract_elements(pages, ["div", "a"], keep=("page_id", "season"))
     divs = els.filter((F.col("tag") == "div") & F.col("lineage").rlike(SELECTION_LINEAGE))
     divs = divs.withColumn("seq", F.row_number().over(_by_page("ord")).cast("int"))
     links = els.filter(F.col("tag") == "a").groupBy("page_id", F.col("parent_ord").alias("ord")).agg(
-        F.min_by("text", "ord").alias("player")
+        F.min_by("text", "ord").alias("player"), F.min_by(F.col("attrs")["href"], "ord").alias("href")
     )
     joined = divs.drop("parent_ord").join(links, ["page_id", "ord"], "left")
     after = F.when(
@@ -426,18 +426,46 @@ def all_star_selections(raw: DataFrame) -> DataFrame:
     side = F.regexp_extract(after, r"\(([^)]*)\)", 1)
     has = after.rlike(r"\([^)]*\)")
     return joined.select(
-        "page_id", "season", "seq", F.trim(F.col("player")).alias("player"),
+        "page_id", "season", "seq", F.trim(F.col("player")).alias("player"), "href",
         F.when(has, F.trim(side)).alias("side"),
     )
 
 
+def all_star_selections(raw: DataFrame) -> DataFrame:
+    """Selections listed on all-star pages, with their side."""
+    return _selection_links(raw).drop("href")
+
+
+def season_team_of_players(raw: DataFrame, picks: DataFrame) -> DataFrame:
+    """(href, season, tm): first team listed on each linked player's page for a season.
+
+    Links meet the landed player pages on the page file name (an equi-join)
+    with an ends-with check on the full address; the team is the Tm cell of
+    the first per-game row whose Season is the season's label.
+    """
+    players = P.latest_pages(raw, ["player"])
+    ends = players.select("page_id", "url", _file_name(F.col("url")).alias("_f"))
+    want = picks.select("href", "season").distinct().withColumn("_f", _file_name(F.col("href")))
+    linked = want.join(ends, "_f").filter(F.col("url").endswith(F.col("href"))).select("href", "season", "page_id")
+    pages = players.join(linked.select("page_id").distinct(), "page_id", "left_semi")
+    stats, _ = player_stats(raw, pages=pages)
+    seasons = stats.filter(F.col("stat") == "Season").select("page_id", "seq", F.col("value").alias("label"))
+    teams = stats.filter(F.col("stat") == "Tm").select("page_id", "seq", F.col("value").alias("tm"))
+    rows = seasons.join(teams, ["page_id", "seq"])
+    hit = linked.join(rows, "page_id").filter(F.col("label") == C.season_label("season"))
+    return hit.groupBy("href", "season").agg(F.min_by("tm", "seq").alias("tm"))
+
+
 def all_star_box_scores(raw: DataFrame) -> DataFrame:
     """Both all-star teams' box scores per season, with non-playing selections.
 
-    The second and third tables of a page are the two teams, named by the
-    page's section headings in order.  The totals row (a cell 'Totals') and
-    the last row are dropped.  Selected players of a side who are missing
-    from its box are added with no stats.
+    The second and third tables of a page are the two teams, named in order
+    by the page's section headings.  The team totals row (MP 'Totals') is
+    dropped, then the row that is last after it.  Selected players of a side
+    who are missing from its box (names compared folded) are added with no
+    stats and with the first team their own page lists for that season.
+    Output is long: one row per player and stat column, ``played`` false for
+    the added players.
     """
     pages = P.latest_pages(raw, ["all_star"])
     rows = P.extract_tables(pages, keep=("page_id", "season"), table_filter={"positions": [2, 3]})
@@ -446,25 +474,26 @@ def all_star_box_scores(raw: DataFrame) -> DataFrame:
     heads = heads.withColumn("k", F.row_number().over(_by_page("ord")) + 1).select(
         "page_id", F.col("k").alias("table_idx"), F.col("text").alias("team")
     )
+    rows = rows.filter(~P.cell_named("MP").eqNullSafe(F.lit("Totals")))
     last = Window.partitionBy("page_id", "table_idx")
-    rows = rows.withColumn("_last", F.max("row_idx").over(last))
-    rows = rows.filter((F.col("row_idx") < F.col("_last")) & ~F.array_contains("cells", "Totals"))
+    rows = rows.withColumn("_last", F.max("row_idx").over(last)).filter(F.col("row_idx") < F.col("_last"))
     rows = rows.join(heads, ["page_id", "table_idx"], "left").select(
         "page_id", "season", "team", F.col("row_idx").alias("seq"), P.cell(1).alias("player"),
         P.cell_named("Tm").alias("tm"), "header", "cells",
     )
     played = P.cells_long(rows, ["page_id", "season", "team", "seq", "player", "tm"], skip_first=1)
     played = played.withColumn("played", F.lit(True))
-    picks = all_star_selections(raw)
+    picks = _selection_links(raw)
     sides = heads.select("page_id", "team", F.regexp_extract("team", r"(\S+)\s*\z", 1).alias("side"))
     picks = picks.join(sides, ["page_id", "side"])
     box_names = rows.select("page_id", "team", MT.fold_key("player").alias("_k")).distinct()
     absent = picks.withColumn("_k", MT.fold_key("player")).join(box_names, ["page_id", "team", "_k"], "left_anti")
+    absent = absent.join(season_team_of_players(raw, absent), ["href", "season"], "left")
     offset = rows.groupBy("page_id", "team").agg(F.max("seq").alias("_m"))
     absent = absent.join(offset, ["page_id", "team"], "left").select(
         "page_id", "season", "team",
         (F.coalesce(F.col("_m"), F.lit(0)) + F.col("seq")).cast("int").alias("seq"),
-        "player", F.lit(None).cast("string").alias("tm"), F.lit(None).cast("int").alias("pos"),
+        "player", "tm", F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("string").alias("stat"), F.lit(None).cast("string").alias("value"),
         F.lit(False).alias("played"),
     )
