@@ -78,3 +78,29 @@ def test_game_links_equal_brute_force(spark, medium):
         F.min_by(F.when(hit, F.col("href")), F.when(hit, F.struct("page_ord", "ord"))).alias("suffix"))
     assert fast == {tuple(r) for r in brute.collect()}
     assert any(r[3] is not None for r in fast)
+
+
+def test_all_star_boxes_add_missing_selections_with_their_team(spark):
+    # An all-star page and a player page made up for the test.
+    box = ("<table><tr><th>Starters</th><th>Tm</th><th>MP</th><th>PTS</th></tr>"
+           "<tr><td>{p}</td><td>AAA</td><td>20:00</td><td>10</td></tr>"
+           "<tr><td>Team Totals</td><td></td><td>Totals</td><td></td></tr>"
+           "<tr><td></td><td></td><td></td><td></td></tr></table>")
+    html = ("<table id='line_score'><tr><th>x</th></tr><tr><td>1</td></tr></table>"
+            "<div class='section_heading'><h2>Team East</h2></div>" + box.format(p="Kofi Orso") +
+            "<div class='section_heading'><h2>Team West</h2></div>" + box.format(p="Uri Pellino") +
+            "<ul class='page_index'><li><div><a href='/c1/players/o/orsoko01.html'>Kofi Orso</a> (East)</div></li>"
+            "<li><div><a href='/c1/players/q/qzedza01.html'>Zed Qa</a> (West)</div></li></ul>")
+    player = ("<h1><span>Zed Qa</span></h1><table id='per_game'><tr><th>Season</th><th>Tm</th><th>PTS</th></tr>"
+              "<tr><td>2016-17</td><td>AAB</td><td>1</td></tr><tr><td>2017-18</td><td>AAC</td><td>2</td></tr>"
+              "<tr><td>2017-18</td><td>AAD</td><td>3</td></tr><tr><td>Career</td><td></td><td>6</td></tr></table>")
+    raw = pages(spark, [
+        (1, "all_star", "https://s.test/c1/allstar/2018.html", 200, html, None, 2018, None, 1),
+        (2, "player", "https://s.test/c1/players/q/qzedza01.html", 200, player, None, None, None, 2),
+    ])
+    out = E.all_star_box_scores(raw)
+    played = {(r.team, r.player) for r in out.filter("played").collect()}
+    assert played == {("Team East", "Kofi Orso"), ("Team West", "Uri Pellino")}
+    added = [(r.team, r.player, r.tm) for r in out.filter("not played").collect()]
+    assert added == [("Team West", "Zed Qa", "AAC")]
+    assert out.filter("played and stat = 'MP'").count() == 2
