@@ -87,12 +87,14 @@ def max_id(target: DataFrame, id_col: str) -> int:
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys, order_col: str, id_col: str,
-                     null_safe: bool = False):
+                     null_safe: bool = False, stored_input: bool = False, target_empty: bool = False):
     """Adds the batch's unseen keys to ``target``; existing rows never change.
 
     Within the batch the row with the smallest ``order_col`` wins.  New ids
     follow that order, above every id in ``target``.  Returns
     ``(result, inserted)`` where ``inserted`` holds only the new rows.
+    ``stored_input`` marks inputs read from stored tables (cheap to read
+    twice); ``target_empty`` skips looking up the largest id.
     """
     firsts = first_per_key(batch, keys, order_col)
     if null_safe:
@@ -100,8 +102,8 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys, order_col: str,
         new = firsts.join(t, null_safe_on(firsts, t, keys), "left_anti")
     else:
         new = firsts.join(target.select(*keys), list(keys), "left_anti")
-    start = max_id(target, id_col)
-    inserted = number_rows(new, [order_col], id_col, start)
+    start = 0 if target_empty else max_id(target, id_col)
+    inserted = number_rows(new, [order_col], id_col, start, stored_input=stored_input)
     cols = target.columns
     result = target.unionByName(inserted.select(*cols))
     return result, inserted.select(*cols)
@@ -112,7 +114,8 @@ def repeated_keys(batch: DataFrame, keys) -> DataFrame:
     return batch.groupBy(*keys).count().filter(F.col("count") > 1)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys, attrs, order_col: str, id_col: str):
+def upsert(target: DataFrame, batch: DataFrame, keys, attrs, order_col: str, id_col: str,
+           stored_input: bool = False, target_empty: bool = False):
     """Overwrites ``attrs`` of known keys (NULL included), keeps their ids, and
     adds new keys with ids above every existing one; nothing is deleted.
 
@@ -133,9 +136,9 @@ def upsert(target: DataFrame, batch: DataFrame, keys, attrs, order_col: str, id_
         F.col("t._in_target").isNotNull().alias("_known"),
         F.col("b._in_batch").isNotNull().alias("_seen"),
     )
-    start = max_id(target, id_col)
+    start = 0 if target_empty else max_id(target, id_col)
     known = merged.filter("_known")
-    new = number_rows(merged.filter(~F.col("_known")), [order_col], id_col, start)
+    new = number_rows(merged.filter(~F.col("_known")), [order_col], id_col, start, stored_input=stored_input)
     cols = [id_col, *keys, *attrs]
     result = known.select(*cols).unionByName(new.select(*cols))
     changed = known.filter("_seen")
