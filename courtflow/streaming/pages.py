@@ -1,12 +1,14 @@
 """Streaming jobs over landed pages: shot staging and injury history.
 
 ``raw_pages`` is read with Structured Streaming's file source; each
-micro-batch is merged into stored state with ``foreachBatch``.  Merges are
-idempotent (newest ``src_ord`` wins; a snapshot seen twice is counted once),
-so a batch replayed after a restart changes nothing, and the checkpoint
-keeps the source offsets so a restarted stream resumes where it stopped.
-Results do not depend on how landings are split into batches or in which
-order they arrive.
+micro-batch parses only its own landings and appends the result to a state
+folder with ``foreachBatch``, so a batch costs what it holds, not what came
+before it.  Reading the state resolves it: the newest landing of each game
+wins, and an injury entry's sightings are aggregated by snapshot.  Both are
+idempotent (a batch replayed after a restart appends rows that change
+nothing), the checkpoint keeps the source offsets so a restarted stream
+resumes where it stopped, and results do not depend on how landings are
+split into batches or in which order they arrive.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtflow.operators.merge import null_safe_on
 from courtflow.plans import extract as E
 from courtflow.plans import staging as S
 from courtflow.sources import pages as P
@@ -54,32 +55,27 @@ CHART_SCHEMA = (
 )
 
 
-def merge_chart_pages(store: TableStore, batch: DataFrame) -> None:
-    """Keeps, per (home team, game_date), the parsed markers of the newest landing.
-
-    Only landings that beat the stored one for their game are parsed.
-    """
+def append_chart_pages(state_path: str, batch: DataFrame) -> None:
+    """Appends the parsed markers of the batch's usable shot-chart landings."""
     pages = batch.filter((F.col("kind") == "shot_chart") & P.is_usable() & F.col("team").isNotNull()
                          & F.col("game_date").isNotNull()).withColumnRenamed("team", "home_code")
-    old = store.read(CHART_STATE)
-    newest = pages.groupBy("home_code", "game_date").agg(F.max("src_ord").alias("src_ord"))
-    held = old.groupBy("home_code", "game_date").agg(F.max("page_ord").alias("held"))
-    newest = newest.join(held, ["home_code", "game_date"], "left").filter(
-        F.col("held").isNull() | (F.col("src_ord") > F.col("held"))
-    )
-    fresh = pages.join(newest.select("src_ord"), "src_ord", "left_semi")
-    markers = S.shot_markers(fresh, keep=("page_id", "home_code", "game_date", "src_ord")).select(
+    markers = S.shot_markers(pages, keep=("page_id", "home_code", "game_date", "src_ord")).select(
         "home_code", "game_date", F.col("src_ord").alias("page_ord"), "seq",
         F.col("team").alias("playerteam"), *S.SHOT_COLUMNS,
     )
-    both = old.unionByName(markers)
-    win = both.groupBy("home_code", "game_date").agg(F.max("page_ord").alias("page_ord"))
-    store.write(CHART_STATE, both.join(win, ["home_code", "game_date", "page_ord"], "left_semi"))
+    markers.write.mode("append").parquet(state_path)
+
 
+def current_charts(state: DataFrame) -> DataFrame:
+    """Markers of the newest landing of each game (replayed rows removed)."""
+    win = state.groupBy("home_code", "game_date").agg(F.max("page_ord").alias("page_ord"))
+    newest = state.join(win, ["home_code", "game_date", "page_ord"], "left_semi")
+    return newest.dropDuplicates(["page_ord", "seq"])
 
-def staged_from_state(store: TableStore, games: DataFrame) -> DataFrame:
-    """Staged shots of the scheduled games from the stored chart state."""
-    st = store.read(CHART_STATE)
+
+def staged_from_state(state: DataFrame, games: DataFrame) -> DataFrame:
+    """Staged shots of the scheduled games from the chart state."""
+    st = current_charts(state)
     g = games.select("home_team", "away_team", "date")
     j = g.join(st, (g["home_team"] == st["home_code"]) & (g["date"] == st["game_date"]))
     j = j.filter(((F.col("playerteam") == F.col("home_team")) | (F.col("playerteam") == F.col("away_team")))
@@ -95,38 +91,47 @@ def run_shot_staging(spark: SparkSession, feed: DataFrame, codes: DataFrame, bas
     of games scheduled later are staged by the run after that schedule load.
     """
     store = TableStore(spark, f"{root}/state")
+    state_path = f"{root}/state/{CHART_STATE}"
     raw_path = raw_path or f"{base}/raw_pages.parquet"
     schema = spark.read.parquet(raw_path).schema
-    if not store.exists(CHART_STATE):
-        store.write(CHART_STATE, spark.createDataFrame([], CHART_SCHEMA))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_chart_pages(store, batch)
+        append_chart_pages(state_path, batch)
 
     _run(file_stream(spark, raw_path, schema, max_files), each, f"{root}/checkpoint")
-    store.write("stgshotchart", staged_from_state(store, S.scheduled_games(feed, codes)))
+    state = _read_state(spark, state_path, CHART_SCHEMA)
+    store.write("stgshotchart", staged_from_state(state, S.scheduled_games(feed, codes)))
     return store.read("stgshotchart")
 
 
+def _read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 # ------------------------------------------------------------- injuries
-def merge_injury_snapshots(store: TableStore, batch: DataFrame, codes: DataFrame) -> None:
-    """Adds (entry, snapshot) sightings not yet stored; the history is exact."""
+INJURY_SCHEMA = (
+    "player string, team string, date date, status string, injury string, description string, "
+    "snapshot bigint, fetched_at timestamp"
+)
+
+
+def append_injury_snapshots(state_path: str, batch: DataFrame, codes: DataFrame) -> None:
+    """Appends the (entry, snapshot) sightings of the batch's report landings."""
     pages = batch.filter((F.col("kind") == "injuries") & P.is_usable())
     rows, _ = E.injury_rows(pages, codes, keep=("page_id", "fetched_at"))
     seen = rows.select(*INJURY_KEY, F.col("page_id").alias("snapshot"), "fetched_at").distinct()
-    if store.exists(INJURY_STATE):
-        old = store.read(INJURY_STATE)
-        keys = INJURY_KEY + ["snapshot"]
-        new = seen.join(old, null_safe_on(seen, old, keys), "left_anti")
-        if new.isEmpty():
-            return
-        store.write(INJURY_STATE, old.unionByName(new))
-    elif not seen.isEmpty():
-        store.write(INJURY_STATE, seen)
+    seen.write.mode("append").parquet(state_path)
 
 
 def injury_history(sightings: DataFrame) -> DataFrame:
-    """One row per distinct entry with first/last sighting and snapshot count."""
+    """One row per distinct entry with first/last sighting and snapshot count.
+
+    Sightings repeated by a replayed batch leave all three unchanged.
+    """
     return sightings.groupBy(*INJURY_KEY).agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
@@ -137,18 +142,12 @@ def injury_history(sightings: DataFrame) -> DataFrame:
 def run_injury_history(spark: SparkSession, base: str, codes: DataFrame, root: str,
                        max_files: int | None = None, raw_path: str | None = None) -> DataFrame:
     """Keeps the injury history as report landings stream in."""
-    store = TableStore(spark, f"{root}/state")
+    state_path = f"{root}/state/{INJURY_STATE}"
     raw_path = raw_path or f"{base}/raw_pages.parquet"
     schema = spark.read.parquet(raw_path).schema
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_injury_snapshots(store, batch, codes)
+        append_injury_snapshots(state_path, batch, codes)
 
     _run(file_stream(spark, raw_path, schema, max_files), each, f"{root}/checkpoint")
-    if not store.exists(INJURY_STATE):
-        empty = spark.createDataFrame(
-            [], "player string, team string, date date, status string, injury string, description string, "
-            "snapshot bigint, fetched_at timestamp",
-        )
-        return injury_history(empty)
-    return injury_history(store.read(INJURY_STATE))
+    return injury_history(_read_state(spark, state_path, INJURY_SCHEMA))

@@ -78,3 +78,20 @@ def test_injury_history_equals_batch(spark, small, scratch):
     cols = SP.INJURY_KEY + ["first_seen", "last_seen", "snapshots"]
     assert rows(got, cols) == rows(want, cols)
     assert got.count() > 0
+
+
+def test_replayed_batches_change_nothing(spark, small, scratch):
+    feed, codes, raw = (read_table(spark, small, n) for n in ("schedule_feed", "team_codes", "raw_pages"))
+    charts, injuries = os.path.join(scratch, "charts"), os.path.join(scratch, "injuries")
+    for _ in range(2):
+        SP.append_chart_pages(charts, raw)
+        SP.append_injury_snapshots(injuries, raw, codes)
+    staged = SP.staged_from_state(spark.read.parquet(charts), S.scheduled_games(feed, codes))
+    want = S.stage_shots(feed, codes, raw).rows
+    cols = staged.columns
+    assert rows(staged, cols) == rows(want, cols)
+    once = os.path.join(scratch, "once")
+    SP.append_injury_snapshots(once, raw, codes)
+    cols = SP.INJURY_KEY + ["first_seen", "last_seen", "snapshots"]
+    assert rows(SP.injury_history(spark.read.parquet(injuries)), cols) == rows(
+        SP.injury_history(spark.read.parquet(once)), cols)
