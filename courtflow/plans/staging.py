@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtflow.functions import columns as C
@@ -105,13 +105,18 @@ def schedule_entries(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return entries, bad
 
 
+def is_exhibition() -> Column:
+    """An entry whose label is one of the exhibition labels (exactly)."""
+    return (F.col("label_kind") == "value") & F.col("label").isin(EXCLUDED_LABELS)
+
+
 def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True) -> Staged:
     """Feed documents to staged games (see module doc of ``plans.warehouse``).
 
-    A game key (home name, away name, date text) republished in several
-    documents counts once: the entry of the latest document by
-    (fetched_at, doc_id), its first occurrence there.  Exhibition labels are
-    dropped after that; absent or null labels are kept.  ``numbered`` adds
+    Entries with an exhibition label are dropped (absent or null labels are
+    kept); then a game key (home name, away name, date text) republished in
+    several documents counts once: the entry of the latest document by
+    (fetched_at, doc_id), its first occurrence there.  ``numbered`` adds
     ``src_ord`` (0-based feed order); otherwise rows carry ``entry_ord``, the
     same order as a struct, which costs no numbering pass.
     """
@@ -126,9 +131,7 @@ def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True) ->
         ),
     )
     key = ["home_name", "away_name", "game_date_est"]
-    latest = first_per_key(keyed, key, "_rank")
-    excluded = (F.col("label_kind") == "value") & F.col("label").isin(EXCLUDED_LABELS)
-    kept = latest.filter(~excluded)
+    kept = first_per_key(keyed.filter(~is_exhibition()), key, "_rank")
     game_type = (
         F.when(F.col("label_kind") == "null", F.lit(None).cast("string"))
         .when((F.col("label_kind") == "absent") | (F.col("label") == ""), F.lit("Regular Season"))

@@ -1,9 +1,9 @@
 """Streaming upsert of schedule documents into the match dimension.
 
-Documents arrive in any order and any batch split.  The state keeps, per game
-entry key (home name, away name, date text), the entry of the latest
-document by (fetched_at, doc_id); an older document arriving late loses to
-it.  After each batch the match dimension is upserted from the winning
+Documents arrive in any order and any batch split.  Exhibition entries are
+dropped on arrival; the state keeps, per game entry key (home name, away
+name, date text), the entry of the latest document by (fetched_at, doc_id);
+an older document arriving late loses to it.  After each batch the match dimension is upserted from the winning
 entries, so ids of known games never change and venues follow the newest
 document.  Merges are idempotent, so a replayed batch changes nothing.
 """
@@ -40,7 +40,7 @@ def _ranked(entries: DataFrame) -> DataFrame:
 def merge_documents(store: TableStore, batch: DataFrame, codes: DataFrame) -> None:
     """Folds one batch of documents into the entry state and the dimension."""
     entries, bad = S.schedule_entries(batch)
-    fresh = _ranked(entries)
+    fresh = _ranked(entries.filter(~S.is_exhibition()))
     old = store.read(ENTRY_STATE) if store.exists(ENTRY_STATE) else None
     both = fresh if old is None else old.unionByName(fresh)
     state = first_per_key(both, ENTRY_KEY, "_rank")
@@ -51,9 +51,8 @@ def merge_documents(store: TableStore, batch: DataFrame, codes: DataFrame) -> No
 
 
 def staged_entries(state: DataFrame, codes: DataFrame) -> DataFrame:
-    """Winning entries through the staging rules (labels, codes, venues)."""
-    excluded = (F.col("label_kind") == "value") & F.col("label").isin(S.EXCLUDED_LABELS)
-    kept = state.filter(~excluded)
+    """Winning entries through the staging rules (game type, codes, dates)."""
+    kept = state
     game_type = (
         F.when(F.col("label_kind") == "null", F.lit(None).cast("string"))
         .when((F.col("label_kind") == "absent") | (F.col("label") == ""), F.lit("Regular Season"))
