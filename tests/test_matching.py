@@ -63,12 +63,15 @@ def test_reconcile_names_prefers_first_best(spark):
 def test_page_walk_moves_on_and_accepts(spark):
     # Pages and names made up for the test: 'Ari Van Dermolen' has no page at
     # rank 1, and at rank 2 page 01 belongs to another 'Ar...' player.
-    cat = spark.createDataFrame([(1, "Ari Van Dermolen"), (2, "Bo Kast")], "ord long, name string")
+    # 'Cy Moss' has only page 02 landed, which is read, not taken as absent.
+    cat = spark.createDataFrame([(1, "Ari Van Dermolen"), (2, "Bo Kast"), (3, "Cy Moss"), (4, "Big Orsov")],
+                                "ord long, name string")
     pages = spark.createDataFrame(
         [(10, "https://x.test/c1/players/d/dermoar01.html"), (11, "https://x.test/c1/players/d/dermoar02.html"),
-         (12, "https://x.test/c1/players/k/kastbo01.html")], "page_id long, url string")
-    names = spark.createDataFrame([(10, "Arlo Dermolen"), (11, "Ari Dermolen"), (12, "Bob Kast")],
-                                  "page_id long, name string")
-    aliases = spark.createDataFrame([], "alias string, page_key string")
+         (12, "https://x.test/c1/players/k/kastbo01.html"), (13, "https://x.test/c1/players/m/mosscy02.html"),
+         (14, "https://x.test/c1/players/o/orsovbj01.html")], "page_id long, url string")
+    names = spark.createDataFrame([(10, "Arlo Dermolen"), (11, "Ari Dermolen"), (12, "Bob Kast"), (13, "Cy Moss"),
+                                   (14, "Bjorn Orsov")], "page_id long, name string")
+    aliases = spark.createDataFrame([("Big Orsov", "orsovbj01")], "alias string, page_key string")
     got = {r.ord: r.path for r in MT.resolve_player_pages(cat, aliases, pages, names).collect()}
-    assert got == {1: "/players/d/dermoar02.html"}
+    assert got == {1: "/players/d/dermoar02.html", 3: "/players/m/mosscy02.html", 4: "/players/o/orsovbj01.html"}
