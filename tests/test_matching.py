@@ -75,3 +75,12 @@ def test_page_walk_moves_on_and_accepts(spark):
     aliases = spark.createDataFrame([("Big Orsov", "orsovbj01")], "alias string, page_key string")
     got = {r.ord: r.path for r in MT.resolve_player_pages(cat, aliases, pages, names).collect()}
     assert got == {1: "/players/d/dermoar02.html", 3: "/players/m/mosscy02.html", 4: "/players/o/orsovbj01.html"}
+
+
+def test_case_and_accents_do_not_change_a_match(spark, medium):
+    req = read_table(spark, medium, "name_requests").filter(F.col("name").isNotNull())
+    cat = read_table(spark, medium, "player_catalog")
+    changed = req.select("request_id", F.upper(F.translate("name", "aeiou", "áéíóú")).alias("name"))
+    a = {r.request_id: (r.match, r.distance) for r in MT.fuzzy_match_names(req, cat).collect()}
+    b = {r.request_id: (r.match, r.distance) for r in MT.fuzzy_match_names(changed, cat).collect()}
+    assert a == b

@@ -122,3 +122,31 @@ def test_team_lines(spark):
     assert sorted(r.line_no for r in st.rejects.collect()) == [2, 3]
     m = st.metrics.first()
     assert (m.read, m.removed, m.written) == (4, 2, 2)
+
+
+def test_second_star_load_inserts_nothing(spark, loaded):
+    before = {r.table: r.rows for r in R.table_sizes(loaded, W.STAR_TABLES).collect()}
+    report = {r.table: r for r in R.star_load_report(loaded, loaded.load_star()).collect()}
+    assert all(r.inserted == 0 for r in report.values())
+    assert {t: r.total for t, r in report.items()} == before
+
+
+def test_incremental_match_load_keeps_round_one_ids(spark, small, tmp_path):
+    feed, codes = read_table(spark, small, "schedule_feed"), read_table(spark, small, "team_codes")
+    cutoff = feed.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    out = R.incremental_match_load(spark, feed, codes, cutoff, str(tmp_path / "inc"))
+    rows = out.collect()
+    first = [r for r in rows if r.in_first]
+    later = [r for r in rows if not r.in_first]
+    assert first and len({r.matchid for r in rows}) == len(rows)
+    if later:
+        assert min(r.matchid for r in later) > max(r.matchid for r in first)
+    one = W.clean_schedule(S.stage_schedule(feed, codes).rows)
+    key = ("hometeam", "awayteam", "gamedate")
+    single = {tuple(r[k] for k in key): (r.arena, r.city, r.state, r.gametype) for r in one.collect()}
+    assert {tuple(r[k] for k in key): (r.arena, r.city, r.state, r.gametype) for r in rows} == single
+    wh = W.Warehouse(spark, str(tmp_path / "inc2"))
+    early = feed.filter(F.col("fetched_at") < F.lit(cutoff))
+    r1 = W.dim_match(wh.table("dimmatch"), W.clean_schedule(S.stage_schedule(early, codes).rows)).table
+    ids = {tuple(r[k] for k in key): r.matchid for r in r1.collect()}
+    assert all(ids[tuple(r[k] for k in key)] == r.matchid for r in first)
