@@ -87,12 +87,18 @@ def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by Python workers (once per context).
 
     The package folder is zipped next to the driver and handed to
-    ``addPyFile``, which copies it to every executor.
+    ``addPyFile``, which copies it to every executor.  Set
+    ``courtflow.shipPackage=false`` where the package is installed on the
+    executors.
     """
     tune_for_pages(spark)
     sc = spark.sparkContext
     if getattr(sc, "_courtflow_shipped", False):
         return
+    if spark.conf.get("courtflow.shipPackage", "true").lower() == "false":
+        # The package is installed on the executors already.
+        sc._courtflow_shipped = True
+        return
     import shutil
 
     pkg = os.path.dirname(os.path.abspath(__file__))
