@@ -38,9 +38,14 @@ def _by_page(order="row_idx") -> Window:
     return Window.partitionBy("page_id").orderBy(order)
 
 
-def _first_table(pages: DataFrame, keep, table_filter: dict) -> DataFrame:
+def _first_table(pages: DataFrame, keep, table_filter: dict, newest: DataFrame | None = None) -> DataFrame:
     """Rows of the first selected table of each page (chosen inside the task)."""
-    return P.extract_tables(pages, keep=keep, table_filter={**table_filter, "first": True})
+    return P.extract_tables(pages, keep=keep, table_filter={**table_filter, "first": True}, newest=newest)
+
+
+def _landings(raw: DataFrame, kind: str):
+    """Usable landings of a kind, and the ``src_ord`` of the newest per address."""
+    return P.usable_pages(raw, [kind]), P.newest_landings(raw, [kind])
 
 
 def _first_row_where(rows: DataFrame, cond: Column, group=("page_id",)) -> DataFrame:
@@ -154,14 +159,15 @@ def extract_html_elements(raw: DataFrame, tags=DEFAULT_TAGS) -> DataFrame:
 # ---------------------------------------------------------------- rosters
 def rosters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Roster rows of every landed team page, and the pages without one."""
-    pages = P.latest_pages(raw, ["team"])
-    rows = S.roster_rows(pages)
+    pages, newest = _landings(raw, "team")
+    rows = S.roster_rows(pages, newest)
     kept = rows.filter(F.col("player").isNotNull())
     kept = kept.withColumn("seq", F.row_number().over(_by_page()).cast("int"))
     out = S.shape_roster(kept).select(
         "page_id", "seq", "team", "season", *S.ROSTER_FIELDS
     )
-    missing = pages.join(rows.select("page_id").distinct(), "page_id", "left_anti").select(
+    latest = P.latest_pages(raw, ["team"]).select("page_id", "url")
+    missing = latest.join(rows.select("page_id").distinct(), "page_id", "left_anti").select(
         "page_id", "url", F.lit("no_roster_table").alias("reason")
     )
     return out, missing
@@ -170,16 +176,16 @@ def rosters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ------------------------------------------------------------ shot charts
 def shot_charts(raw: DataFrame) -> DataFrame:
     """Every shot marker of every landed shot chart."""
-    pages = P.latest_pages(raw, ["shot_chart"])
-    m = S.shot_markers(pages, keep=("page_id",))
+    pages, newest = _landings(raw, "shot_chart")
+    m = S.shot_markers(pages, keep=("page_id",), newest=newest)
     return m.select("page_id", "seq", "team", *S.SHOT_COLUMNS)
 
 
 # ----------------------------------------------------------- play by play
 def play_by_play(raw: DataFrame, swap: bool = False) -> DataFrame:
     """Plays of every landed play-by-play page (left column as home)."""
-    pages = P.latest_pages(raw, ["pbp"])
-    plays = S.play_rows(pages, keep=("page_id",), swap=swap)
+    pages, newest = _landings(raw, "pbp")
+    plays = S.play_rows(pages, keep=("page_id",), swap=swap, newest=newest)
     plays = plays.withColumn("seq", F.row_number().over(_by_page()).cast("int"))
     return plays.select("page_id", "seq", *S.PLAY_COLUMNS)
 
@@ -191,8 +197,8 @@ MISC_LABELS = {"TOTALS": "Team", "RANK": "Lg Rank"}
 
 
 def _team_tables(raw: DataFrame, table_id: str) -> DataFrame:
-    pages = P.latest_pages(raw, ["team"])
-    return _first_table(pages, ("page_id", "team", "season"), {"ids": [table_id]})
+    pages, newest = _landings(raw, "team")
+    return _first_table(pages, ("page_id", "team", "season"), {"ids": [table_id]}, newest)
 
 
 def _pick_line(rows: DataFrame, label: str) -> DataFrame:
@@ -231,15 +237,15 @@ def roster_stats(raw: DataFrame, data_format: str = "PER_GAME", playoffs: bool =
     """Per-player season stats of a team page, names spelled as on its roster."""
     _check(data_format, ROSTER_STAT_FORMATS, "data_format")
     table_id = ("playoffs_" if playoffs else "") + data_format.lower()
-    pages = P.latest_pages(raw, ["team"])
-    rows = _first_table(pages, ("page_id", "team", "season"), {"ids": [table_id]})
+    pages, newest = _landings(raw, "team")
+    rows = _first_table(pages, ("page_id", "team", "season"), {"ids": [table_id]}, newest)
     rows = rows.select(
         "page_id", "team", "season", F.col("row_idx").alias("seq"), "header", "cells",
         P.cell_named("Player").alias("player_raw"),
         P.cell_named("Age").alias("age"),
         P.cell_named("Pos").alias("pos_played"),
     )
-    roster = S.roster_rows(pages).filter(F.col("player").isNotNull())
+    roster = S.roster_rows(pages, newest).filter(F.col("player").isNotNull())
     roster = roster.select("page_id", F.col("row_idx").alias("rseq"), F.col("player").alias("candidate"))
     names = MT.reconcile_names(
         rows.select("page_id", "seq", "player_raw").distinct(), roster, ["page_id"], "player_raw", "rseq"
@@ -254,8 +260,8 @@ def roster_stats(raw: DataFrame, data_format: str = "PER_GAME", playoffs: bool =
 
 def team_ratings(raw: DataFrame, codes: DataFrame, teams=()) -> tuple[DataFrame, DataFrame]:
     """Complete rating rows with team codes and season label, and unknown names."""
-    pages = P.latest_pages(raw, ["ratings"])
-    rows = _first_table(pages, ("page_id", "season"), {"ids": ["ratings"]})
+    pages, newest = _landings(raw, "ratings")
+    rows = _first_table(pages, ("page_id", "season"), {"ids": ["ratings"]}, newest)
     rows = rows.withColumn("header", F.transform("header", lambda h: F.upper(h)))
     rk = F.get(F.col("cells"), F.array_position("header", "RK").cast("int") - 1)
     name = F.get(F.col("cells"), F.array_position("header", "TEAM").cast("int") - 1)
@@ -278,9 +284,9 @@ def team_ratings(raw: DataFrame, codes: DataFrame, teams=()) -> tuple[DataFrame,
 PLAYER_STAT_TYPES = ("PER_GAME", "TOTALS", "ADVANCED", "PER_MINUTE", "PER_POSS")
 
 
-def player_names(pages: DataFrame) -> DataFrame:
+def player_names(pages: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """(page_id, name): text of the first span inside the first h1 of a page."""
-    els = P.extract_elements(pages, ["h1", "span"], keep=("page_id",))
+    els = P.extract_elements(pages, ["h1", "span"], keep=("page_id",), newest=newest)
     h1 = els.filter(F.col("tag") == "h1").groupBy("page_id").agg(F.min("ord").alias("h1"))
     spans = els.filter(F.col("tag") == "span").join(h1, "page_id")
     spans = spans.filter(F.col("lineage").rlike(r"(^|>)h1([#.][^>]*)?(>|\z)") & (F.col("ord") > F.col("h1")))
@@ -293,17 +299,23 @@ def player_stats(raw: DataFrame, stat_type: str = "PER_GAME", playoffs: bool = F
     """Season rows (or career rows) of a stat table of player pages."""
     _check(stat_type, PLAYER_STAT_TYPES, "stat_type")
     table_id = ("playoffs_" if playoffs else "") + stat_type.lower()
-    pages = pages if pages is not None else P.latest_pages(raw, ["player"])
-    rows = _first_table(pages, ("page_id",), {"ids": [table_id]})
+    newest = None
+    if pages is None:
+        pages, newest = _landings(raw, "player")
+    rows = _first_table(pages, ("page_id",), {"ids": [table_id]}, newest)
     rows = _marker_idx(rows, P.cell(1) == "Career")
     if career:
         kept = rows.filter(F.col("row_idx") >= F.col("_marker") + 2)
     else:
         kept = rows.filter(F.col("row_idx") < F.col("_marker"))
-    kept = kept.join(player_names(pages), "page_id", "left").withColumnRenamed("row_idx", "seq")
+    kept = kept.join(player_names(pages, newest), "page_id", "left").withColumnRenamed("row_idx", "seq")
     out = P.cells_long(kept, ["page_id", "name", "seq"])
     have = rows.filter(F.col("_marker").isNotNull()).select("page_id").distinct()
-    missing = pages.join(have, "page_id", "left_anti").select(
+    listed = pages.select("page_id", "url")
+    if newest is not None:
+        listed = listed.join(newest.join(pages.select("page_id", "src_ord"), "src_ord").select("page_id"),
+                             "page_id", "left_semi")
+    missing = listed.join(have, "page_id", "left_anti").select(
         "page_id", "url", F.lit("no_table_or_career_row").alias("reason")
     )
     return out.select("page_id", "name", "seq", "pos", "stat", "value"), missing
@@ -315,8 +327,10 @@ GAME_LOG_SKIP = ("Rk", "G", "Date", "Age", "Tm", "Opp")
 def game_logs(raw: DataFrame, playoffs: bool = False, pages: DataFrame | None = None) -> DataFrame:
     """Game rows of player game logs with a home/away flag."""
     table_id = "pgl_basic_playoffs" if playoffs else "pgl_basic"
-    pages = pages if pages is not None else P.latest_pages(raw, ["game_log"])
-    rows = _first_table(pages, ("page_id", "season"), {"ids": [table_id]})
+    newest = None
+    if pages is None:
+        pages, newest = _landings(raw, "game_log")
+    rows = _first_table(pages, ("page_id", "season"), {"ids": [table_id]}, newest)
     rows = rows.filter(~P.cell_named("Rk").eqNullSafe(F.lit("Rk")))
     blanks = F.filter(
         F.transform(F.arrays_zip(F.col("header").alias("h"), F.sequence(F.lit(1), F.size("header")).alias("i")),
@@ -346,8 +360,10 @@ def player_splits(raw: DataFrame, stat_type: str = "PER_GAME", pages: DataFrame
     """One stat group of season splits, split labels carried down."""
     _check(stat_type, SPLIT_GROUPS, "stat_type")
     group = SPLIT_GROUPS[stat_type]
-    pages = pages if pages is not None else P.latest_pages(raw, ["splits"])
-    rows = P.extract_tables(pages, keep=("page_id", "season"), table_filter={"positions": [1]})
+    newest = None
+    if pages is None:
+        pages, newest = _landings(raw, "splits")
+    rows = P.extract_tables(pages, keep=("page_id", "season"), table_filter={"positions": [1]}, newest=newest)
     split = P.cell_named("Split")
     w = Window.partitionBy("page_id").orderBy("row_idx").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("split", F.last(split, ignorenulls=True).over(w))
@@ -380,12 +396,13 @@ def check_box_args(period: str, stat_type: str) -> None:
         raise ValueError("ADVANCED box scores exist only for period GAME")
 
 
-def box_score_rows(pages: DataFrame, period: str = "GAME", stat_type: str = "BASIC") -> DataFrame:
+def box_score_rows(pages: DataFrame, period: str = "GAME", stat_type: str = "BASIC",
+                   newest: DataFrame | None = None) -> DataFrame:
     """Box score rows (wide) of the given pages: one per kept table row."""
     check_box_args(period, stat_type)
     suffix = f"-{period.lower()}-{stat_type.lower()}"
     rows = P.extract_tables(
-        pages, keep=("page_id", "game_date", "season"), table_filter={"id_prefixes": ["box-"]}
+        pages, keep=("page_id", "game_date", "season"), table_filter={"id_prefixes": ["box-"]}, newest=newest
     )
     rows = rows.filter(F.col("table_id").rlike("^box-[^-]+" + suffix.replace("-", r"\-") + r"\z"))
     rows = rows.withColumn("team", F.regexp_extract("table_id", r"^box-([^-]+)-", 1))
@@ -400,8 +417,8 @@ def box_score_rows(pages: DataFrame, period: str = "GAME", stat_type: str = "BAS
 def box_scores(raw: DataFrame, period: str = "GAME", stat_type: str = "BASIC") -> DataFrame:
     """Both teams' box score of every landed box-score page, long."""
     check_box_args(period, stat_type)
-    pages = P.latest_pages(raw, ["box_score"])
-    rows = box_score_rows(pages, period, stat_type)
+    pages, newest = _landings(raw, "box_score")
+    rows = box_score_rows(pages, period, stat_type, newest)
     return P.cells_long(rows, ["page_id", "game_date", "season", "team", "seq", "player"], skip_first=1)
 
 
@@ -508,8 +525,9 @@ PLAYOFF_CUTOVER = {2020: "2020-08-17"}
 
 def season_schedule(raw: DataFrame, playoffs: bool = False) -> DataFrame:
     """Every game of a season from its monthly schedule pages."""
-    pages = P.latest_pages(raw, ["schedule"]).filter(F.col("season").isNotNull())
-    rows = _first_table(pages, ("page_id", "season", "url"), {"ids": ["schedule"]})
+    pages, newest = _landings(raw, "schedule")
+    pages = pages.filter(F.col("season").isNotNull())
+    rows = _first_table(pages, ("page_id", "season", "url"), {"ids": ["schedule"]}, newest)
     month_name = F.lower(F.regexp_extract("url", r"games-([A-Za-z]+)", 1))
     month_idx = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_name)
     rows = rows.withColumn("_m", F.when(month_idx > 0, month_idx).otherwise(F.lit(99)))
@@ -542,24 +560,30 @@ STANDING_FIELDS = {"w": "W", "l": "L", "wl_pct": "W/L%", "gb": "GB", "pw": "PW",
 
 
 def standings(raw: DataFrame, date=None) -> tuple[DataFrame, DataFrame]:
-    """East and west standings of each landed standings page."""
-    pages = P.latest_pages(raw, ["standings"])
+    """East and west standings of each landed standings page.
+
+    A page gives rows only when it holds both tables; the test is a window
+    over the page's own rows, so the page is parsed once.
+    """
+    pages, newest = _landings(raw, "standings")
+    latest = P.latest_pages(raw, ["standings"]).select("page_id", "url", "game_date")
     if date is not None:
-        pages = pages.filter(F.col("game_date") == F.lit(date).cast("date"))
+        day = F.col("game_date") == F.lit(date).cast("date")
+        pages, latest = pages.filter(day), latest.filter(day)
     rows = P.extract_tables(
-        pages, keep=("page_id", "game_date"), table_filter={"ids": ["standings_e", "standings_w"]}
+        pages, keep=("page_id", "game_date"), table_filter={"ids": ["standings_e", "standings_w"]}, newest=newest
     )
     first = Window.partitionBy("page_id", "table_id")
     rows = rows.withColumn("_t", F.min("table_idx").over(first)).filter(F.col("table_idx") == F.col("_t"))
-    both = rows.groupBy("page_id").agg(F.countDistinct("table_id").alias("_n")).filter("_n = 2")
-    rows = rows.join(both.select("page_id"), "page_id", "left_semi")
+    rows = rows.withColumn("_n", F.size(F.collect_set("table_id").over(Window.partitionBy("page_id"))))
+    rows = rows.filter(F.col("_n") == 2)
     out = rows.select(
         "page_id", "game_date",
         F.when(F.col("table_id") == "standings_e", "East").otherwise("West").alias("conference"),
         F.col("row_idx").alias("seq"), P.cell(1).alias("team"),
         *[P.cell_named(h).alias(k) for k, h in STANDING_FIELDS.items()],
     )
-    lacking = pages.join(both.select("page_id"), "page_id", "left_anti").select(
+    lacking = latest.join(rows.select("page_id").distinct(), "page_id", "left_anti").select(
         "page_id", "url", F.lit("lacks_a_conference").alias("reason")
     )
     return out, lacking
@@ -571,8 +595,8 @@ DRAFT_RENAMES = {"Pk": "PICK", "Tm": "TEAM", "Player": "PLAYER", "College": "COL
 
 def draft_class(raw: DataFrame) -> DataFrame:
     """Drafted players of each draft page, grouped headers prefixed."""
-    pages = P.latest_pages(raw, ["draft"])
-    rows = P.extract_tables(pages, keep=("page_id", "season"), table_filter={"positions": [1]})
+    pages, newest = _landings(raw, "draft")
+    rows = P.extract_tables(pages, keep=("page_id", "season"), table_filter={"positions": [1]}, newest=newest)
     top = F.coalesce(F.col("top"), F.array_repeat(F.lit(""), F.size("header")))
 
     def name(t, h):
@@ -734,8 +758,8 @@ def game_page_coverage(feed: DataFrame, codes: DataFrame, raw: DataFrame) -> Dat
 
 def reconcile_roster_names(raw: DataFrame) -> DataFrame:
     """Box-score names with special characters replaced by the roster spelling."""
-    boxes = P.latest_pages(raw, ["box_score"])
-    rows = box_score_rows(boxes, "GAME", "BASIC").select(
+    boxes, newest = _landings(raw, "box_score")
+    rows = box_score_rows(boxes, "GAME", "BASIC", newest).select(
         "page_id", "team", "season", "seq", F.col("player").alias("player_raw")
     )
     team_pages = P.newest_usable_by(raw, ["team", "season"], ["team"])

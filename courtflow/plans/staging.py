@@ -301,14 +301,15 @@ def listed_teams(lines: DataFrame) -> DataFrame:
 
 
 # -------------------------------------------------------------------- rosters
-def roster_rows(pages: DataFrame) -> DataFrame:
+def roster_rows(pages: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """Data rows of table#roster of the given team pages, with the raw cells.
 
     Repeated header rows are dropped; ``seq`` numbers the rows kept per page.
     Columns: page_id, team, season, src_ord, seq, cells, named fields.
     """
     rows = P.extract_tables(
-        pages, keep=("page_id", "team", "season", "src_ord"), table_filter={"ids": ["roster"], "first": True}
+        pages, keep=("page_id", "team", "season", "src_ord"), table_filter={"ids": ["roster"], "first": True},
+        newest=newest,
     )
     rows = rows.filter(F.col("cells") != F.col("header"))
     fields = [P.cell(i + 1).alias(n) for i, n in enumerate(ROSTER_FIELDS)]
@@ -354,14 +355,14 @@ def stage_rosters(raw: DataFrame, lines: DataFrame, season: int | None = None) -
 SHOT_COLUMNS = ["x", "y", "quarter", "time_remaining", "player", "make_miss", "value", "distance"]
 
 
-def shot_markers(pages: DataFrame, keep=("page_id",)) -> DataFrame:
+def shot_markers(pages: DataFrame, keep=("page_id",), newest: DataFrame | None = None) -> DataFrame:
     """One row per shot marker (a div with style and tip inside div#shots-CODE).
 
     Columns: ``keep``, seq (1-based among the page's markers), team, x, y and
     the six tooltip fields (NULL when the tooltip does not match).
     """
     keep = list(keep)
-    divs = P.extract_elements(pages, ["div"], keep=keep, require_attrs=("style", "tip"))
+    divs = P.extract_elements(pages, ["div"], keep=keep, require_attrs=("style", "tip"), newest=newest)
     divs = divs.filter(F.col("parent_id").startswith("shots-"))
     divs = divs.withColumn("seq", F.row_number().over(_by_page(keep)).cast("int"))
     tip = F.col("attrs")["tip"]
@@ -440,12 +441,12 @@ SCORE_RE = r"^([0-9]+)-([0-9]+)\z"
 PLAY_COLUMNS = ["quarter", "period", "time_remaining", "home_action", "away_action", "home_score", "away_score"]
 
 
-def play_rows(pages: DataFrame, keep=("page_id",), swap: bool = False) -> DataFrame:
+def play_rows(pages: DataFrame, keep=("page_id",), swap: bool = False, newest: DataFrame | None = None) -> DataFrame:
     """Plays of table#pbp with the period carried down (see ``play_by_play``)."""
     from pyspark.sql import Window
 
     keep = list(keep)
-    rows = P.extract_tables(pages, keep=keep, table_filter={"ids": ["pbp"], "first": True})
+    rows = P.extract_tables(pages, keep=keep, table_filter={"ids": ["pbp"], "first": True}, newest=newest)
     c1 = P.cell(1)
     marker = (
         F.when(c1.isin("2nd Q", "3rd Q", "4th Q"), F.substring(c1, 1, 1))

@@ -96,6 +96,23 @@ def latest_pages(raw: DataFrame, kinds=None) -> DataFrame:
     return pages.join(winners, "src_ord", "left_semi").select(*raw.columns)
 
 
+def usable_pages(raw: DataFrame, kinds) -> DataFrame:
+    """Every usable landing of the given kinds (all landings of an address)."""
+    return raw.filter(F.col("kind").isin(list(kinds)) & is_usable())
+
+
+def newest_landings(raw: DataFrame, kinds) -> DataFrame:
+    """``src_ord`` of the newest usable landing of each address of the kinds.
+
+    Computed on the narrow ``(url, src_ord)`` columns only, with a partially
+    aggregated ``max``.  Page jobs parse every usable landing where it lies
+    and keep the rows of these landings afterwards, so the HTML itself is
+    never shuffled to find the newest landing; only parsed rows are.
+    """
+    pages = usable_pages(raw, kinds)
+    return pages.groupBy("url").agg(F.max("src_ord").alias("src_ord")).select("src_ord")
+
+
 def newest_usable_by(raw: DataFrame, keys, kinds) -> DataFrame:
     """Newest usable landing per group of key columns (for example team, date)."""
     pages = raw.filter(F.col("kind").isin(list(kinds)) & is_usable())
@@ -132,8 +149,15 @@ def _keep_fields(pages: DataFrame, keep):
     return [pages.schema[c] for c in keep]
 
 
+def _newest_only(rows: DataFrame, newest: DataFrame | None, keep) -> DataFrame:
+    if newest is None:
+        return rows
+    rows = rows.join(newest, "src_ord", "left_semi")
+    return rows if "src_ord" in keep else rows.drop("src_ord")
+
+
 def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
-                   collapse_text=False) -> DataFrame:
+                   collapse_text=False, newest: DataFrame | None = None) -> DataFrame:
     """Rows of the tables in ``pages`` selected by ``table_filter``.
 
     Output: the ``keep`` columns, then ``table_idx, table_id, table_class,
@@ -141,9 +165,11 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
     ``table_filter`` is None or a dict of ``ids``, ``id_prefixes``,
     ``classes`` and ``positions``, plus ``first`` (True keeps only the first
     matching table of a page); selecting inside the task keeps unwanted
-    tables from ever becoming rows.
+    tables from ever becoming rows.  ``newest`` (a frame of ``src_ord``)
+    keeps only the rows of those landings, applied after parsing.
     """
-    keep = list(keep)
+    out_keep = list(keep)
+    keep = out_keep + (["src_ord"] if newest is not None and "src_ord" not in out_keep else [])
     spec = None
     if table_filter is not None:
         spec = {
@@ -172,17 +198,21 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
             yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in _TABLE_ARROW])
 
     ship_package(pages.sparkSession)
-    return balance_pages(pages.select(*keep, "html")).mapInArrow(run, schema)
+    rows = balance_pages(pages.select(*keep, "html")).mapInArrow(run, schema)
+    return _newest_only(rows, newest, out_keep)
 
 
-def extract_elements(pages: DataFrame, tags, keep=("page_id",), require_attrs=()) -> DataFrame:
+def extract_elements(pages: DataFrame, tags, keep=("page_id",), require_attrs=(),
+                     newest: DataFrame | None = None) -> DataFrame:
     """Chosen elements of each page, outside comments.
 
     Output: the ``keep`` columns, then ``ord, tag, attrs, text, parent_id,
     parent_ord, lineage`` (see ``courtflow.sources.html.read_elements``).
     ``require_attrs`` drops, inside the task, elements lacking any of them.
+    ``newest`` keeps only the rows of those landings, applied after parsing.
     """
-    keep = list(keep)
+    out_keep = list(keep)
+    keep = out_keep + (["src_ord"] if newest is not None and "src_ord" not in out_keep else [])
     tags = tuple(t.lower() for t in tags)
     require_attrs = tuple(require_attrs)
     schema = T.StructType(_keep_fields(pages, keep) + ELEMENT_FIELDS)
@@ -209,7 +239,8 @@ def extract_elements(pages: DataFrame, tags, keep=("page_id",), require_attrs=()
             yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in _ELEMENT_ARROW])
 
     ship_package(pages.sparkSession)
-    return balance_pages(pages.select(*keep, "html")).mapInArrow(run, schema)
+    rows = balance_pages(pages.select(*keep, "html")).mapInArrow(run, schema)
+    return _newest_only(rows, newest, out_keep)
 
 
 def cell(i: int) -> Column:

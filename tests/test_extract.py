@@ -104,3 +104,13 @@ def test_all_star_boxes_add_missing_selections_with_their_team(spark):
     added = [(r.team, r.player, r.tm) for r in out.filter("not played").collect()]
     assert added == [("Team West", "Zed Qa", "AAC")]
     assert out.filter("played and stat = 'MP'").count() == 2
+
+
+def test_parsing_all_landings_then_keeping_the_newest_equals_the_reverse(spark, medium):
+    from courtflow.sources import pages as P
+
+    raw = read_table(spark, medium, "raw_pages")
+    for kind in ("shot_chart", "box_score", "injuries"):
+        before = P.extract_tables(P.latest_pages(raw, [kind]), keep=("page_id",))
+        after = P.extract_tables(P.usable_pages(raw, [kind]), keep=("page_id",), newest=P.newest_landings(raw, [kind]))
+        assert sorted(map(tuple, before.collect()), key=repr) == sorted(map(tuple, after.collect()), key=repr)
