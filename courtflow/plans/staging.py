@@ -338,8 +338,11 @@ def stage_rosters(raw: DataFrame, lines: DataFrame, season: int | None = None) -
     pages = P.newest_usable_by(raw, ["team", "season"], ["team"])
     if season is not None:
         pages = pages.filter(F.col("season") == season)
-    pages = pages.join(teams, "team", "left_semi")
-    rows = roster_rows(pages)
+    pages = pages.select("src_ord", "team").join(teams, "team", "left_semi")
+    landings = P.usable_pages(raw, ["team"])
+    if season is not None:
+        landings = landings.filter(F.col("season") == season)
+    rows = roster_rows(landings, newest=pages.select("src_ord"))
     kept = rows.filter(F.col("player").isNotNull())
     staged = number_rows(shape_roster(kept), ["src_ord", "row_idx"], "_ord", -1)
     staged = staged.select(*ROSTER_FIELDS, "team", "season", F.col("_ord").alias("src_ord"))
@@ -391,8 +394,11 @@ def scheduled_games(feed: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def game_pages(raw: DataFrame, games: DataFrame, kind: str) -> DataFrame:
-    """Each game's newest usable page of ``kind`` (team = home, game_date = date)."""
-    pages = P.newest_usable_by(raw, ["team", "game_date"], [kind])
+    """Each game's newest usable page of ``kind`` (team = home, game_date = date).
+
+    Only the page keys are joined (page_id, page_ord), never the HTML.
+    """
+    pages = P.newest_usable_by(raw, ["team", "game_date"], [kind]).select("page_id", "src_ord", "team", "game_date")
     order = "src_ord" if "src_ord" in games.columns else "entry_ord"
     g = games.select("home_team", "away_team", "date", F.col(order).alias("game_ord"))
     return g.join(
@@ -406,8 +412,9 @@ def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFr
                 max_games: int | None = None) -> Staged:
     """Shots of all scheduled games, tagged with game and shooting team.
 
-    Pages are parsed once each (not once per game); the markers are then
-    joined back to the games on the page.  Shots whose tooltip does not
+    Chart landings are parsed where they lie, once each (not once per game);
+    only the markers of each game's chosen landing are kept and joined back
+    to the games, so no HTML is shuffled to reach its game.  Shots whose tooltip does not
     match are dropped and counted.  ``max_games`` stages only the first
     games in feed order (all by default).
     """
@@ -416,8 +423,8 @@ def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFr
         order = "src_ord" if "src_ord" in games.columns else "entry_ord"
         games = games.orderBy(order).limit(max_games)
     matched = game_pages(raw, games, "shot_chart")
-    pages = raw.join(matched.select(F.col("page_id")).distinct(), "page_id", "left_semi")
-    markers = shot_markers(pages, keep=("page_id",))
+    chosen = matched.select(F.col("page_ord").alias("src_ord")).distinct()
+    markers = shot_markers(P.usable_pages(raw, ["shot_chart"]), keep=("page_id",), newest=chosen)
     per_game = matched.select("page_id", "page_ord", "home_team", "away_team", "date", "game_ord")
     shots = markers.join(per_game, "page_id")
     shots = shots.filter((F.col("team") == F.col("home_team")) | (F.col("team") == F.col("away_team")))
@@ -480,8 +487,8 @@ def stage_plays(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFr
     """Play-by-play of every scheduled game with acting team."""
     games = games if games is not None else scheduled_games(feed, codes)
     matched = game_pages(raw, games, "pbp")
-    pages = raw.join(matched.select("page_id").distinct(), "page_id", "left_semi")
-    plays = play_rows(pages, keep=("page_id",))
+    chosen = matched.select(F.col("page_ord").alias("src_ord")).distinct()
+    plays = play_rows(P.usable_pages(raw, ["pbp"]), keep=("page_id",), newest=chosen)
     joined = plays.join(matched.select("page_id", "home_team", "away_team", "date", "game_ord"), "page_id")
     team = F.when(F.col("home_action").isNotNull(), F.col("home_team")).otherwise(F.col("away_team"))
     staged = number_rows(joined.withColumn("team", team), ["game_ord", "row_idx"], "src_ord", -1)
