@@ -728,9 +728,14 @@ def box_score_for_game(raw: DataFrame, requests: DataFrame, period: str = "GAME"
     ends = boxes.select("page_id", "url", "src_ord", _file_name(F.col("url")).alias("_f"))
     cand = linked.filter(F.col("suffix").isNotNull()).withColumn("_f", _file_name(F.col("suffix")))
     m = cand.join(ends, "_f").filter(F.col("url").endswith(F.col("suffix")))
-    m = m.groupBy("date", "team1", "team2").agg(F.max_by("page_id", "src_ord").alias("page_id"))
-    rows = box_score_rows(boxes.join(m.select("page_id").distinct(), "page_id", "left_semi"), period, stat_type)
-    rows = rows.join(m, "page_id").filter((F.col("team") == F.col("team1")) | (F.col("team") == F.col("team2")))
+    m = m.groupBy("date", "team1", "team2").agg(
+        F.max_by("page_id", "src_ord").alias("page_id"), F.max("src_ord").alias("src_ord")
+    )
+    chosen = m.select("src_ord").distinct()
+    rows = box_score_rows(P.usable_pages(raw, ["box_score"]), period, stat_type, newest=chosen)
+    rows = rows.join(m.drop("src_ord"), "page_id").filter(
+        (F.col("team") == F.col("team1")) | (F.col("team") == F.col("team2"))
+    )
     out = P.cells_long(rows, ["date", "team1", "team2", "team", "seq", "player"], skip_first=1)
     missing = req.join(m, ["date", "team1", "team2"], "left_anti").withColumn("reason", F.lit("no_page"))
     return out, missing
