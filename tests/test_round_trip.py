@@ -121,3 +121,59 @@ def test_box_scores_and_standings_round_trip(spark):
     got = sorted((r.page_id, r.conference, r.team, r.w, r.gb, r.pa_g) for r in out.collect())
     assert got == [(2, "East", "Gulls*", "50", None, "105.2"), (2, "West", "Owls", "40", "10.0", "103.0")]
     assert [r.page_id for r in lacking.collect()] == [3]
+
+
+def test_logs_splits_draft_ratings_schedule_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    log_head = ["Rk", "G", "Date", "Age", "Tm", "", "Opp", "", "PTS"]
+    logs = [["1", "1", "2024-10-22", "24-100", "GUL", "@", "OWL", "W (+3)", "20"],
+            ["2", "", "2024-10-24", "24-102", "GUL", "", "OWL", "L (-2)", ""]]
+    split_head = ["Split", "Value", "G", "PTS", "MP", "PTS"]
+    split_top = [("", 2), ("Totals", 2), ("Per Game", 2)]
+    splits = [["Place", "Home", "10", "200", "30:00", "20.0"], ["", "Road", "9", "90", "20:00", "10.0"],
+              ["Total", "Total", "19", "290", "25:00", "15.3"]]
+    draft_head = ["Rk", "Pk", "Tm", "Player", "College", "Yrs", "G", "PTS"]
+    draft_top = [("", 6), ("Totals", 2)]
+    draft = [["1", "1", "GUL", "Ari Round", "Bay", "5", "300", "4000"], ["", "", "", "", "", "", "", ""],
+             ["2", "2", "OWL", "Bo Q", "", "3", "100", "900"]]
+    draft_html = table("stats", draft_head, draft, top=draft_top).replace(
+        "<tr><td></td><td></td>", "<tr class='thead'><th colspan='8'>Round 2</th></tr><tr><td></td><td></td>")
+    rate_head = ["Rk", "Team", "W", "MOV"]
+    ratings = [["1", "Harbor Gulls", "50", "5.1"], ["2", "Owl Town", "40", ""], ["3", "Nowhere", "30", "1.0"]]
+    sched_head = ["Date", "Start (ET)", "Visitor/Neutral", "PTS", "Home/Neutral", "PTS"]
+    october = [["Tue, Oct 22, 2024", "7:30p", "Owls", "100", "Gulls", "101"]]
+    april = [["Mon, Apr 14, 2025", "7:30p", "Gulls", "99", "Owls", "98"], ["Playoffs", "", "", "", "", ""],
+             ["Sat, Apr 19, 2025", "8:00p", "Owls", "90", "Gulls", "x"]]
+    raw = raw_of(spark, [
+        (1, "game_log", "https://s.test/c1/players/v/valear01/gamelog/2025",
+         table("pgl_basic", log_head, logs, thead_rows=(1,)), None, 2025, None),
+        (2, "splits", "https://s.test/c1/players/v/valear01/splits/2025", table("splits", split_head, splits, top=split_top), None, 2025, None),
+        (3, "draft", "https://s.test/c1/draft/2024.html", draft_html, None, 2024, None),
+        (4, "ratings", "https://s.test/c1/leagues/2025_ratings.html", table("ratings", rate_head, ratings), None, 2025, None),
+        (5, "schedule", "https://s.test/c1/leagues/2025_games-october.html", table("schedule", sched_head, october), None, 2025, None),
+        (6, "schedule", "https://s.test/c1/leagues/2025_games-april.html", table("schedule", sched_head, april), None, 2025, None),
+    ])
+    got = sorted((r.seq, r.date, r.home_away, r.result, r.stat, r.value) for r in E.game_logs(raw).collect())
+    assert got == [(1, dt.date(2024, 10, 22), "AWAY", "W (+3)", "PTS", "20"),
+                   (3, dt.date(2024, 10, 24), "HOME", "L (-2)", "PTS", None)]
+
+    got = sorted((r.split, r.value_label, r.pos, r.stat, r.value) for r in E.player_splits(raw, "PER_GAME").collect())
+    assert got == [("Place", "Home", 5, "MP", "30:00"), ("Place", "Home", 6, "PTS", "20.0"),
+                   ("Place", "Road", 5, "MP", "20:00"), ("Place", "Road", 6, "PTS", "10.0")]
+
+    got = sorted((r.player, r.stat, r.value) for r in E.draft_class(raw).filter(F.col("stat").isin("PICK", "TOTALS_PTS", "COLLEGE")).collect())
+    assert got == [("Ari Round", "COLLEGE", "Bay"), ("Ari Round", "PICK", "1"), ("Ari Round", "TOTALS_PTS", "4000"),
+                   ("Bo Q", "COLLEGE", None), ("Bo Q", "PICK", "2"), ("Bo Q", "TOTALS_PTS", "900")]
+
+    codes = spark.createDataFrame([("HARBOR GULLS", "GUL"), ("OWL TOWN", "OWL")], "name string, code string")
+    rated, unknown = E.team_ratings(raw, codes)
+    assert sorted((r.team, r.season_label, r.stat, r.value) for r in rated.collect()) == [
+        ("GUL", "2024-25", "MOV", "5.1"), ("GUL", "2024-25", "TEAM", "Harbor Gulls"), ("GUL", "2024-25", "W", "50")]
+    assert [r.team_name for r in unknown.collect()] == ["NOWHERE"]
+
+    regular = sorted(tuple(r) for r in E.season_schedule(raw).collect())
+    assert regular == [(2025, dt.date(2024, 10, 22), "Owls", 100, "Gulls", 101),
+                       (2025, dt.date(2025, 4, 14), "Gulls", 99, "Owls", 98)]
+    playoffs = [tuple(r) for r in E.season_schedule(raw, playoffs=True).collect()]
+    assert playoffs == [(2025, dt.date(2025, 4, 19), "Owls", 90, "Gulls", None)]
