@@ -177,3 +177,38 @@ def test_logs_splits_draft_ratings_schedule_round_trip(spark):
                        (2025, dt.date(2025, 4, 14), "Gulls", 99, "Owls", 98)]
     playoffs = [tuple(r) for r in E.season_schedule(raw, playoffs=True).collect()]
     assert playoffs == [(2025, dt.date(2025, 4, 19), "Owls", 90, "Gulls", None)]
+
+
+def test_player_pages_and_shot_markers_round_trip(spark):
+    head = ["Season", "Age", "Tm", "PTS"]
+    seasons = [["2023-24", "23", "GUL", "10.0"], ["2024-25", "24", "OWL", "12.5"], ["Career", "", "", "11.2"],
+               ["", "", "", ""], ["2 Yrs", "", "GUL", "10.0"], ["1 Yr", "", "OWL", "12.5"]]
+    player = "<h1><span>Ari Valé</span> <span>x</span></h1>" + table("per_game", head, seasons)
+    shots = [(50, 240, "1st quarter, 11:47.0 remaining<br>Ari Valé made 2-pointer from 3 ft<br>Gulls lead 2-0"),
+             (-5, 29, "4th quarter, 0:01.2 remaining<br>Bo O'Neil missed 3-pointer from 27 ft"),
+             (100, 499, "1st overtime, 1:00.0 remaining<br>Cy made 2-pointer from 5 ft")]
+    divs = "".join(f"<div style='top:{t}px;left:{l}px;' tip=\"{H.escape(tip)}\">x</div>" for t, l, tip in shots)
+    chart = f"<div id='shots-GUL'><img src='c.png'>{divs}<div style='top:1px;left:1px;'>no tip</div></div>"
+    raw = raw_of(spark, [
+        (1, "player", "https://s.test/c1/players/v/valear01.html", player, None, None, None),
+        (2, "player", "https://s.test/c1/players/q/qqqq01.html", "<h1><span>Nobody</span></h1>", None, None, None),
+        (3, "shot_chart", "https://s.test/c1/boxscores/shot-chart/1.html", chart, "GUL", 2025, dt.date(2025, 1, 2)),
+    ])
+    rows, missing = E.player_stats(raw)
+    got = sorted((r.name, r.seq, r.stat, r.value) for r in rows.filter("stat in ('Season', 'PTS')").collect())
+    assert got == [("Ari Valé", 1, "PTS", "10.0"), ("Ari Valé", 1, "Season", "2023-24"),
+                   ("Ari Valé", 2, "PTS", "12.5"), ("Ari Valé", 2, "Season", "2024-25")]
+    career, _ = E.player_stats(raw, career=True)
+    got = sorted((r.seq, r.value) for r in career.filter("stat = 'Season'").collect())
+    assert got == [(5, "2 Yrs"), (6, "1 Yr")]
+    assert [r.page_id for r in missing.collect()] == [2]
+
+    got = [tuple(r)[1:] for r in E.shot_charts(raw).orderBy("seq").collect()]
+    def feet(px, scale_px, scale_ft):
+        return str(px / scale_px * scale_ft)[:4] + " ft"
+
+    assert got == [
+        (1, "GUL", feet(240, 500, 50), feet(50, 472, 47), 1, "11:47.0", "Ari Valé", "MAKE", 2, "3 ft"),
+        (2, "GUL", feet(29, 500, 50), feet(-5, 472, 47), 4, "0:01.2", "Bo O'Neil", "MISS", 3, "27 ft"),
+        (3, "GUL", feet(499, 500, 50), feet(100, 472, 47), None, None, None, None, None, None),
+    ]
