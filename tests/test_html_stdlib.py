@@ -10,7 +10,7 @@ import pytest
 from courtflow.sources.html import read_tables
 
 
-class _Reference(HTMLParser):
+class _StdlibTables(HTMLParser):
     def __init__(self, shared=None):
         super().__init__(convert_charrefs=True)
         self.shared = shared if shared is not None else {"n": 0, "done": []}
@@ -80,7 +80,7 @@ class _Reference(HTMLParser):
 
     def handle_comment(self, data):
         if "<table" in data.lower():
-            sub = _Reference(self.shared)
+            sub = _StdlibTables(self.shared)
             sub.feed(data)
             sub.finish()
 
@@ -92,8 +92,8 @@ class _Reference(HTMLParser):
             self.shared["done"].append(t)
 
 
-def reference_tables(html):
-    r = _Reference()
+def stdlib_tables(html):
+    r = _StdlibTables()
     r.feed(html)
     r.finish()
     out = []
@@ -109,7 +109,7 @@ def reference_tables(html):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_reader_equals_reference_on_landed_pages(data_dir, scale):
+def test_reader_equals_stdlib_reader_on_landed_pages(data_dir, scale):
     path = os.path.join(data_dir, scale, "raw_pages.parquet")
     t = pq.read_table(path, columns=["page_id", "html", "status"])
     checked = 0
@@ -117,7 +117,7 @@ def test_reader_equals_reference_on_landed_pages(data_dir, scale):
         if not html or status != 200:
             continue
         mine = [(i, tid, r, h, c) for i, tid, _, r, _, h, c in read_tables(html, None, True)]
-        assert mine == reference_tables(html), pid
+        assert mine == stdlib_tables(html), pid
         checked += 1
     assert checked > 100
 
@@ -127,7 +127,7 @@ SIBLINGS = set("li p option dt dd tr td th".split())
 SCOPES = set("ul ol table div body html dl select thead tbody tfoot".split())
 
 
-class _ElementReference(HTMLParser):
+class _StdlibElements(HTMLParser):
     def __init__(self, tags):
         super().__init__(convert_charrefs=True)
         self.tags = tags
@@ -183,7 +183,7 @@ class _ElementReference(HTMLParser):
                 entry[2][3].append(data)
 
 
-def test_elements_equal_reference_on_landed_pages(data_dir):
+def test_elements_equal_stdlib_reader_on_landed_pages(data_dir):
     from courtflow.sources.html import read_elements
 
     tags = ("a", "div", "h1", "h2", "span", "li")
@@ -193,10 +193,10 @@ def test_elements_equal_reference_on_landed_pages(data_dir):
     for pid, html, status in zip(*(t.column(c).to_pylist() for c in ("page_id", "html", "status"))):
         if not html or status != 200:
             continue
-        ref = _ElementReference(set(tags))
-        ref.feed(html)
-        ref.close()
-        want = [(r[0], r[1], r[2], " ".join("".join(r[3]).split()), r[4]) for r in ref.records]
+        std = _StdlibElements(set(tags))
+        std.feed(html)
+        std.close()
+        want = [(r[0], r[1], r[2], " ".join("".join(r[3]).split()), r[4]) for r in std.records]
         got = [(o, tg, a, tx, p) for o, tg, a, tx, p, _, _ in read_elements(html, tags)]
         assert got == want, pid
         checked += 1

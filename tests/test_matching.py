@@ -7,7 +7,7 @@ from courtflow.session import read_table
 
 
 def fuzzy_match_brute(requests, catalogue):
-    """The lookup by comparing all pairs: the reference the blocked join must equal."""
+    """The lookup by comparing all pairs: the answer the blocked join must equal."""
     req = requests.select("request_id", "name", MT.fold_key("name").alias("f"))
     cat = catalogue.select("ord", F.col("name").alias("cname"), MT.fold_key("name").alias("cf"))
     pairs = req.filter(F.col("f").isNotNull()).crossJoin(cat)
