@@ -201,3 +201,71 @@ def test_elements_equal_stdlib_reader_on_landed_pages(data_dir):
         assert got == want, pid
         checked += 1
     assert checked > 100
+
+
+class _Tags(HTMLParser):
+    """Start tags of a page, comments included, with whether a span sits in an h1."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.tags = []
+        self.h1_depth = 0
+        self.span_in_h1 = False
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(reversed(attrs))
+        self.tags.append((tag, a))
+        if tag == "h1":
+            self.h1_depth += 1
+        elif tag == "span" and self.h1_depth:
+            self.span_in_h1 = True
+
+    def handle_endtag(self, tag):
+        if tag == "h1" and self.h1_depth:
+            self.h1_depth -= 1
+
+    def handle_comment(self, data):
+        inner = _Tags()
+        inner.feed(data)
+        inner.close()
+        self.tags.extend(inner.tags)
+        self.span_in_h1 = self.span_in_h1 or inner.span_in_h1
+
+
+def expected_reason(kind, status, html):
+    if status != 200:
+        return f"http_{status}"
+    if html is None or not html.strip():
+        return "empty_body"
+    p = _Tags()
+    p.feed(html)
+    p.close()
+    tables = [a for t, a in p.tags if t == "table"]
+    ids = {a.get("id") for a in tables}
+    ok = {
+        "day_index": any("teams" in (a.get("class") or "").split() for a in tables),
+        "shot_chart": any(t == "div" and (a.get("id") or "").startswith("shots-") for t, a in p.tags),
+        "box_score": any((i or "").startswith("box-") for i in ids),
+        "pbp": "pbp" in ids, "team": "roster" in ids, "ratings": "ratings" in ids,
+        "schedule": "schedule" in ids, "standings": {"standings_e", "standings_w"} <= ids,
+        "player": p.span_in_h1, "game_log": bool({"pgl_basic", "pgl_basic_playoffs"} & ids),
+        "all_star": len(tables) >= 3, "draft": bool(tables), "splits": bool(tables), "injuries": bool(tables),
+    }.get(kind, True)
+    return None if ok else "missing_content"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_equals_parsed_pages(spark, data_dir, scale):
+    from courtflow.plans import extract as E
+    from courtflow.session import read_table
+
+    raw = read_table(spark, os.path.join(data_dir, scale), "raw_pages")
+    got = {r.page_id: r.reason for r in E.quarantine_failures(raw).collect()}
+    t = pq.read_table(os.path.join(data_dir, scale, "raw_pages.parquet"), columns=["page_id", "kind", "status", "html"])
+    want = {}
+    for pid, kind, status, html in zip(*(t.column(c).to_pylist() for c in ("page_id", "kind", "status", "html"))):
+        reason = expected_reason(kind, status, html)
+        if reason:
+            want[pid] = reason
+    assert got == want
+    assert want
