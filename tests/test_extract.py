@@ -114,3 +114,18 @@ def test_parsing_all_landings_then_keeping_the_newest_equals_the_reverse(spark,
         before = P.extract_tables(P.latest_pages(raw, [kind]), keep=("page_id",))
         after = P.extract_tables(P.usable_pages(raw, [kind]), keep=("page_id",), newest=P.newest_landings(raw, [kind]))
         assert sorted(map(tuple, before.collect()), key=repr) == sorted(map(tuple, after.collect()), key=repr)
+
+
+def test_game_page_coverage_equals_brute_force(spark, medium):
+    feed, codes, raw = (read_table(spark, medium, n) for n in ("schedule_feed", "team_codes", "raw_pages"))
+    got = {(r.home_team, r.away_team, r.date): tuple(r)[3:] for r in E.game_page_coverage(feed, codes, raw).collect()}
+    games = {(r.home_team, r.away_team, r.date) for r in S.scheduled_games(feed, codes).collect()}
+    pages = raw.filter(F.col("kind").isin("shot_chart", "box_score", "pbp")).select(
+        "kind", "team", "game_date", "status", F.col("html").isNotNull().alias("has_html")).collect()
+    want = {}
+    for home, away, day in games:
+        mine = [p for p in pages if p.team == home and p.game_date == day]
+        usable = {p.kind for p in mine if p.status == 200 and p.has_html}
+        want[(home, away, day)] = ("shot_chart" in usable, "box_score" in usable, "pbp" in usable, len(mine))
+    assert got == want
+    assert any(v[3] > 0 for v in want.values())
