@@ -150,3 +150,26 @@ def test_incremental_match_load_keeps_round_one_ids(spark, small, tmp_path):
     r1 = W.dim_match(wh.table("dimmatch"), W.clean_schedule(S.stage_schedule(early, codes).rows)).table
     ids = {tuple(r[k] for k in key): r.matchid for r in r1.collect()}
     assert all(ids[tuple(r[k] for k in key)] == r.matchid for r in first)
+
+
+def test_shot_reject_reasons_equal_brute_force(spark, loaded):
+    shots = loaded.store.read("transformshotchart").collect()
+    matches = {(r.gamedate, r.hometeam, r.awayteam) for r in loaded.table("dimmatch").collect()}
+    players = {r.player for r in loaded.table("dimplayer").collect()}
+    teams = {r.teamabv for r in loaded.table("dimteam").collect()}
+    times = {(r.quarter, r.clock_tenths) for r in loaded.table("dimtime").collect() if r.clock_tenths is not None}
+    want = {}
+    for s in shots:
+        if (s.date, s.hometeam, s.awayteam) not in matches:
+            want[s.shotid] = "match"
+        elif s.player not in players:
+            want[s.shotid] = "player"
+        elif s.playerteam not in teams:
+            want[s.shotid] = "team"
+        elif s.clock_tenths is None or (s.quarter, s.clock_tenths) not in times:
+            want[s.shotid] = "time"
+    got = {r.shotid: r.reason for r in R.shot_rejects(loaded).collect()}
+    assert got == want and want
+    keys = {(s.date, s.hometeam, s.awayteam, s.player, s.quarter, s.clock_tenths, s.xpos, s.ypos)
+            for s in shots if s.shotid not in want}
+    assert loaded.table("fcshoot").count() == len(keys)
