@@ -1,0 +1 @@
+"""Column expressions: cleaning, parsing, court zones and name folding."""

@@ -1,0 +1 @@
+"""Ids, merges and name matching as DataFrame operators."""

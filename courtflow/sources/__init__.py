@@ -1,0 +1 @@
+"""Landed pages, file feeds and versioned table storage."""
