@@ -201,49 +201,104 @@ def team_code_misses(spark: SparkSession, base: str) -> DataFrame:
     return S.team_code_misses(i.feed, i.codes)
 
 
+def _warehouse(spark: SparkSession) -> W.Warehouse:
+    return W.Warehouse(spark, fresh_folder(spark, "warehouse"))
+
+
+def _stage(wh: W.Warehouse, name: str, staged: S.Staged) -> DataFrame:
+    """Stores a staging job's rows, and what it rejected beside them; returns the stored rows."""
+    wh.store.replace(name, staged.rows)
+    if staged.rejects is not None:
+        wh.store.replace(f"{name}_rejects", staged.rejects, keep_if_empty=False)
+    return wh.store.read(name)
+
+
+def _store(wh: W.Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    wh.store.write(name, rows)
+    return wh.store.read(name)
+
+
+def _stage_schedule(wh: W.Warehouse, base: str) -> DataFrame:
+    i = _inputs(wh.spark, base)
+    return _stage(wh, "stgschedule", S.stage_schedule(i.feed, i.codes))
+
+
+def _stage_teams(wh: W.Warehouse, base: str) -> DataFrame:
+    return _stage(wh, "stgteam", S.stage_teams(read_table(wh.spark, base, "team_lines")))
+
+
+def _stage_rosters(wh: W.Warehouse, base: str) -> DataFrame:
+    i = _inputs(wh.spark, base)
+    return _stage(wh, "stgroster", S.stage_rosters(i.raw, i.lines))
+
+
+def _stage_shots(wh: W.Warehouse, base: str) -> DataFrame:
+    i = _inputs(wh.spark, base)
+    return _stage(wh, "stgshotchart", S.stage_shots(i.feed, i.codes, i.raw))
+
+
+def _stage_plays(wh: W.Warehouse, base: str) -> DataFrame:
+    i = _inputs(wh.spark, base)
+    return _stage(wh, "stgpbp", S.stage_plays(i.feed, i.codes, i.raw))
+
+
 def stage_schedule(spark: SparkSession, base: str) -> DataFrame:
-    i = _inputs(spark, base)
-    return S.stage_schedule(i.feed, i.codes).rows
+    return _stage_schedule(_warehouse(spark), base)
 
 
 def stage_teams(spark: SparkSession, base: str) -> DataFrame:
-    return S.stage_teams(read_table(spark, base, "team_lines")).rows
+    return _stage_teams(_warehouse(spark), base)
 
 
 def stage_rosters(spark: SparkSession, base: str) -> DataFrame:
-    i = _inputs(spark, base)
-    return S.stage_rosters(i.raw, i.lines).rows
+    return _stage_rosters(_warehouse(spark), base)
 
 
 def stage_shots(spark: SparkSession, base: str) -> DataFrame:
-    i = _inputs(spark, base)
-    return S.stage_shots(i.feed, i.codes, i.raw).rows
+    return _stage_shots(_warehouse(spark), base)
 
 
 def stage_plays(spark: SparkSession, base: str) -> DataFrame:
-    i = _inputs(spark, base)
-    return S.stage_plays(i.feed, i.codes, i.raw).rows
+    return _stage_plays(_warehouse(spark), base)
 
 
 # ------------------------------------------------------------------ clean
+def _clean_schedule(wh: W.Warehouse, base: str) -> DataFrame:
+    return _store(wh, "transformschedule", W.clean_schedule(_stage_schedule(wh, base)))
+
+
+def _clean_rosters(wh: W.Warehouse, base: str) -> DataFrame:
+    return _store(wh, "transformroster", W.clean_rosters(_stage_rosters(wh, base), stored_input=True))
+
+
+def _clean_teams(wh: W.Warehouse, base: str) -> DataFrame:
+    return _store(wh, "transformteam", W.clean_teams(_stage_teams(wh, base)))
+
+
+def _clean_shots(wh: W.Warehouse, base: str) -> DataFrame:
+    return _store(wh, "transformshotchart", W.clean_shots(_stage_shots(wh, base), stored_input=True))
+
+
 def clean_schedule(spark: SparkSession, base: str) -> DataFrame:
-    return W.clean_schedule(stage_schedule(spark, base)).drop("src_ord")
+    return _clean_schedule(_warehouse(spark), base).drop("src_ord")
 
 
 def clean_rosters(spark: SparkSession, base: str) -> DataFrame:
-    return W.clean_rosters(stage_rosters(spark, base)).drop("src_ord")
+    return _clean_rosters(_warehouse(spark), base).drop("src_ord")
 
 
 def clean_teams(spark: SparkSession, base: str) -> DataFrame:
-    return W.clean_teams(stage_teams(spark, base)).drop("line_no")
+    return _clean_teams(_warehouse(spark), base).drop("line_no")
 
 
 def clean_shots(spark: SparkSession, base: str) -> DataFrame:
-    return W.clean_shots(stage_shots(spark, base)).drop("src_ord")
+    return _clean_shots(_warehouse(spark), base).drop("src_ord")
 
 
 def clean_plays(spark: SparkSession, base: str) -> DataFrame:
-    return W.clean_plays(stage_plays(spark, base)).drop("src_ord")
+    wh = _warehouse(spark)
+    plays = W.clean_plays(_stage_plays(wh, base), stored_input=True)
+    return _store(wh, "transformpbp", plays).drop("src_ord")
 
 
 # --------------------------------------------------------- star and runs
@@ -253,25 +308,32 @@ def _refreshed(spark: SparkSession, base: str, layer: str = "all") -> W.Warehous
     return wh
 
 
-def _empty(spark, name):
-    return spark.createDataFrame([], W.STAR_SCHEMAS[name])
+def _dimension(wh: W.Warehouse, name: str, merge, batch: DataFrame) -> DataFrame:
+    """Merges a clean batch into a dimension and stores it; a refused batch is stored as rejects and raises."""
+    result = merge(wh.table(name), batch, stored_input=True, target_empty=not wh.store.exists(name))
+    wh.check_refused(name, result)
+    wh.store.write(name, result.table)
+    return wh.table(name)
 
 
 def dim_team(spark: SparkSession, base: str) -> DataFrame:
-    batch = W.clean_teams(stage_teams(spark, base))
-    return W.dim_team(_empty(spark, "dimteam"), batch).table
+    wh = _warehouse(spark)
+    return _dimension(wh, "dimteam", W.dim_team, _clean_teams(wh, base))
 
 
 def dim_match(spark: SparkSession, base: str) -> DataFrame:
-    return W.dim_match(_empty(spark, "dimmatch"), W.clean_schedule(stage_schedule(spark, base))).table
+    wh = _warehouse(spark)
+    return _dimension(wh, "dimmatch", W.dim_match, _clean_schedule(wh, base))
 
 
 def dim_player(spark: SparkSession, base: str) -> DataFrame:
-    return W.dim_player(_empty(spark, "dimplayer"), W.clean_rosters(stage_rosters(spark, base))).table
+    wh = _warehouse(spark)
+    return _dimension(wh, "dimplayer", W.dim_player, _clean_rosters(wh, base))
 
 
 def dim_time(spark: SparkSession, base: str) -> DataFrame:
-    return W.dim_time(_empty(spark, "dimtime"), W.clean_shots(stage_shots(spark, base))).table
+    wh = _warehouse(spark)
+    return _dimension(wh, "dimtime", W.dim_time, _clean_shots(wh, base))
 
 
 def fact_shots(spark: SparkSession, base: str) -> DataFrame:
@@ -279,7 +341,7 @@ def fact_shots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_shot_zone(spark: SparkSession, base: str) -> DataFrame:
-    shots = W.clean_shots(stage_shots(spark, base))
+    shots = clean_shots(spark, base)
     return shots.select("shotid", C.shot_zone("xpos", "ypos", "distance").alias("shotzone"))
 
 

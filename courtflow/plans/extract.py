@@ -287,10 +287,11 @@ PLAYER_STAT_TYPES = ("PER_GAME", "TOTALS", "ADVANCED", "PER_MINUTE", "PER_POSS")
 def player_names(pages: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """(page_id, name): text of the first span inside the first h1 of a page."""
     els = P.extract_elements(pages, ["h1", "span"], keep=("page_id",), newest=newest)
-    h1 = els.filter(F.col("tag") == "h1").groupBy("page_id").agg(F.min("ord").alias("h1"))
+    h1 = els.filter(F.col("tag") == "h1").groupBy("page_id").agg(F.array_sort(F.collect_list("ord")).alias("h1s"))
+    h1 = h1.select("page_id", F.col("h1s")[0].alias("h1"), F.get("h1s", F.lit(1)).alias("next_h1"))
     spans = els.filter(F.col("tag") == "span").join(h1, "page_id")
     spans = spans.filter(F.col("lineage").rlike(r"(^|>)h1([#.][^>]*)?(>|\z)") & (F.col("ord") > F.col("h1")))
-    spans = spans.filter(F.col("parent_ord") >= F.col("h1"))
+    spans = spans.filter((F.col("parent_ord") >= F.col("h1")) & (F.col("next_h1").isNull() | (F.col("ord") < F.col("next_h1"))))
     return spans.groupBy("page_id").agg(F.min_by("text", "ord").alias("name"))
 
 
@@ -438,7 +439,7 @@ def _selection_links(raw: DataFrame) -> DataFrame:
     joined = divs.drop("parent_ord").join(links, ["page_id", "ord"], "left")
     after = F.when(
         F.col("player").isNotNull() & F.col("text").startswith(F.col("player")),
-        F.substring(F.col("text"), F.length("player") + 1, 1 << 20),
+        F.substring(F.col("text"), F.length("player") + 1, F.length("text")),
     ).otherwise(F.col("text"))
     side = F.regexp_extract(after, r"\(([^)]*)\)", 1)
     has = after.rlike(r"\([^)]*\)")

@@ -16,6 +16,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Whole pages are long: default batches of thousands can hold hundreds of
+    # megabytes of HTML.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -68,21 +72,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
 
 
-# Batch sizes for reading whole pages: a Parquet batch or an Arrow batch of
-# thousands of pages can hold hundreds of megabytes of HTML.  Applied only
-# where the session still has Spark's defaults.
-PAGE_BATCH_CONF = {
-    "spark.sql.parquet.columnarReaderBatchSize": ("4096", "512"),
-    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "256"),
-}
-
-
-def tune_for_pages(spark: SparkSession) -> None:
-    for key, (default, value) in PAGE_BATCH_CONF.items():
-        if spark.conf.get(key, default) == default:
-            spark.conf.set(key, value)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by Python workers (once per context).
 
@@ -91,7 +80,6 @@ def ship_package(spark: SparkSession) -> None:
     ``courtflow.shipPackage=false`` where the package is installed on the
     executors.
     """
-    tune_for_pages(spark)
     sc = spark.sparkContext
     if getattr(sc, "_courtflow_shipped", False):
         return

@@ -24,16 +24,17 @@ from __future__ import annotations
 import re
 from html import unescape
 
-TOKEN = re.compile(
-    r"<!--(.*?)(?:-->|\Z)"
-    r"|<(/?)([A-Za-z][A-Za-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S,
+# What follows a tag's name: a quote holds a value only right after "=", so a
+# stray one ends with its tag.  A tag that the page never closes runs to its end
+# (the last group is then empty), as in a browser; nothing is tried twice.
+ATTRIBUTES = (
+    r"((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(>|\Z)"
 )
+TOKEN = re.compile(r"<!--(.*?)(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9]*+)" + ATTRIBUTES, re.S)
 # Only what the table reader needs: comments and table-structure tags.
 TABLE_TOKEN = re.compile(
     r"<!--(.*?)(?:-->|\Z)"
-    r"|<(/?)(table|thead|tbody|tfoot|tr|td|th|script|style)\b"
-    r"((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(/?)(table|thead|tbody|tfoot|tr|td|th|script|style)\b" + ATTRIBUTES,
     re.S | re.I,
 )
 INNER_TAG = re.compile(r"<[^>]*>")
@@ -53,7 +54,19 @@ SIBLING_CLOSED = frozenset("li p option dt dd tr td th".split())
 SCOPE_TAGS = frozenset("ul ol table div body html dl select thead tbody tfoot".split())
 TABLE_TAGS = frozenset("table thead tbody tfoot tr td th".split())
 RAW_TEXT = frozenset(("script", "style"))
-MAX_COLSPAN = 1000
+RAW_END = {name: re.compile(f"</{name}\\b", re.I) for name in RAW_TEXT}
+
+
+def tokens(pattern: re.Pattern, html: str):
+    """Matches of a tag pattern; what stands inside script and style elements is passed over."""
+    pos = 0
+    while m := pattern.search(html, pos):
+        pos = m.end()
+        yield m
+        name = m.group(3)
+        if name and not m.group(2) and (end := RAW_END.get(name.lower())):
+            close = end.search(html, pos)
+            pos = close.start() if close else len(html)
 
 
 def collapse(text: str) -> str:
@@ -150,8 +163,8 @@ class _Tables:
                 if "colspan" in raw.lower():
                     v = parse_attrs(raw).get("colspan", "1")
                     try:
-                        span = max(1, min(MAX_COLSPAN, int(float(v))))
-                    except ValueError:
+                        span = max(1, int(float(v)))
+                    except (ValueError, OverflowError):
                         span = 1
                 t.cell = [span, []]
             elif name == "thead":
@@ -191,7 +204,7 @@ class _Tables:
 def _scan_tables(html: str, state: _Tables):
     pos = 0
     raw_until = None
-    for m in TABLE_TOKEN.finditer(html):
+    for m in tokens(TABLE_TOKEN, html):
         start = m.start()
         if raw_until is not None:
             if m.group(3) and m.group(2) and m.group(3).lower() == raw_until:
@@ -206,6 +219,8 @@ def _scan_tables(html: str, state: _Tables):
             if "<table" in comment.lower():
                 _scan_tables(comment, state)
             continue
+        if not m.group(5):
+            break
         name = m.group(3).lower()
         if name in TABLE_TAGS:
             state.tag(m.group(2) == "/", name, m.group(4))
@@ -299,8 +314,7 @@ def read_elements(html: str, tags, require_attrs=()):
                 entry[2][4] = end
         del stack[i:]
 
-    end_of_page = len(html)
-    for m in TOKEN.finditer(html):
+    for m in tokens(TOKEN, html):
         start = m.start()
         if raw_until is not None:
             if m.group(3) and m.group(2) and m.group(3).lower() == raw_until:
@@ -310,14 +324,12 @@ def read_elements(html: str, tags, require_attrs=()):
                     pop_to(len(stack) - 1)
             continue
         if start > pos:
-            broken = BROKEN_TAG.search(html, pos, start)
-            if broken:
-                end_of_page = broken.start()
-                break
             parts.append(html[pos:start])
         pos = m.end()
         if m.group(1) is not None:
             continue
+        if not m.group(5):
+            break
         name = m.group(3).lower()
         raw = m.group(4)
         if m.group(2):
@@ -372,8 +384,8 @@ def read_elements(html: str, tags, require_attrs=()):
         stack.append([name, ident, record, label, count])
         if name in RAW_TEXT:
             raw_until = name
-    if pos < end_of_page and raw_until is None:
-        tail = html[pos:end_of_page]
+    if pos < len(html) and raw_until is None:
+        tail = html[pos:]
         broken = BROKEN_TAG.search(tail)
         parts.append(tail[: broken.start()] if broken else tail)
     pop_to(0)

@@ -122,27 +122,14 @@ def newest_usable_by(raw: DataFrame, keys, kinds) -> DataFrame:
     return pages.join(winners, "src_ord", "left_semi").select(*raw.columns)
 
 
-SCAN_SPLIT_BYTES = 128 * 1024 * 1024
-
-
 def balance_pages(pages: DataFrame) -> DataFrame:
-    """Spreads a small set of pages over all cores before the Python step.
+    """Spreads pages over the partitions that ``courtflow.parsePartitions`` names.
 
-    Parsing is CPU-bound, so its parallelism matters more than its bytes.  A
-    large input already arrives in at least one split per core and is left
-    as it is (no extra shuffle); an input whose estimated size gives fewer
-    splits than cores (a single small file, a few landings) is hash
-    partitioned on page_id over twice the default parallelism.
+    Unset, pages are parsed where they lie, in the scan's own splits.  Set it
+    where a few large files give fewer splits than there are cores.
     """
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        size = int(str(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return pages
-    if size >= cores * SCAN_SPLIT_BYTES:
-        return pages
-    return pages.repartition(cores * 2, "page_id")
+    partitions = pages.sparkSession.conf.get("courtflow.parsePartitions", None)
+    return pages.repartition(int(partitions), "page_id") if partitions else pages
 
 
 def _keep_fields(pages: DataFrame, keep):
