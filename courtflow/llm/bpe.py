@@ -10,6 +10,7 @@ has changed meanwhile are skipped when they come up.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from heapq import heappop, heappush
 from itertools import chain
@@ -27,7 +28,7 @@ from courtflow.llm.common import map_texts, ship_package, table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED = 400_000  # words remembered by a task before it starts anew
+CACHED = 400_000  # words remembered by a worker before it starts anew
 CACHED_LENGTH = 64  # longer words are not remembered
 WIDTH = 9  # bits of a rank that each level of the bitmap resolves
 GROUP_CHARS = 400_000  # texts are merged in groups of about this many characters
@@ -212,7 +213,11 @@ def encode_texts(
         own = encoder(shared.value, pattern)
 
         def work(texts):
-            found = own.encode(texts)
+            gc.disable()  # no cycles arise, and each pass would visit millions of words
+            try:
+                found = own.encode(texts)
+            finally:
+                gc.enable()
             offsets = np.cumsum([0] + [len(f) // 4 for f in found]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(found), "<i4"))
             return [pa.ListArray.from_arrays(pa.array(offsets), values)]
