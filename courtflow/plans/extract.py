@@ -563,8 +563,9 @@ STANDING_FIELDS = {"w": "W", "l": "L", "wl_pct": "W/L%", "gb": "GB", "pw": "PW",
 def standings(raw: DataFrame, date=None) -> tuple[DataFrame, DataFrame]:
     """East and west standings of each landed standings page.
 
-    A page gives rows only when it holds both tables; the test is a window
-    over the page's own rows, so the page is parsed once.
+    A page gives rows only when it holds both tables, with data rows or
+    without; the test is a window over the page's own rows, so the page is
+    parsed once.
     """
     pages, newest = _landings(raw, "standings")
     latest = P.latest_pages(raw, ["standings"]).select("page_id", "url", "game_date")
@@ -572,13 +573,14 @@ def standings(raw: DataFrame, date=None) -> tuple[DataFrame, DataFrame]:
         day = F.col("game_date") == F.lit(date).cast("date")
         pages, latest = pages.filter(day), latest.filter(day)
     rows = P.extract_tables(
-        pages, keep=("page_id", "game_date"), table_filter={"ids": ["standings_e", "standings_w"]}, newest=newest
+        pages, keep=("page_id", "game_date"),
+        table_filter={"ids": ["standings_e", "standings_w"], "empty": True}, newest=newest,
     )
     first = Window.partitionBy("page_id", "table_id")
     rows = rows.withColumn("_t", F.min("table_idx").over(first)).filter(F.col("table_idx") == F.col("_t"))
     rows = rows.withColumn("_n", F.size(F.collect_set("table_id").over(Window.partitionBy("page_id"))))
     rows = rows.filter(F.col("_n") == 2)
-    out = rows.select(
+    out = rows.filter(F.col("row_idx") > 0).select(
         "page_id", "game_date",
         F.when(F.col("table_id") == "standings_e", "East").otherwise("West").alias("conference"),
         F.col("row_idx").alias("seq"), P.cell(1).alias("team"),

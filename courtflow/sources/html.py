@@ -274,7 +274,8 @@ def read_tables(html: str, table_filter=None, collapse_text=True):
     ``table_filter`` is None (every table) or a dict with any of ``ids``,
     ``id_prefixes``, ``classes`` and ``positions`` (1-based document order);
     a table matching any of them is kept.  With ``first`` set, only the first
-    kept table of the page is read out.  Cell text has entities decoded and
+    kept table of the page is read out.  With ``empty`` set, a kept table without
+    data rows gives one row with ``row_idx`` 0 and no cells.  Cell text has entities decoded and
     is trimmed; with ``collapse_text`` inner white space is collapsed too.
     """
     state = _Tables(table_filter)
@@ -288,6 +289,8 @@ def read_tables(html: str, table_filter=None, collapse_text=True):
         top, header, rows = _table_rows(t)
         top = [clean(c) for c in top] if top is not None else None
         header = [clean(c) for c in header]
+        if not rows and table_filter and table_filter.get("empty"):
+            yield t.idx, t.tid, t.cls, 0, top, header, []
         for r, cells in enumerate(rows, start=1):
             yield t.idx, t.tid, t.cls, r, top, header, [clean(c) for c in cells]
 

@@ -151,7 +151,8 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
     row_idx, top, header, cells`` (see ``courtflow.sources.html.read_tables``).
     ``table_filter`` is None or a dict of ``ids``, ``id_prefixes``,
     ``classes`` and ``positions``, plus ``first`` (True keeps only the first
-    matching table of a page); selecting inside the task keeps unwanted
+    matching table of a page) and ``empty`` (True also reports tables without
+    data rows, as ``row_idx`` 0); selecting inside the task keeps unwanted
     tables from ever becoming rows.  ``newest`` (a frame of ``src_ord``)
     keeps only the rows of those landings, applied after parsing.
     """
@@ -160,7 +161,7 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
     spec = None
     if table_filter is not None:
         spec = {
-            k: (v if k == "first" else tuple(v) if k == "id_prefixes" else set(v))
+            k: (v if k in ("first", "empty") else tuple(v) if k == "id_prefixes" else set(v))
             for k, v in table_filter.items()
         }
     schema = T.StructType(_keep_fields(pages, keep) + TABLE_FIELDS)

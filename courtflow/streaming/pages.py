@@ -56,18 +56,23 @@ CHART_SCHEMA = (
 
 
 def append_chart_pages(state_path: str, batch: DataFrame) -> None:
-    """Appends the parsed markers of the batch's usable shot-chart landings."""
+    """Appends the parsed markers of the batch's usable shot-chart landings.
+
+    Each landing also leaves a row of its own (``seq`` 0, no shot), so that a
+    newer chart without markers replaces an older one too.
+    """
     pages = batch.filter((F.col("kind") == "shot_chart") & P.is_usable() & F.col("team").isNotNull()
                          & F.col("game_date").isNotNull()).withColumnRenamed("team", "home_code")
     markers = S.shot_markers(pages, keep=("page_id", "home_code", "game_date", "src_ord")).select(
         "home_code", "game_date", F.col("src_ord").alias("page_ord"), "seq",
         F.col("team").alias("playerteam"), *S.SHOT_COLUMNS,
     )
-    markers.write.mode("append").parquet(state_path)
+    landings = pages.select("home_code", "game_date", F.col("src_ord").alias("page_ord"), F.lit(0).alias("seq"))
+    markers.unionByName(landings, allowMissingColumns=True).write.mode("append").parquet(state_path)
 
 
 def current_charts(state: DataFrame) -> DataFrame:
-    """Markers of the newest landing of each game (replayed rows removed)."""
+    """Rows of the newest landing of each game (replayed rows removed)."""
     win = state.groupBy("home_code", "game_date").agg(F.max("page_ord").alias("page_ord"))
     newest = state.join(win, ["home_code", "game_date", "page_ord"], "left_semi")
     return newest.dropDuplicates(["page_ord", "seq"])

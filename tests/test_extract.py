@@ -129,3 +129,18 @@ def test_game_page_coverage_equals_brute_force(spark, medium):
         want[(home, away, day)] = ("shot_chart" in usable, "box_score" in usable, "pbp" in usable, len(mine))
     assert got == want
     assert any(v[3] > 0 for v in want.values())
+
+
+def test_standings_need_both_tables_but_not_their_rows(spark):
+    # Standings pages made up for the test.
+    head = "<thead><tr><th>Team</th><th>W</th></tr></thead>"
+    east = f"<table id='standings_e'>{head}<tr><td>Reds</td><td>3</td></tr></table>"
+    west = f"<table id='standings_w'>{head}</table>"
+    day = dt.date(2024, 1, 2)
+    raw = pages(spark, [
+        (1, "standings", "https://s.test/s/1", 200, east + west, None, None, day, 1),
+        (2, "standings", "https://s.test/s/2", 200, east, None, None, day, 2),
+    ])
+    rows, lacking = E.standings(raw)
+    assert [(r.page_id, r.conference, r.seq, r.team, r.w) for r in rows.collect()] == [(1, "East", 1, "Reds", "3")]
+    assert [r.page_id for r in lacking.collect()] == [2]

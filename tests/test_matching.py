@@ -116,3 +116,31 @@ def test_reconcile_roster_names_equals_brute_force(spark, medium):
         want[(b.page_id, b.team, b.seq)] = best
     assert got == want
     assert any(b.player and not set(b.player) <= plain for b in boxes)
+
+
+def test_fuzzy_match_of_edited_names_equals_brute_force(spark):
+    # Names made up for the test: random letters, and copies with up to five random edits.
+    import random
+
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abc d", k=rng.randint(0, 14))) for _ in range(60)]
+
+    def edited(name):
+        out = list(name)
+        for _ in range(rng.randint(0, 5)):
+            at = rng.randint(0, len(out))
+            out[at : at + rng.randint(0, 1)] = rng.choices("abcx", k=rng.randint(0, 1))
+        return "".join(out)
+
+    cat = spark.createDataFrame(list(enumerate(names)), "ord long, name string")
+    asked = [edited(rng.choice(names)) for _ in range(300)]
+    req = spark.createDataFrame(list(enumerate(asked)), "request_id long, name string")
+    got = sorted(map(tuple, MT.fuzzy_match_names(req, cat).collect()))
+    assert got == sorted(map(tuple, fuzzy_match_brute(req, cat).collect()))
+
+
+def test_few_pairs_become_candidates(spark, medium):
+    req, cat = read_table(spark, medium, "name_requests"), read_table(spark, medium, "player_catalog")
+    folded = req.select(MT.fold_key("name").alias("f")).filter("f IS NOT NULL").distinct()
+    candidates = MT.fuzzy_candidates(folded, cat).select("f", "cf").distinct().count()
+    assert candidates < 0.1 * folded.count() * cat.count()

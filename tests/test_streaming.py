@@ -95,3 +95,22 @@ def test_replayed_batches_change_nothing(spark, small, scratch):
     cols = SP.INJURY_KEY + ["first_seen", "last_seen", "snapshots"]
     assert rows(SP.injury_history(spark.read.parquet(injuries)), cols) == rows(
         SP.injury_history(spark.read.parquet(once)), cols)
+
+
+def test_newer_chart_without_markers_replaces_an_older_one(spark, small, scratch):
+    feed, codes, raw = (read_table(spark, small, n) for n in ("schedule_feed", "team_codes", "raw_pages"))
+    games = S.scheduled_games(feed, codes)
+    charts = os.path.join(scratch, "charts")
+    first = S.stage_shots(feed, codes, raw).rows.select("home_team", "date").orderBy("date", "home_team").first()
+    # The newest landing of this game's chart is emptied for the test.
+    of_game = (F.col("kind") == "shot_chart") & (F.col("team") == first.home_team) & (F.col("game_date") == first.date)
+    later = raw.filter(of_game).limit(1).withColumns(
+        {"src_ord": F.lit(10**12), "page_id": F.lit(10**12), "status": F.lit(200).cast(raw.schema["status"].dataType),
+         "html": F.lit("<html><body></body></html>")}
+    )
+    SP.append_chart_pages(charts, later)
+    SP.append_chart_pages(charts, raw)
+    staged = SP.staged_from_state(spark.read.parquet(charts), games)
+    want = S.stage_shots(feed, codes, raw.unionByName(later)).rows
+    assert rows(staged, staged.columns) == rows(want, staged.columns)
+    assert staged.filter((F.col("home_team") == first.home_team) & (F.col("date") == first.date)).isEmpty()
