@@ -18,6 +18,7 @@ from courtflow.operators import matching as MT
 from courtflow.plans import extract as E
 from courtflow.plans import lookups as LK
 from courtflow.plans import reports as R
+from courtflow.plans import seasons as SN
 from courtflow.plans import staging as S
 from courtflow.plans import warehouse as W
 from courtflow.session import fresh_folder, read_table
@@ -366,7 +367,17 @@ def audit_constraints(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
-    return _refreshed(spark, base).facts()
+    """Every fact after a full load, whose metrics, audit and rejects are stored beside the tables."""
+    wh, inputs = W.Warehouse(spark, fresh_folder(spark, "warehouse")), _inputs(spark, base)
+    R.store_run_reports(wh, inputs, wh.refresh(inputs))
+    return wh.facts()
+
+
+def warehouse_season_load(spark: SparkSession, base: str) -> DataFrame:
+    """Every fact after loading each season with a scheduled game in turn."""
+    wh = SN.SeasonWarehouse(spark, fresh_folder(spark, "warehouse"))
+    wh.load(_inputs(spark, base))
+    return wh.facts()
 
 
 def load_staging_layer(spark: SparkSession, base: str) -> DataFrame:
@@ -396,7 +407,8 @@ def warehouse_resume(spark: SparkSession, base: str) -> DataFrame:
     wh.load_staging(inputs)
     wh.load_clean()
     wh.store.write("dimteam", W.dim_team(wh.table("dimteam"), wh.store.read("transformteam")).table)
-    return wh.refresh(inputs)
+    wh.refresh(inputs)
+    return wh.facts()
 
 
 def warehouse_incremental_load(spark: SparkSession, base: str) -> DataFrame:

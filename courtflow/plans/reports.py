@@ -11,6 +11,7 @@ from courtflow.functions import columns as C
 from courtflow.operators.merge import null_safe_on
 from courtflow.plans import staging as S
 from courtflow.plans import warehouse as W
+from courtflow.plans.extract import quarantine_failures
 
 
 def shot_rejects(wh: W.Warehouse) -> DataFrame:
@@ -131,6 +132,20 @@ def audit_constraints(wh: W.Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def store_run_reports(wh: W.Warehouse, inputs: W.Inputs, log: W.RunLog) -> None:
+    """Stores what a whole refresh reports besides its tables.
+
+    ``load_metrics`` and ``constraint_audit``, the unusable pages as
+    ``quarantined_pages``, and what staging rejected as ``rejected_documents``,
+    ``rejected_lines``, ``rejected_rosters`` and ``rejected_games``.
+    """
+    wh.store.write("load_metrics", reduce(DataFrame.unionByName, log.metrics))
+    wh.store.write("quarantined_pages", quarantine_failures(inputs.raw))
+    for name in ("documents", "lines", "rosters", "games"):
+        wh.store.write(f"rejected_{name}", log.rejects[name])
+    wh.store.write("constraint_audit", audit_constraints(wh))
+
+
 def table_sizes(wh: W.Warehouse, names) -> DataFrame:
     """(table, rows) for stored tables, counted from their Parquet footers."""
     spark = wh.spark

@@ -47,6 +47,17 @@ def _metrics(job: str, read: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
+def _filter_metrics(job: str, rows: DataFrame, kept: Column) -> DataFrame:
+    """The same row for a job that keeps the ``rows`` for which ``kept`` holds, in one pass over them."""
+    good = F.coalesce(kept, F.lit(False))
+    return rows.agg(
+        F.lit(job).alias("job"),
+        F.count(F.lit(1)).alias("read"),
+        F.count_if(~good).alias("removed"),
+        F.count_if(good).alias("written"),
+    )
+
+
 # ------------------------------------------------------------------- schedule
 def schedule_entries(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every game entry of every parseable document, and the unparseable ones.
@@ -280,7 +291,7 @@ def stage_teams(lines: DataFrame) -> Staged:
     rejects = nonblank.filter(F.size("f") != 4).select(
         "line_no", "line", F.format_string("fields_%d", F.size("f")).alias("reason")
     )
-    metrics = _metrics("stage_teams", nonblank, good)
+    metrics = _filter_metrics("stage_teams", nonblank, F.size("f") == 4)
     return Staged(good, rejects, metrics)
 
 
@@ -339,7 +350,7 @@ def stage_rosters(raw: DataFrame, lines: DataFrame, season: int | None = None) -
     rejects = teams.join(have, "team", "left_anti").select(
         "team", F.lit(season).cast("int").alias("season"), F.lit("no_usable_page").alias("reason")
     )
-    metrics = _metrics("stage_rosters", rows, kept)
+    metrics = _filter_metrics("stage_rosters", rows, F.col("player").isNotNull())
     return Staged(staged, rejects, metrics)
 
 
@@ -424,7 +435,7 @@ def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFr
     )
     with_page = games.join(matched.select("home_team", "away_team", "date"), ["home_team", "away_team", "date"], "left_anti")
     rejects = with_page.select("home_team", "away_team", "date", F.lit("no_usable_page").alias("reason"))
-    metrics = _metrics("stage_shots", shots, kept)
+    metrics = _filter_metrics("stage_shots", shots, F.col("quarter").isNotNull())
     return Staged(staged, rejects, metrics)
 
 

@@ -53,6 +53,12 @@ class TableStore:
         v = self._versions(name)
         return v[-1] if v else None
 
+    def names(self, folder: str) -> list[str]:
+        """Names of the tables directly under ``folder``."""
+        base = self._Path(f"{self.root}/{folder}")
+        found = self._fs.listStatus(base) if self._fs.exists(base) else []
+        return sorted(st.getPath().getName() for st in found if st.isDirectory())
+
     def exists(self, name: str) -> bool:
         return self.version(name) is not None
 
