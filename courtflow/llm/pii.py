@@ -28,7 +28,7 @@ _digit = re.compile(r"[0-9]")
 _word = re.compile(r"[^\W\d_]{3,}")
 
 WINDOW_CHARS = 60  # text on each side of an entity whose words count as beside it
-MIN_CONTEXTS = 3  # different contexts in which term and entity must meet
+UNSEEN = 0.5  # added to a term's count: one seen once or twice may be less rare than it looks
 DISCLOSURE = 0.8  # share of the entity's information that a revealing term carries
 REMOVAL = 0.95  # from this share on a term is removed, below it is generalised
 
@@ -108,16 +108,13 @@ def disclosing_terms(docs: DataFrame, text_col: str, disclosure: float = DISCLOS
     contexts = map_texts(docs, text_col, [], kind, start).select(F.explode("found").alias("f")).select("f.*")
     contexts = checkpointed(contexts.distinct())
     together = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both"))
-    together = checkpointed(together.where(F.col("both") >= MIN_CONTEXTS))
-    if together.isEmpty():
-        return together.select("entity", "term", F.lit(0.0).alias("share"))
     entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"(\p{L}{3,})"), 1))
     frequency = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = float(docs.count())
     joined = together.join(entities, "entity").join(frequency, "term", "left")
     information = F.log2(F.lit(total) / F.col("n_entity"))
-    mutual = F.log2(F.col("both") * total / (F.col("n_entity") * F.greatest("n_term", "both")))
+    mutual = F.log2(F.col("both") * total / (F.col("n_entity") * (F.greatest("n_term", "both") + UNSEEN)))
     share = F.when(information > 0, mutual / information).otherwise(0.0)
     return joined.select("entity", "term", share.alias("share")).where(F.col("share") >= disclosure)
 

@@ -106,6 +106,20 @@ def test_a_term_that_always_stands_beside_an_address_is_marked(spark):
     assert "Zorblatt" not in masked[0] and "[EMAIL]" in masked[0] and masked[10] == texts[10]
 
 
+def marked_terms(docs):
+    """The revealing terms found in each text of ``docs``, by id."""
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    found = pii.find_personal_data(docs).collect()
+    return {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.personal if s.kind in (pii.TERM, pii.REMOVED)] for r in found}
+
+
+def test_a_rare_name_beside_an_address_seen_once_is_marked(spark):
+    # A made-up person.
+    texts = ["Quibbleton writes from qu@example.com today"] + [f"nothing to see writes from here today {i}" for i in range(60)]
+    terms = marked_terms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert terms[0] == ["Quibbleton"] and not any(terms[i] for i in range(1, 61))
+
+
 def test_longest_rule_decides(spark):
     urls = {
         "https://www.Example.com/en/x?q": ("www.example.com", "/en/x", "www.example.com/en/", "allow"),
