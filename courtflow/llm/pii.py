@@ -1,6 +1,6 @@
 """Personal data in texts: fixed patterns, and terms that give their owner away.
 
-A term that keeps turning up beside one protected entity (an e-mail address, a
+A term that turns up in the texts of one protected entity (an e-mail address, a
 number) and hardly anywhere else reveals the entity even after it is masked.
 How much it reveals is estimated from the whole corpus as pointwise mutual
 information, relative to the entity's own information content.
@@ -9,11 +9,12 @@ information, relative to the entity's own information content.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtflow.llm.common import SPAN, checkpointed, count_kind, map_texts, ship_package, span_array, spans_text, table
+from courtflow.llm.common import SPAN, checkpointed, count_kind, keep_where, map_texts, ship_package, span_array, spans_text, table
 
 KINDS = ("email", "ip", "card", "phone")
 TERM, REMOVED = "term", "removed"
@@ -27,7 +28,6 @@ _phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _digit = re.compile(r"[0-9]")
 _word = re.compile(r"[^\W\d_]{3,}")
 
-WINDOW_CHARS = 60  # text on each side of an entity whose words count as beside it
 UNSEEN = 0.5  # added to a term's count: one seen once or twice may be less rare than it looks
 DISCLOSURE = 0.8  # share of the entity's information that a revealing term carries
 REMOVAL = 0.95  # from this share on a term is removed, below it is generalised
@@ -77,67 +77,79 @@ def _ordered(spans):
     return sorted(spans, key=lambda s: (s[1], order[s[0]], s[2]))
 
 
-def terms_beside(text: str, start: int, end: int):
-    """(term, start, end) of the words within reach of a span, cut words excluded."""
-    lo, hi = max(0, start - WINDOW_CHARS), min(len(text), end + WINDOW_CHARS)
-    for m in _word.finditer(text, lo, hi):
-        if (m.end() <= start or m.start() >= end) and (m.start() > lo or lo == 0) and (m.end() < hi or hi == len(text)):
-            yield m[0].lower(), *m.span()
+def other_text(text: str) -> str:
+    """``text`` with the spans of the fixed patterns blanked, so that all else keeps its place."""
+    out, last = [], 0
+    for _, start, end in base_spans(text):
+        if end > last:
+            start = max(start, last)
+            out += [text[last:start], " " * (end - start)]
+            last = end
+    return "".join(out) + text[last:]
 
 
-def disclosing_terms(docs: DataFrame, text_col: str, disclosure: float = DISCLOSURE) -> DataFrame:
-    """(entity, term, share) of the terms that reveal an entity, from counts over all of ``docs``.
+def terms_in(text: str) -> set[str]:
+    return {w.lower() for w in set(_word.findall(other_text(text)))}
 
-    A document counts once for an entity, with all words beside it; documents
-    that agree in those words are copies and count once together.
-    """
 
-    def start():
-        def work(texts):
-            rows = []
-            for t in texts:
-                beside: dict[str, set[str]] = {}
-                for _, a, b in base_spans(t):
-                    beside.setdefault(t[a:b], set()).update(w for w, *_ in terms_beside(t, a, b))
-                rows.append([(entity, sorted(terms)) for entity, terms in beside.items()])
-            return [rows]
-
-        return work
-
-    kind = "found array<struct<entity:string,terms:array<string>>>"
-    contexts = map_texts(docs, text_col, [], kind, start).select(F.explode("found").alias("f")).select("f.*")
-    contexts = checkpointed(contexts.distinct())
-    together = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both"))
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"(\p{L}{3,})"), 1))
-    frequency = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = float(docs.count())
-    joined = together.join(entities, "entity").join(frequency, "term", "left")
-    information = F.log2(F.lit(total) / F.col("n_entity"))
-    mutual = F.log2(F.col("both") * total / (F.col("n_entity") * (F.greatest("n_term", "both") + UNSEEN)))
-    share = F.when(information > 0, mutual / information).otherwise(0.0)
-    return joined.select("entity", "term", share.alias("share")).where(F.col("share") >= disclosure)
-
-
-def disclosing_places(docs: DataFrame, text_col: str, disclosure: float = DISCLOSURE) -> DataFrame | None:
-    """(digest, terms) of every different text with revealing terms: their spans, by the text's MD5; None if none."""
-    revealing = checkpointed(disclosing_terms(docs, text_col, disclosure))
-    if revealing.isEmpty():
-        return None
+def term_counts(docs: DataFrame, text_col: str) -> tuple[DataFrame, int]:
+    """(term, n_term), the number of texts that hold each term, and the number of all texts."""
+    ship_package(docs.sparkSession)
 
-    def start():
-        def work(texts):
-            return [[[(t[a:b], w, s, e) for _, a, b in base_spans(t) for w, s, e in terms_beside(t, a, b)] for t in texts]]
+    def run(batches):
+        import pyarrow as pa
+
+        for b in batches:
+            counts = Counter()
+            for t in b.column(0).to_pylist():
+                counts.update(terms_in(t or ""))
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "n"])
 
-        return work
+    counted = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "term string, n long")
+    return counted.groupBy("term").agg(F.sum("n").alias("n_term")), docs.count()
 
-    kind = "near array<struct<entity:string,term:string,start:int,end:int>>"
-    hashed = docs.select(F.md5(F.col(text_col).cast("binary")).alias("digest"), text_col)
-    near = map_texts(hashed, text_col, ["digest"], kind, start).select("digest", F.explode("near").alias("n"))
-    near = near.select("digest", "n.*").distinct().join(revealing, ["entity", "term"])
-    label = F.when(F.max("share") >= REMOVAL, REMOVED).otherwise(TERM).alias("kind")
-    spans = near.groupBy("digest", "start", "end").agg(label)
-    return checkpointed(spans.groupBy("digest").agg(F.collect_list(F.struct("kind", "start", "end")).alias("terms")))
+
+def disclosing_terms(docs: DataFrame, held: DataFrame, text_col: str, disclosure: float = DISCLOSURE) -> DataFrame:
+    """(digest, term, share) of the terms that reveal an entity of their text, from counts over all of ``docs``.
+
+    ``held`` has the different texts with entities.  ``share`` is the part of the
+    entity's information that the term gives, the largest if it reveals several.
+    """
+    frequency, total = term_counts(docs, text_col)
+    entities = held.select("digest", F.explode("entities").alias("entity"))
+    counts = entities.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    # All entities found in one text only share its terms and counts: the text stands for them.
+    entity = F.when(F.col("n_entity") == 1, F.col("digest")).otherwise(F.col("entity")).alias("entity")
+    holders = entities.join(counts, "entity").select("digest", entity, "n_entity").distinct()
+    terms = map_texts(held, "text", ["digest"], "terms array<string>", lambda: lambda texts: [[list(terms_in(t)) for t in texts]])
+    terms = terms.select("digest", F.explode("terms").alias("term")).join(frequency, "term")
+    information = F.log2(F.lit(float(total)) / F.col("n_entity"))
+    rarity = F.log2(F.lit(float(total)) / (F.col("n_term") + UNSEEN))
+    # A term gives the most if it is in all texts of the entity; what falls short even then is left out early.
+    pairs = checkpointed(holders.join(terms, "digest").where(rarity >= disclosure * information - 1e-9))
+    together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("both"))
+    share = F.when(information > 0, (rarity + F.log2(F.col("both") / F.col("n_entity"))) / information).otherwise(0.0)
+    revealing = together.select("entity", "term", share.alias("share")).where(F.col("share") >= disclosure)
+    return pairs.join(revealing, ["entity", "term"]).groupBy("digest", "term").agg(F.max("share").alias("share"))
+
+
+def disclosing_places(docs: DataFrame, text_col: str, disclosure: float = DISCLOSURE) -> DataFrame:
+    """(digest, terms) of every different text with revealing terms: all their spans, by the text's MD5."""
+
+    def entities():
+        return lambda texts: [[sorted({t[a:b] for _, a, b in base_spans(t)}) for t in texts]]
+
+    def words():
+        return lambda texts: [[[(m[0].lower(), *m.span()) for m in _word.finditer(other_text(t))] for t in texts]]
+
+    hashed = docs.select(F.md5(F.col(text_col).cast("binary")).alias("digest"), F.col(text_col).cast("string").alias("text"))
+    held = map_texts(hashed, "text", ["digest", "text"], "entities array<string>", entities)
+    held = checkpointed(held.where(F.size("entities") > 0).dropDuplicates(["digest"]))
+    revealing = disclosing_terms(docs, held, text_col, disclosure)
+    placed = map_texts(held, "text", ["digest"], "words array<struct<term:string,start:int,end:int>>", words)
+    placed = placed.select("digest", F.explode("words").alias("w")).select("digest", "w.*").join(revealing, ["digest", "term"])
+    kind = F.when(F.col("share") >= REMOVAL, REMOVED).otherwise(TERM).alias("kind")
+    return checkpointed(placed.groupBy("digest").agg(F.collect_list(F.struct(kind, "start", "end")).alias("terms")))
 
 
 def find_personal_data(
@@ -146,8 +158,9 @@ def find_personal_data(
     """(``id_col``, personal array<struct<kind, start, end>>) of every row, whole texts.
 
     Kinds ``email``, ``ip``, ``card`` and ``phone`` are fixed patterns.  ``term``
-    marks words beside such an entity that reveal at least ``disclosure`` of it
-    by the counts of the whole corpus, ``removed`` those that reveal nearly all.
+    marks words, wherever they stand in a text with such an entity, that reveal at
+    least ``disclosure`` of it by the counts of the whole corpus, ``removed``
+    those that reveal nearly all.
     Positions are code points, ends exclusive.  Null and empty texts have no
     spans; repeated rows give repeated results.
     """
@@ -157,10 +170,7 @@ def find_personal_data(
     def start():
         return lambda texts: [span_array([base_spans(t) for t in texts])]
 
-    keep = [id_col] if places is None else [id_col, "_digest"]
-    found = map_texts(hashed, text_col, keep, f"personal {SPAN}", start)
-    if places is None:
-        return found
+    found = map_texts(hashed, text_col, [id_col, "_digest"], f"personal {SPAN}", start)
     order = F.array(*[F.lit(k) for k in ORDER])
 
     def compare(a, b):
@@ -190,17 +200,19 @@ def mask_personal_data(
     places = disclosing_places(docs, text_col, disclosure)
     schema = docs.schema
     at = docs.columns.index(text_col)
-    if places is not None:
-        digest = F.md5(F.col(text_col).cast("binary"))
-        places = places.select(F.col("digest").alias("_digest"), F.col("terms").alias("_terms"))
-        docs = docs.withColumn("_own", digest).join(places, F.col("_own") == F.col("_digest"), "left").drop("_own", "_digest")
+    # Only texts with entities have terms to look up; the others stay where they are.
+    with_entities = keep_where(docs, text_col, lambda: lambda texts: [[bool(base_spans(t)) for t in texts]])
+    others = keep_where(docs, text_col, lambda: lambda texts: [[not base_spans(t) for t in texts]])
+    places = places.select(F.col("digest").alias("_digest"), F.col("terms").alias("_terms"))
+    keyed = with_entities.withColumn("_own", F.md5(F.col(text_col).cast("binary")))
+    marked = keyed.join(places, F.col("_own") == F.col("_digest"), "left").drop("_own", "_digest")
 
     def run(batches):
         import pyarrow as pa
 
         for b in batches:
             texts = b.column(at).to_pylist()
-            terms = b.column(len(schema)).to_pylist() if b.num_columns > len(schema) else [None] * len(texts)
+            terms = b.column(len(schema)).to_pylist()
             masked = [
                 t and sanitise(t, _ordered(base_spans(t) + [(s["kind"], s["start"], s["end"]) for s in more or ()]))
                 for t, more in zip(texts, terms)
@@ -209,7 +221,7 @@ def mask_personal_data(
             columns[at] = pa.array(masked, pa.string())
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return others.unionByName(marked.mapInArrow(run, schema))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,6 +120,15 @@ def test_a_rare_name_beside_an_address_seen_once_is_marked(spark):
     assert terms[0] == ["Quibbleton"] and not any(terms[i] for i in range(1, 61))
 
 
+def test_a_revealing_name_is_marked_in_the_whole_text(spark):
+    # A made-up person.
+    text = f"Write to qu@example.com today. {'nothing to see here ' * 50} Yours, Quibbleton. {'nothing to see ' * 50} Quibbleton"
+    texts = [text] + [f"write yours to nothing see here today {i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert marked_terms(docs)[0] == ["Quibbleton"] * 2
+    assert "Quibbleton" not in pii.mask_personal_data(docs).where("doc_id = 0").first().text
+
+
 def test_longest_rule_decides(spark):
     urls = {
         "https://www.Example.com/en/x?q": ("www.example.com", "/en/x", "www.example.com/en/", "allow"),
