@@ -93,20 +93,28 @@ def terms_in(text: str) -> set[str]:
 
 
 def term_counts(docs: DataFrame, text_col: str) -> tuple[DataFrame, int]:
-    """(term, n_term), the number of texts that hold each term, and the number of all texts."""
+    """(term, n_term), the number of different texts that hold each term, and the number of all different texts.
+
+    Each of n copies counts as one n-th, so that no text has to be moved to its copies.
+    """
     ship_package(docs.sparkSession)
+    text = F.col(text_col).cast("string")
+    keyed = docs.select(text.alias("text"), F.xxhash64(text).alias("key"))
+    copies = checkpointed(keyed.groupBy("key").agg(F.count("*").alias("copies")))
+    shared = keyed.join(F.broadcast(copies.where("copies > 1")), "key", "left").select("text", F.coalesce("copies", F.lit(1)))
 
     def run(batches):
         import pyarrow as pa
 
         for b in batches:
             counts = Counter()
-            for t in b.column(0).to_pylist():
-                counts.update(terms_in(t or ""))
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "n"])
+            for t, n in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                counts.update(terms_in(t or "") if n == 1 else dict.fromkeys(terms_in(t or ""), 1 / n))
+            columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["term", "n"])
 
-    counted = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "term string, n long")
-    return counted.groupBy("term").agg(F.sum("n").alias("n_term")), docs.count()
+    counted = shared.mapInArrow(run, "term string, n double")
+    return counted.groupBy("term").agg(F.round(F.sum("n")).alias("n_term")), copies.count()
 
 
 def disclosing_terms(docs: DataFrame, held: DataFrame, text_col: str, disclosure: float = DISCLOSURE) -> DataFrame:

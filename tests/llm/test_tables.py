@@ -129,6 +129,13 @@ def test_a_revealing_name_is_marked_in_the_whole_text(spark):
     assert "Quibbleton" not in pii.mask_personal_data(docs).where("doc_id = 0").first().text
 
 
+def test_copies_do_not_hide_a_revealing_name(spark):
+    # A made-up person.
+    texts = ["Quibbleton writes from qu@example.com today"] * 30 + [f"nothing to see writes from here today {i}" for i in range(60)]
+    terms = marked_terms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert all(terms[i] == ["Quibbleton"] for i in range(30)) and not any(terms[i] for i in range(30, 90))
+
+
 def test_longest_rule_decides(spark):
     urls = {
         "https://www.Example.com/en/x?q": ("www.example.com", "/en/x", "www.example.com/en/", "allow"),
