@@ -36,7 +36,7 @@ CONTENT_NAMES = {"article", "content", "main", "post", "entry", "story"}
 _name = re.compile(r"[a-z]+|[A-Z][a-z]*|[0-9]+")
 
 # Costs of contradicting what a block's place and looks suggest.
-PLACE = 8.0
+PLACE = 3.0  # an article, or an element that looks like boilerplate
 OUTSIDE = 3.0  # the page has an article and the block is not in it
 LINKED = 4.0  # all text is links
 WORDY = 2.0  # many words
@@ -51,12 +51,15 @@ class Element:
     tag: str
     place: int  # 1 inside an article, -1 inside boilerplate, 0 unknown
     number: int
+    wrapper: int = 0  # place in the list of wrappers of the innermost one around it
 
 
 @dataclass
 class Block:
     place: int
     parent: int
+    wrapper: int
+    wrapped: float = 0.0  # how much the wrapper speaks for boilerplate, up to 1
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -72,18 +75,19 @@ class PageBlocks(HTMLParser):
         self.blocks: list[Block] = []
         self.block: Block | None = None
         self.elements = 0
-        self.has_article = False
+        self.wrappers = [0]  # elements that look like boilerplate, each with the one around it
 
     def place(self, tag: str, attrs) -> int:
+        """The element's place; notes it as a wrapper if it looks like boilerplate itself."""
         above = self.open[-1].place
-        if above < 0 or tag in ("html", "body"):
+        if tag in ("html", "body"):
             return above
         names = {n.lower() for k, v in attrs if k in ("class", "id", "role") and v for n in _name.findall(v)} if attrs else set()
         bad = bool(names & BOILERPLATE_NAMES) and not names & CONTENT_NAMES
         if bad or (tag in BOILERPLATE_TAGS and not (tag == "header" and above > 0)):
+            self.wrappers.append(self.open[-1].wrapper)
             return -1
-        if tag in CONTENT_TAGS or names & CONTENT_NAMES and not names & BOILERPLATE_NAMES:
-            self.has_article = True
+        if tag in CONTENT_TAGS or above >= 0 and names & CONTENT_NAMES and not names & BOILERPLATE_NAMES:
             return 1
         return above
 
@@ -101,7 +105,10 @@ class PageBlocks(HTMLParser):
             if tag in ("li", "dt", "dd", "tr", "td", "th", "option") and self.open[-1].tag == tag:
                 self.close_to(tag)
         self.elements += 1
-        self.open.append(Element(tag, self.place(tag, attrs), self.elements))
+        known = len(self.wrappers)
+        place = self.place(tag, attrs)
+        wrapper = known if len(self.wrappers) > known else self.open[-1].wrapper
+        self.open.append(Element(tag, place, self.elements, wrapper))
         self.count[tag] = self.count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
@@ -127,7 +134,7 @@ class PageBlocks(HTMLParser):
             if not data.strip():
                 return
             last = next((e for e in reversed(self.open) if e.tag not in INLINE), self.open[0])
-            self.block = Block(self.open[-1].place, last.number)
+            self.block = Block(self.open[-1].place, last.number, self.open[-1].wrapper)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.count.get("a"):
@@ -140,16 +147,24 @@ def page_blocks(html: str) -> tuple[list[Block], bool]:
     parser.close()
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())
-    return [b for b in parser.blocks if b.text], parser.has_article
+    blocks = [b for b in parser.blocks if b.text]
+    held = [0] * len(parser.wrappers)
+    for b in blocks:
+        held[b.wrapper] += len(b.text)
+    for i in range(len(held) - 1, 0, -1):
+        held[parser.wrappers[i]] += held[i]
+    for b in blocks:  # what is wrapped around nearly the whole page says nothing about its parts
+        b.wrapped = 1 - (held[b.wrapper] / held[0]) ** 4
+    return blocks, any(b.place > 0 and b.wrapped < 0.5 for b in blocks)
 
 
 def content_score(block: Block, has_article: bool) -> float:
     """Cost of calling the block boilerplate (if positive) or content (if negative)."""
-    if block.place:
-        return PLACE * block.place
     words = block.text.count(" ") + 1
     score = WORDY * min(1.0, words / 20) - BARE - LINKED * min(1.0, block.linked / len(block.text))
-    return score - OUTSIDE * has_article
+    if block.place > 0:  # an article inside a wrapper is still one, with less certainty
+        return score + PLACE * (1 - block.wrapped / 2)
+    return score - PLACE * block.wrapped - OUTSIDE * has_article
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -145,6 +145,17 @@ def test_article_without_its_surroundings():
     assert html_text.main_text("") == html_text.main_text("<p> </p>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='with-sidebar'", "div id='header-fixed'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_a_wrapper_around_the_page_hides_no_text(wrapper, inner):
+    text = "This long paragraph tells at some length what happened on the day when the old bridge was opened to the public again."
+    page = (
+        f"<body><{wrapper}><nav><a href=/>Home</a></nav><{inner}><p>{text}</p><p>Short.</p><p>{text}</p></{inner}>"
+        f"<footer>All rights reserved</footer></{wrapper.split()[0]}></body>"
+    )
+    assert html_text.main_text(page) == f"{text}\nShort.\n{text}"
+
+
 def test_network_learns_and_reads_to_the_end():
     r = random.Random(6)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))
