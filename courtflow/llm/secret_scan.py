@@ -24,7 +24,8 @@ _hex = re.compile(r"[0-9a-f]{16,}")
 # Words that announce a credential, and the strings near them that may be one.
 _context = re.compile(r"passw|secret|token|credential|private|bearer|api.?key|auth", re.IGNORECASE | re.ASCII)
 _context_words = ("passw", "secret", "token", "credential", "private", "bearer", "api", "auth")
-_candidate = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+LEAST = 12
+_candidate = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
 
 # Identifiers and settings that are common in source code and configuration.
 IDENTIFIERS = (
@@ -37,8 +38,15 @@ IDENTIFIERS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 example placeholder your-secret-here changeme xxxxxxxxxxxxxxxx"
 )
 
-CONTEXT_CHARS = 200  # surrounding text on each side that primes the compressor
-REACH = 40  # how far after an announcing word a candidate may start
+# Plain language, so that the compressor knows how common each letter is even in a short text.
+PROSE = (
+    "The quick answer is that most of what people write down every day, from short notes to long letters, uses the same "
+    "few sounds again and again. Jack and Zoe spent six weeks in Quebec; Max, who knew the way, gave them good advice about "
+    "buses, food and weather. Each of us may judge how far a habit like this can go, but nobody doubts that common words "
+    "outnumber rare ones by a wide margin."
+)
+
+CONTEXT_CHARS = 200  # text on each side of an announcing word that is sensitive, and of a string that primes the compressor
 NOVELTY = 0.6  # marginal compressed bytes per byte from which a string counts as incompressible
 
 
@@ -67,25 +75,40 @@ class Novelty:
         self.compress = zstandard.ZstdCompressor(level=3, dict_data=known, write_checksum=False, write_content_size=False).compress
 
     def __call__(self, before: str, candidate: str, after: str) -> float:
-        around = f"{before}\n{after}\n".encode()
+        around = f"{PROSE}\n{before}\n{after}\n".encode()
         own = candidate.encode()
         return (len(self.compress(around + own)) - len(self.compress(around))) / len(own)
 
 
 def novel_spans(text: str, novelty: Novelty, threshold: float) -> list[tuple[str, int, int]]:
-    """Strings soon after an announcing word that hold a digit and do not compress."""
+    """Strings near an announcing word, before or after it, that do not compress.
+
+    Strings with only white space and signs between them, such as the lines of a
+    key, belong together: if one is near the word, all are measured.
+    """
     low = text.lower()
     if not any(w in low for w in _context_words):
         return []
-    found, done = [], 0
-    for word in _context.finditer(text):
-        for m in _candidate.finditer(text, max(done, word.end()), min(len(text), word.end() + REACH + 12)):
-            start, end = m.start(), _candidate.match(text, m.start()).end()
-            done = end
-            if any(c.isdigit() for c in text[start:end]):
-                measure = novelty(text[max(0, start - CONTEXT_CHARS) : start], text[start:end], text[end : end + CONTEXT_CHARS])
-                if measure >= threshold:
-                    found.append((NOVEL, start, end))
+    words = [m.span() for m in _context.finditer(text)]
+    blocks, last = [], None
+    for m in _candidate.finditer(text) if words else ():
+        if last is None or any(c.isalnum() for c in text[last : m.start()]):
+            blocks.append([])
+        blocks[-1].append(m.span())
+        last = m.end()
+    found, i = [], 0
+    for block in blocks:
+        while i < len(words) and words[i][1] + CONTEXT_CHARS < block[0][0]:
+            i += 1
+        if i == len(words):
+            break
+        if words[i][0] - CONTEXT_CHARS > block[-1][1]:
+            continue
+        for start, end in block:
+            word = _context.search(text, start, end)  # as in token=...
+            for a, b in [(start, word.start()), (word.end(), end)] if word else [(start, end)]:
+                if b - a >= LEAST and novelty(text[max(0, a - CONTEXT_CHARS) : a], text[a:b], text[b : b + CONTEXT_CHARS]) >= threshold:
+                    found.append((NOVEL, a, b))
     return found
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -84,6 +85,20 @@ def test_assignments_and_incompressible_strings():
     assert "xK9v2LqP7zRt4WmB8nYc" in found and "zzzzzzzzzzzzzzzzzzzz1" not in found
 
 
+def test_every_incompressible_string_of_a_sensitive_passage():
+    # Made-up credentials.
+    r = random.Random(3)
+    line = lambda n, signs=string.ascii_letters + string.digits + "+/": "".join(r.choice(signs) for _ in range(n))
+    key, letters, before, after = [line(64) for _ in range(20)], line(16, string.ascii_letters), line(24), line(24)
+    key_text = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(key) + "\n-----END PRIVATE KEY-----"
+    filler = "and this is what it was used for on that day in the end "
+    texts = {key_text: key, f"Bearer {letters}": [letters], f"{before} is my password": [before], f"The secret {filler}was {after}": [after]}
+    novelty = secret_scan.Novelty(secret_scan.IDENTIFIERS)
+    for text, want in texts.items():
+        assert [text[a:b] for _, a, b in secret_scan.novel_spans(text, novelty, secret_scan.NOVELTY)] == want
+    assert secret_scan.novel_spans(f"{before} {filler * 9} password", novelty, secret_scan.NOVELTY) == []
+
+
 def test_masking_covers_overlaps_once():
     spans = [("email", 2, 6), ("card", 4, 8), ("ip", 10, 12)]
     assert pii.sanitise("abcdefghijklmn", spans) == "ab[EMAIL]ij[IP]mn"
