@@ -22,7 +22,6 @@ HALF = 32  # windows in half a chunk; chunks overlap by half
 CODE_DIMS = 5
 
 TRAIN_ROWS = 4000  # labelled rows that the network is fitted on
-TRAIN_CHARS = 6000  # of longer ones, one stretch of this length
 UPDATES = 600
 BATCH = 64
 LEARNING_RATE = 0.01
@@ -130,10 +129,23 @@ def fit(texts: list[bytes], labels: list[int], updates: int = UPDATES, seed: int
 
 
 def _gradients(net: Network, texts: list[bytes], y: np.ndarray, weight: np.ndarray):
+    """Gradients of the mean loss, summed over groups of texts so that long ones do not fill the memory together."""
+    total, begin, size = None, 0, 0
+    for i, t in enumerate(texts):
+        size += len(t)
+        if size >= GROUP_BYTES or i == len(texts) - 1:
+            group = slice(begin, i + 1)
+            part = _group_gradients(net, texts[group], y[group], weight[group] / len(y))
+            total = part if total is None else [a + b for a, b in zip(total, part)]
+            begin, size = i + 1, 0
+    return total
+
+
+def _group_gradients(net: Network, texts: list[bytes], y: np.ndarray, weight: np.ndarray):
     chunks, first, at, steps = net.pooled(texts, where=True)
     active, counts, mean, top = net.features(chunks, first)
     features = np.concatenate([mean, top], 1)
-    error = (1 / (1 + np.exp(-np.clip(features @ net.weights + net.offset, -50, 50))) - y) * weight / len(y)
+    error = (1 / (1 + np.exp(-np.clip(features @ net.weights + net.offset, -50, 50))) - y) * weight
     text_of = np.repeat(np.arange(len(y)), counts[:, 0])
     back = error[text_of, None] * (net.weights[:FILTERS] / counts[text_of] + net.weights[FILTERS:] * (active == top[text_of]))
     back = (back * (active > 0)).astype(np.float32)
@@ -150,16 +162,14 @@ def held_out(id_col: str) -> F.Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Network:
-    """A network fitted on at most TRAIN_ROWS labelled rows outside the held-out fold.
+    """A network fitted on the whole texts of at most TRAIN_ROWS labelled rows outside the held-out fold.
 
     Rows are taken in the order of a hash of their id, so the sample is the same
     for the same labels.  Rows without text or label are left out.
     """
     known = labels.where(F.col(label_col).isNotNull() & ~held_out(id_col)).select(id_col, F.col(label_col).alias("_label"))
     chosen = known.dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(TRAIN_ROWS)
-    spare = F.greatest(F.length(text_col) - TRAIN_CHARS, F.lit(0)) + 1
-    stretch = F.substring(F.col(text_col), F.pmod(F.xxhash64(id_col), spare).cast("int") + 1, F.lit(TRAIN_CHARS))
-    rows = docs.select(id_col, stretch.alias("_text")).join(F.broadcast(chosen), id_col).where("_text IS NOT NULL")
+    rows = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(chosen), id_col).where("_text IS NOT NULL")
     sample = sorted(tuple(r) for r in rows.select(id_col, "_text", "_label").limit(2 * TRAIN_ROWS).collect())
     return fit([t.encode() for _, t, _ in sample], [y for *_, y in sample])
 

@@ -157,6 +157,14 @@ def test_classifier_on_held_out_labels(spark, medium):
     assert right >= 0.93
 
 
+def test_classifier_learns_from_whole_texts(spark, monkeypatch):
+    texts = [f"{i} " + "long " * 5000 + "end" for i in range(20)]
+    docs = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
+    monkeypatch.setattr(classifier, "fit", lambda learnt, labels: learnt)
+    learnt = classifier.train(docs, docs.select("doc_id", "quality"))
+    assert learnt and {t.decode() for t in learnt} <= set(texts)
+
+
 def test_pipeline_keeps_columns_until_it_packs(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
