@@ -22,6 +22,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+BROADCAST_BYTES = 32 << 20
+
+
+def small_side(rows: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """``rows`` computed once, and sent to all executors in a join only if they take at most ``most`` bytes."""
+    rows = checkpointed(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= most else rows
+
+
+# ASCII letters in lower case, digits and all non-ASCII bytes stay; the rest parts words.
+_WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+
+
+def plain_words(text: str) -> list[bytes]:
+    """Maximal runs of letters, digits and non-ASCII characters, with A-Z in lower case."""
+    return text.encode().translate(_WORD_BYTES).split()
+
+
 def map_texts(
     docs: DataFrame,
     text_col: str,
