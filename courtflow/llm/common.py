@@ -32,6 +32,14 @@ def small_side(rows: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
     return F.broadcast(rows) if size <= most else rows
 
 
+def with_copies(docs: DataFrame, text_col: str, *more: str) -> DataFrame:
+    """(text, copies, ``more``) of every row: its text, and how many rows have the same."""
+    text = F.col(text_col).cast("string")
+    keyed = docs.select(text.alias("text"), F.xxhash64(text).alias("key"), *more)
+    repeated = keyed.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    return keyed.join(small_side(repeated), "key", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"), *more)
+
+
 # ASCII letters in lower case, digits and all non-ASCII bytes stay; the rest parts words.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -75,7 +83,7 @@ def map_texts(
 def keep_where(docs: DataFrame, text_col: str, start: Callable[[], Callable[[list[str]], list]]) -> DataFrame:
     """The rows of ``docs``, unchanged, for whose whole text the function that ``start()`` returns gives true."""
     verdict = "kept"
-    while verdict in docs.columns:
+    while verdict in map(str.lower, docs.columns):
         verdict += "_"
     judged = map_texts(docs, text_col, docs.columns, f"{verdict} boolean", start)
     return judged.where(F.col(verdict)).drop(verdict)

@@ -22,7 +22,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "img", "wbr", "br",
-}
+}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "header"}
 CONTENT_TAGS = {"article", "main"}
 BOILERPLATE_NAMES = {
@@ -31,7 +31,12 @@ BOILERPLATE_NAMES = {
     "notice", "alert", "popup", "modal", "newsletter", "subscribe", "share", "social", "related", "recommended", "comment",
     "comments", "respond", "disqus", "widget", "pagination", "pager", "login", "signup", "search", "complementary",
     "contentinfo",
-}
+}
+# These are never part of an article, even inside one; the other names above may well be.
+FOREIGN_NAMES = {
+    "ad", "ads", "advert", "advertisement", "adverts", "sponsor", "sponsored", "promo", "cookie", "cookies", "consent",
+    "popup", "modal", "newsletter", "subscribe", "comment", "comments", "respond", "disqus", "login", "signup",
+}
 CONTENT_NAMES = {"article", "content", "main", "post", "entry", "story"}
 _name = re.compile(r"[a-z]+|[A-Z][a-z]*|[0-9]+")
 
@@ -39,8 +44,11 @@ _name = re.compile(r"[a-z]+|[A-Z][a-z]*|[0-9]+")
 PLACE = 3.0  # an article, or an element that looks like boilerplate
 OUTSIDE = 3.0  # the page has an article and the block is not in it
 LINKED = 4.0  # all text is links
+LINKED_INSIDE = 2.0  # the same inside an article, which may list its sources
 WORDY = 2.0  # many words
-BARE = 0.5
+BARE = 0.5  # taken off any text, so that no evidence means boilerplate
+ALONE = 1.5  # added instead where the page has no article
+DOUBTFUL = 0.3  # share of an article's weight left where a name inside it looks like boilerplate
 # Costs of labelling two blocks differently.
 NEXT = 0.5
 SIBLING = 1.0
@@ -49,14 +57,15 @@ SIBLING = 1.0
 @dataclass
 class Element:
     tag: str
-    place: int  # 1 inside an article, -1 inside boilerplate, 0 unknown
+    place: float  # 1 inside an article, -1 inside boilerplate, 0 unknown
     number: int
+    holder: int = 0  # number of the innermost element around its text that is not inline
     wrapper: int = 0  # place in the list of wrappers of the innermost one around it
 
 
 @dataclass
 class Block:
-    place: int
+    place: float
     parent: int
     wrapper: int
     wrapped: float = 0.0  # how much the wrapper speaks for boilerplate, up to 1
@@ -72,18 +81,21 @@ class PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", 0, 0)]
         self.count: dict[str, int] = {}
+        self.unseen = 0  # open elements whose text is not shown
         self.blocks: list[Block] = []
         self.block: Block | None = None
         self.elements = 0
         self.wrappers = [0]  # elements that look like boilerplate, each with the one around it
 
-    def place(self, tag: str, attrs) -> int:
+    def place(self, tag: str, attrs) -> float:
         """The element's place; notes it as a wrapper if it looks like boilerplate itself."""
         above = self.open[-1].place
         if tag in ("html", "body"):
             return above
         names = {n.lower() for k, v in attrs if k in ("class", "id", "role") and v for n in _name.findall(v)} if attrs else set()
         bad = bool(names & BOILERPLATE_NAMES) and not names & CONTENT_NAMES
+        if bad and above > 0 and not names & FOREIGN_NAMES and tag not in BOILERPLATE_TAGS:
+            return min(above, DOUBTFUL)
         if bad or (tag in BOILERPLATE_TAGS and not (tag == "header" and above > 0)):
             self.wrappers.append(self.open[-1].wrapper)
             return -1
@@ -108,8 +120,10 @@ class PageBlocks(HTMLParser):
         known = len(self.wrappers)
         place = self.place(tag, attrs)
         wrapper = known if len(self.wrappers) > known else self.open[-1].wrapper
-        self.open.append(Element(tag, place, self.elements, wrapper))
+        holder = self.open[-1].holder if tag in INLINE else self.elements
+        self.open.append(Element(tag, place, self.elements, holder, wrapper))
         self.count[tag] = self.count.get(tag, 0) + 1
+        self.unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -118,6 +132,7 @@ class PageBlocks(HTMLParser):
         while len(self.open) > 1:
             last = self.open.pop()
             self.count[last.tag] -= 1
+            self.unseen -= last.tag in UNSEEN
             if last.tag == tag:
                 return
 
@@ -128,13 +143,13 @@ class PageBlocks(HTMLParser):
             self.close_to(tag)
 
     def handle_data(self, data):
-        if any(self.count.get(t) for t in UNSEEN):
+        if self.unseen:
             return
         if self.block is None:
             if not data.strip():
                 return
-            last = next((e for e in reversed(self.open) if e.tag not in INLINE), self.open[0])
-            self.block = Block(self.open[-1].place, last.number, self.open[-1].wrapper)
+            last = self.open[-1]
+            self.block = Block(last.place, last.holder, last.wrapper)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.count.get("a"):
@@ -159,12 +174,16 @@ def page_blocks(html: str) -> tuple[list[Block], bool]:
 
 
 def content_score(block: Block, has_article: bool) -> float:
-    """Cost of calling the block boilerplate (if positive) or content (if negative)."""
+    """Gain of calling the block content; a loss if it looks like boilerplate.
+
+    On a page without an article, all that is neither linked nor in boilerplate is content.
+    """
     words = block.text.count(" ") + 1
-    score = WORDY * min(1.0, words / 20) - BARE - LINKED * min(1.0, block.linked / len(block.text))
+    links = min(1.0, block.linked / len(block.text))
+    score = WORDY * min(1.0, words / 20) + (-BARE if has_article else ALONE)
     if block.place > 0:  # an article inside a wrapper is still one, with less certainty
-        return score + PLACE * (1 - block.wrapped / 2)
-    return score - PLACE * block.wrapped - OUTSIDE * has_article
+        return score - LINKED_INSIDE * links + PLACE * block.place * (1 - block.wrapped / 2)
+    return score - LINKED * links - PLACE * block.wrapped - OUTSIDE * has_article
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -3,7 +3,9 @@
 A term that turns up in the texts of one protected entity (an e-mail address, a
 number) and hardly anywhere else reveals the entity even after it is masked.
 How much it reveals is estimated from the whole corpus as pointwise mutual
-information, relative to the entity's own information content.
+information, relative to the entity's own information content.  Where many words
+are as rare, some of them meet the entity by chance: the more such words are to be
+expected, the less a single one counts.
 """
 
 from __future__ import annotations
@@ -14,7 +16,19 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtflow.llm.common import SPAN, checkpointed, count_kind, keep_where, map_texts, ship_package, span_array, spans_text, table
+from courtflow.llm.common import (
+    SPAN,
+    checkpointed,
+    count_kind,
+    keep_where,
+    map_texts,
+    ship_package,
+    small_side,
+    span_array,
+    spans_text,
+    table,
+    with_copies,
+)
 
 KINDS = ("email", "ip", "card", "phone")
 TERM, REMOVED = "term", "removed"
@@ -92,16 +106,12 @@ def terms_in(text: str) -> set[str]:
     return {w.lower() for w in set(_word.findall(other_text(text)))}
 
 
-def term_counts(docs: DataFrame, text_col: str) -> tuple[DataFrame, int]:
-    """(term, n_term), the number of different texts that hold each term, and the number of all different texts.
+def term_counts(docs: DataFrame, text_col: str) -> DataFrame:
+    """(term, n_term), the number of different texts that hold each term; the null term counts all different texts.
 
     Each of n copies counts as one n-th, so that no text has to be moved to its copies.
     """
     ship_package(docs.sparkSession)
-    text = F.col(text_col).cast("string")
-    keyed = docs.select(text.alias("text"), F.xxhash64(text).alias("key"))
-    copies = checkpointed(keyed.groupBy("key").agg(F.count("*").alias("copies")))
-    shared = keyed.join(F.broadcast(copies.where("copies > 1")), "key", "left").select("text", F.coalesce("copies", F.lit(1)))
 
     def run(batches):
         import pyarrow as pa
@@ -109,35 +119,50 @@ def term_counts(docs: DataFrame, text_col: str) -> tuple[DataFrame, int]:
         for b in batches:
             counts = Counter()
             for t, n in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                counts.update(terms_in(t or "") if n == 1 else dict.fromkeys(terms_in(t or ""), 1 / n))
+                counts.update(dict.fromkeys([None, *terms_in(t or "")], 1 / n) if n > 1 else [None, *terms_in(t or "")])
             columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["term", "n"])
 
-    counted = shared.mapInArrow(run, "term string, n double")
-    return counted.groupBy("term").agg(F.round(F.sum("n")).alias("n_term")), copies.count()
+    counted = with_copies(docs, text_col).mapInArrow(run, "term string, n double")
+    return counted.groupBy("term").agg(F.round(F.sum("n")).alias("n_term"))
 
 
 def disclosing_terms(docs: DataFrame, held: DataFrame, text_col: str, disclosure: float = DISCLOSURE) -> DataFrame:
     """(digest, term, share) of the terms that reveal an entity of their text, from counts over all of ``docs``.
 
     ``held`` has the different texts with entities.  ``share`` is the part of the
-    entity's information that the term gives, the largest if it reveals several.
+    entity's information that the term gives, the largest if it reveals several,
+    lowered by how many equally rare terms are to be expected there by chance.
     """
-    frequency, total = term_counts(docs, text_col)
+    frequency = checkpointed(term_counts(docs, text_col))
+    total, spread = frequency.agg(
+        F.coalesce(F.max(F.when(F.col("term").isNull(), F.col("n_term"))), F.lit(0.0)),
+        F.coalesce(F.sum(F.when(F.col("term").isNotNull(), F.col("n_term"))), F.lit(0.0)),
+    ).first()
     entities = held.select("digest", F.explode("entities").alias("entity"))
     counts = entities.groupBy("entity").agg(F.count("*").alias("n_entity"))
     # All entities found in one text only share its terms and counts: the text stands for them.
     entity = F.when(F.col("n_entity") == 1, F.col("digest")).otherwise(F.col("entity")).alias("entity")
-    holders = entities.join(counts, "entity").select("digest", entity, "n_entity").distinct()
+    holders = checkpointed(entities.join(counts, "entity").select("digest", entity, "n_entity").distinct())
+    most = holders.agg(F.max("n_entity")).first()[0] or 1
+    # Terms in more texts than this reveal no entity, not even the most frequent one.
+    limit = max(total, 1) ** (1 - disclosure) * most**disclosure
+    rare = F.col("n_term") + UNSEEN <= limit * (1 + 1e-9)
     terms = map_texts(held, "text", ["digest"], "terms array<string>", lambda: lambda texts: [[list(terms_in(t)) for t in texts]])
-    terms = terms.select("digest", F.explode("terms").alias("term")).join(frequency, "term")
+    terms = terms.select("digest", F.size("terms").alias("held"), F.explode("terms").alias("term"))
+    terms = terms.join(small_side(frequency.where(~rare).select("term")), "term", "left_anti").join(frequency.where(rare), "term")
     information = F.log2(F.lit(float(total)) / F.col("n_entity"))
     rarity = F.log2(F.lit(float(total)) / (F.col("n_term") + UNSEEN))
     # A term gives the most if it is in all texts of the entity; what falls short even then is left out early.
     pairs = checkpointed(holders.join(terms, "digest").where(rarity >= disclosure * information - 1e-9))
-    together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("both"))
-    share = F.when(information > 0, (rarity + F.log2(F.col("both") / F.col("n_entity"))) / information).otherwise(0.0)
-    revealing = together.select("entity", "term", share.alias("share")).where(F.col("share") >= disclosure)
+    together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("both"), F.avg("held").alias("held"))
+    alike = small_side(frequency.where(rare).groupBy("n_term").agg(F.count("term").alias("alike")))
+    # How often one such term meets the entity by chance (a text of more words meets more), and how many do so this often.
+    met = F.col("n_entity") * F.col("n_term") / F.lit(float(total or 1)) * F.col("held") * F.lit(total / (spread or 1))
+    often = F.least("both", F.lit(20))
+    chance = F.col("alike") * F.pow(met, often) / F.factorial(often)
+    share = F.when(information > 0, (rarity + F.log2(F.col("both") / F.col("n_entity"))) / information / (1 + chance)).otherwise(0.0)
+    revealing = together.join(alike, "n_term").select("entity", "term", share.alias("share")).where(F.col("share") >= disclosure)
     return pairs.join(revealing, ["entity", "term"]).groupBy("digest", "term").agg(F.max("share").alias("share"))
 
 
@@ -211,25 +236,23 @@ def mask_personal_data(
     # Only texts with entities have terms to look up; the others stay where they are.
     with_entities = keep_where(docs, text_col, lambda: lambda texts: [[bool(base_spans(t)) for t in texts]])
     others = keep_where(docs, text_col, lambda: lambda texts: [[not base_spans(t) for t in texts]])
-    places = places.select(F.col("digest").alias("_digest"), F.col("terms").alias("_terms"))
-    keyed = with_entities.withColumn("_own", F.md5(F.col(text_col).cast("binary")))
-    marked = keyed.join(places, F.col("_own") == F.col("_digest"), "left").drop("_own", "_digest")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    keyed = with_entities.select(whole, F.md5(F.col(text_col).cast("binary")).alias("digest"))
+    marked = keyed.join(places, "digest", "left").select("row", "terms")
 
     def run(batches):
         import pyarrow as pa
 
         for b in batches:
-            texts = b.column(at).to_pylist()
-            terms = b.column(len(schema)).to_pylist()
+            columns = b.column(0).flatten()
             masked = [
                 t and sanitise(t, _ordered(base_spans(t) + [(s["kind"], s["start"], s["end"]) for s in more or ()]))
-                for t, more in zip(texts, terms)
+                for t, more in zip(columns[at].to_pylist(), b.column(1).to_pylist())
             ]
-            columns = list(b.columns[: len(schema)])
             columns[at] = pa.array(masked, pa.string())
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return others.unionByName(marked.mapInArrow(run, schema))
+    return others.union(marked.mapInArrow(run, schema))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,40 +1,35 @@
-"""Quality rules: repetition, length, and divergence from how languages are written."""
+"""Quality rules: repetition, length, and divergence from how languages are written.
+
+How a language is written is learnt from all different texts in it: the shares of
+character classes, and its most common words with their shares.
+"""
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from courtflow.llm.common import keep_where, map_texts, table
+from courtflow.llm.common import arrow_type, ship_package, table, with_copies
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 
-# Share of characters in ordinary prose: lower case, upper case, digits,
-# white space, sentence punctuation, other symbols.
-CLASS_SHARES = {
-    "en": (0.785, 0.025, 0.005, 0.160, 0.024, 0.001),
-    "de": (0.780, 0.050, 0.005, 0.140, 0.024, 0.001),
-    "fr": (0.775, 0.022, 0.005, 0.165, 0.032, 0.001),
-    "es": (0.780, 0.022, 0.005, 0.165, 0.027, 0.001),
-}
-
-# The most common words of each language with their share of all words.
-WORD_SHARES = {
-    "en": {"the": 0.060, "of": 0.030, "and": 0.028, "to": 0.026, "a": 0.022, "in": 0.020, "is": 0.011, "that": 0.011, "for": 0.010, "it": 0.010, "was": 0.009, "on": 0.007, "with": 0.007, "as": 0.007, "be": 0.006, "by": 0.005, "at": 0.005, "this": 0.005, "from": 0.004, "are": 0.005},
-    "de": {"die": 0.034, "der": 0.033, "und": 0.028, "in": 0.018, "den": 0.012, "von": 0.010, "zu": 0.010, "das": 0.011, "mit": 0.009, "sich": 0.008, "des": 0.008, "auf": 0.008, "für": 0.008, "ist": 0.009, "im": 0.008, "dem": 0.007, "nicht": 0.008, "ein": 0.008, "eine": 0.007, "als": 0.006},
-    "fr": {"de": 0.050, "la": 0.030, "le": 0.025, "et": 0.023, "les": 0.020, "des": 0.018, "en": 0.015, "un": 0.012, "du": 0.012, "une": 0.011, "que": 0.010, "est": 0.010, "pour": 0.008, "qui": 0.008, "dans": 0.008, "par": 0.007, "au": 0.006, "sur": 0.006, "pas": 0.005, "avec": 0.004},
-    "es": {"de": 0.060, "la": 0.037, "que": 0.028, "el": 0.027, "en": 0.026, "y": 0.025, "a": 0.020, "los": 0.016, "se": 0.012, "del": 0.012, "las": 0.010, "un": 0.010, "por": 0.009, "con": 0.009, "no": 0.008, "una": 0.008, "su": 0.007, "para": 0.007, "es": 0.008, "al": 0.006},
-}
-
 MAX_CLASS_DISTANCE = 0.25  # Jensen-Shannon distance of character classes
-MAX_WORD_DISTANCE = 0.32  # the same for common words; a text with none of them is at about 0.37
+MAX_WORD_DISTANCE = 0.28  # the same for common words
 MIN_CHARS_FOR_CLASSES = 200
 MIN_WORDS_FOR_WORDS = 150
+COMMON_WORDS = 20  # words in a language's reference
+MIN_TEXTS = 20  # different texts that a language's reference needs
 
 _upper = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 _digit = re.compile(r"[0-9]")
@@ -52,7 +47,7 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> float:
 
 
 def class_counts(text: str) -> np.ndarray:
-    """How many characters of each class of CLASS_SHARES the text has; letters without case count as lower."""
+    """How many characters of each class of a Reference the text has; letters without case count as lower."""
     upper, digit, stop, other = (len(p.findall(text)) for p in (_upper, _digit, _stop, _other))
     space = sum(map(text.count, SPACES))
     return np.array([len(text) - upper - digit - stop - other - space, upper, digit, space, stop, other], float)
@@ -72,35 +67,71 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-class References:
-    """The language references as arrays."""
+@dataclass
+class Reference:
+    """How a language is written."""
+
+    classes: list[float]  # shares of lower case, upper case, digits, white space, punctuation, other signs
+    words: dict[str, float]  # the most common words and their shares
+
 
-    def __init__(self, classes: dict[str, tuple], words: dict[str, dict[str, float]]):
-        self.classes = [np.array(c) for c in classes.values()]
-        self.words = [({w.encode(): i for i, w in enumerate(ws)}, np.array([*ws.values(), 1 - sum(ws.values())])) for ws in words.values()]
+def class_distance(text: str, references: list[Reference]) -> float:
+    """Distance of the character classes to the nearest language; 0 for texts too short to tell."""
+    if len(text) < MIN_CHARS_FOR_CLASSES or not references:
+        return 0.0
+    counts = class_counts(text)
+    return min(js_distance(counts, np.array(r.classes)) for r in references)
 
-    def class_distance(self, text: str) -> float:
-        """Distance to the nearest language; 0 for texts too short to tell."""
-        if len(text) < MIN_CHARS_FOR_CLASSES:
-            return 0.0
-        counts = class_counts(text)
-        return min(js_distance(counts, c) for c in self.classes)
 
-    def word_distance(self, words: list[bytes]) -> float:
-        if len(words) < MIN_WORDS_FOR_WORDS:
-            return 0.0
-        counts: dict[bytes, int] = {}
-        for w in words:
-            counts[w] = counts.get(w, 0) + 1
-        best = 1.0
-        for index, shares in self.words:
-            own = np.array([*[counts.get(w, 0) for w in index], 0], float)
-            own[-1] = len(words) - own.sum()
-            best = min(best, js_distance(own, shares))
-        return best
+def word_distance(words: list[bytes], reference: Reference | None) -> float:
+    """Distance of the common words to the text's own language; 0 for texts too short to tell and unknown languages."""
+    if len(words) < MIN_WORDS_FOR_WORDS or reference is None:
+        return 0.0
+    counts = Counter(words)
+    own = [counts[w.encode()] for w in reference.words]
+    shares = [*reference.words.values()]
+    return js_distance(np.array([*own, len(words) - sum(own)], float), np.array([*shares, 1 - sum(shares)]))
 
 
-def judge(text: str, references: References) -> tuple:
+def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, Reference]:
+    """The reference of every language with at least MIN_TEXTS different texts that are long enough for one.
+
+    Every different text counts alike, whatever its length and number of copies.
+    """
+    ship_package(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares: dict[tuple, float] = defaultdict(float)
+            for text, copies, lang in zip(*[c.to_pylist() for c in batch.columns]):
+                words = (text or "").encode().lower().split()
+                if len(words) < MIN_WORDS_FOR_WORDS or lang is None:
+                    continue
+                shares[lang, "texts", ""] += 1 / copies
+                for i, n in enumerate(class_counts(text)):
+                    shares[lang, "class", str(i)] += n / len(text) / copies
+                for word, n in Counter(words).items():
+                    shares[lang, "word", word.decode()] += n / len(words) / copies
+            names = zip(*shares) if shares else ([], [], [])
+            columns = [*(pa.array(x, pa.string()) for x in names), pa.array([*shares.values()], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "kind", "name", "share"])
+
+    lang = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    counted = with_copies(lang, "text", "lang").mapInArrow(count, "lang string, kind string, name string, share double")
+    totals = counted.groupBy("lang", "kind", "name").agg(F.sum("share").alias("share"))
+    place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("share"), "name"))
+    top = totals.withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
+    found: dict[str, dict] = defaultdict(lambda: defaultdict(dict))
+    for r in top.collect():  # at most 27 rows a language
+        found[r.lang][r.kind][r.name] = r.share
+    return {
+        lang: Reference([kinds["class"][str(i)] / n for i in range(6)], {w: x / n for w, x in kinds["word"].items()})
+        for lang, kinds in found.items()
+        if (n := kinds["texts"][""]) >= MIN_TEXTS
+    }
+
+
+def judge(text: str, lang: str | None, references: dict[str, Reference]) -> tuple:
     """Base measures of one text, its two distances and the verdict."""
     data = text.encode()
     words = data.split()
@@ -108,7 +139,7 @@ def judge(text: str, references: References) -> tuple:
     lines = [x for x in data.split(b"\n") if x.strip()]
     repeated = repeated_words(words)
     failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
-    by_class, by_word = references.class_distance(text), references.word_distance(data.lower().split())
+    by_class, by_word = class_distance(text, [*references.values()]), word_distance(data.lower().split(), references.get(lang))
     return (
         n,
         len(text) - sum(map(text.count, SPACES)),
@@ -128,37 +159,50 @@ RESULT = (
 )
 
 
+def judged(docs: DataFrame, keep: list[str], text_col: str, lang_col: str, references: dict[str, Reference]) -> DataFrame:
+    """The struct ``row`` of the columns ``keep``, and the columns of RESULT."""
+    ship_package(docs.sparkSession)
+    row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
+    rows = docs.select(row, F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL(RESULT).fields])
+    kinds = [arrow_type(f.dataType) for f in schema.fields[1:]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [judge(t or "", x, references) for t, x in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            columns = zip(*found) if found else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)], schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
 def quality_rules(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    classes: dict[str, tuple] = CLASS_SHARES,
-    words: dict[str, dict[str, float]] = WORD_SHARES,
+    lang_col: str = "lang",
+    references: dict[str, Reference] | None = None,
 ) -> DataFrame:
     """Measures and verdict of every row's whole text.
 
     A text fails outright with under 50 words or if over half its words lie in
-    repeated three-word windows.  Otherwise it is kept if its histograms of
-    character classes and of common words are near enough to one of the
-    languages given; texts too short for a histogram pass that check.  Null and
-    empty texts have no words and fail.  Repeated rows give repeated results.
+    repeated three-word windows.  Otherwise it is kept if its character classes are
+    near enough to those of some language, and its common words to those of its own.
+    ``references`` are by default learnt from ``docs``; in a language without one,
+    or a null one, common words are not compared, and texts too short for a
+    histogram pass that check.  Null and empty texts have no words and fail.
+    Repeated rows give repeated results.
     """
-
-    def start():
-        references = References(classes, words)
-        return lambda texts: list(zip(*[judge(t, references) for t in texts])) or [[]] * 9
-
-    return map_texts(docs, text_col, [id_col], RESULT, start)
+    references = learn_references(docs, text_col, lang_col) if references is None else references
+    return judged(docs, [id_col], text_col, lang_col, references).select(f"row.{id_col}", *T.StructType.fromDDL(RESULT).names)
 
 
-def keep_by_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, by the references given here."""
-
-    def start():
-        references = References(CLASS_SHARES, WORD_SHARES)
-        return lambda texts: [[judge(t, references)[6] for t in texts]]
-
-    return keep_where(docs, text_col, start)
+def keep_by_rules(
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", references: dict[str, Reference] | None = None
+) -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep; null and empty texts go."""
+    references = learn_references(docs, text_col, lang_col) if references is None else references
+    return judged(docs, docs.columns, text_col, lang_col, references).where("kept").select("row.*")
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,10 +39,10 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(shingles)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """(``id_col``, fingerprint long) of every row."""
+def fingerprints(docs: DataFrame, keep: list[str], text_col: str, shingle_words: int) -> DataFrame:
+    """(``keep``, fingerprint long) of every row."""
     return map_texts(
-        docs, text_col, [id_col], "fingerprint long", lambda: lambda texts: [[fingerprint(t, shingle_words) for t in texts]]
+        docs, text_col, keep, "fingerprint long", lambda: lambda texts: [[fingerprint(t, shingle_words) for t in texts]]
     )
 
 
@@ -75,6 +75,16 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
+def fingerprint_classes(found: DataFrame, first: F.Column, max_distance: int) -> DataFrame:
+    """(fingerprint, smallest) of every fingerprint in ``found``: the least ``first`` among all rows it is linked with."""
+    distinct = checkpointed(found.groupBy("fingerprint").agg(F.min(first).alias("first")))
+    linked = connected_components(near_pairs(distinct, max_distance))
+    members = linked.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
+    smallest = members.groupBy("component").agg(F.min("first").alias("smallest"))
+    named = members.join(smallest, "component").select("fingerprint", "smallest")
+    return distinct.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("smallest"))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -91,27 +101,32 @@ def near_duplicates(
     others do.  Repeated rows give repeated results; null ids keep their row
     and never name a component that has another id.
     """
-    found = checkpointed(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = checkpointed(found.groupBy("fingerprint").agg(F.min(id_col).alias("first")))
-    linked = connected_components(near_pairs(distinct, max_distance))
-    members = linked.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
-    smallest = members.groupBy("component").agg(F.min("first").alias("smallest"))
-    named = members.join(smallest, "component").select("fingerprint", "smallest")
-    classes = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("smallest", "first").alias("component_id")
-    )
-    return found.join(classes, "fingerprint").select(id_col, "fingerprint", "component_id")
+    found = checkpointed(fingerprints(docs, [id_col], text_col, shingle_words))
+    classes = fingerprint_classes(found, F.col(id_col), max_distance)
+    return found.join(classes, "fingerprint").select(id_col, "fingerprint", F.col("smallest").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
     """``docs`` with one row of each near-duplicate class: that of the smallest id.
 
-    Rows that repeat an id are one row here; rows without an id are kept.
+    Different texts that share an id are judged each in its own class; if they are
+    in one class, one of them stays.  Repeated rows are one row here; rows without
+    an id are kept.
     """
-    classes = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, **settings)
-    kept = classes.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    first = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-    return first.unionByName(docs.where(F.col(id_col).isNull())).select(docs.columns)
+    digest = F.xxhash64(F.col(text_col).cast("string"))
+    keyed = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), digest.alias("digest"), F.col(text_col).alias("text"))
+    found = checkpointed(fingerprints(keyed, ["id", "digest"], "text", shingle_words))
+    kept = fingerprint_classes(found, F.struct("id", "digest"), max_distance).select("smallest.*").distinct()
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    marked = docs.select(F.struct(*columns).alias("row"), F.col(id_col).alias("id"), digest.alias("digest"))
+    first = marked.join(kept, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
+    return first.select("row.*").union(docs.where(F.col(id_col).isNull()))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

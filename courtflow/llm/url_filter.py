@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtflow.llm.common import checkpointed, table
+from courtflow.llm.common import checkpointed, small_side, table
 
 # (action, host, path): a rule fits its host and all subdomains, below its path.
 Rule = tuple[str, str, str]
@@ -19,7 +19,14 @@ RULES: tuple[Rule, ...] = (
     ("block", "net", "/fr/"),
 )
 
-TRAIN_ROWS = 20_000  # labelled addresses that the trees are fitted on
+# Words in host names that mark an address as unwanted where no table of labelled addresses is given.
+UNWANTED_WORDS = (
+    "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "clickbait", "crack", "escort", "jackpot", "loans",
+    "payday", "pharmacy", "phishing", "pills", "poker", "porn", "replica", "sex", "slots", "spam", "torrent", "tracker",
+    "viagra", "warez", "xxx",
+)
+
+TRAIN_ROWS = 20_000  # about so many labelled addresses are used to fit the trees
 TREES = 10
 DEPTH = 3
 
@@ -89,56 +96,72 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     )
 
 
-def suffix_statistics(featured: DataFrame) -> DataFrame:
-    """(suffix, suffix_share, suffix_blocked): how common each suffix is, and how often rules block it."""
-    blocked = F.when(F.col("action") == "block", 1.0).when(F.col("action") == "allow", 0.0)
-    counts = checkpointed(
-        featured.groupBy("suffix").agg(
-            F.count("*").alias("n"), F.count(blocked).alias("known"), F.coalesce(F.sum(blocked), F.lit(0.0)).alias("blocked")
-        )
-    )
+def unwanted_words(host: F.Column, words: tuple[str, ...]) -> F.Column:
+    """Whether a host name holds one of ``words`` as a word of its own."""
+    return F.arrays_overlap(F.split(host, "[^a-z]+"), F.array(*[F.lit(w) for w in words]))
+
+
+def suffix_statistics(featured: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(suffix, suffix_share, suffix_blocked): how common each suffix is, and how many of its labelled addresses are unwanted."""
+    seen = featured.select("suffix", F.lit(1).alias("n"), F.lit(0).alias("known"), F.lit(0).alias("blocked"))
+    known = labelled.select("suffix", F.lit(0).alias("n"), F.lit(1).alias("known"), F.col("blocked").cast("int").alias("blocked"))
+    counts = seen.union(known).groupBy("suffix").agg(*[F.sum(c).alias(c) for c in ("n", "known", "blocked")])
+    counts = checkpointed(counts)
     total = counts.agg(F.sum("n")).first()[0] or 1
     return counts.select(
         F.col("suffix").alias("_suffix"),
-        F.log(F.col("n") / F.lit(total)).alias("suffix_share"),
+        F.log((F.col("n") + 1) / F.lit(total + 1)).alias("suffix_share"),
         ((F.col("blocked") + 1) / (F.col("known") + 2)).alias("suffix_blocked"),
     )
 
 
 def fit_trees(labelled: DataFrame, assembler: VectorAssembler) -> GBTClassificationModel | None:
-    """Boosted trees fitted on at most TRAIN_ROWS rows with an action; None unless both actions occur."""
-    label = (F.col("action") == "block").cast("double").alias("label")
-    chosen = labelled.where("action IS NOT NULL").orderBy(F.xxhash64("url"), "url").limit(TRAIN_ROWS)
-    sample = checkpointed(assembler.transform(chosen).select("features", label))
+    """Boosted trees fitted on about TRAIN_ROWS of the ``labelled`` rows, chosen by hash; None unless both labels occur."""
+    parts = F.lit(max(1, labelled.count() // TRAIN_ROWS))
+    chosen = labelled.where(F.pmod(F.xxhash64("id", "url"), parts) == 0)
+    sample = checkpointed(assembler.transform(chosen).select("features", F.col("blocked").cast("double").alias("label")))
     if sample.select("label").distinct().count() < 2:
         return None
     return GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(sample)
 
 
+def addresses(rows: DataFrame, id_col: F.Column, url: F.Column, *more: F.Column) -> DataFrame:
+    """(id, url, host, path, ...) with lexical features."""
+    host, path = split_url(F.coalesce(url, F.lit("")))
+    return lexical_features(rows.select(id_col.alias("id"), url.alias("url"), host.alias("host"), path.alias("path"), *more))
+
+
 def filter_urls(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: tuple[Rule, ...] = RULES
+    pages: DataFrame,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    rules: tuple[Rule, ...] = RULES,
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """(``id_col``, host, path, rule, verdict) of every row.
 
     The longest rule that fits decides.  Addresses without a rule are judged by
-    trees learnt from those with one; if the rules decide nothing or always
-    alike, they are allowed.  Null addresses and those without ``://`` have an
-    empty host and path and are judged in the same way.  Repeated rows give
-    repeated results.
+    trees on how they are spelt, learnt from ``labelled`` (url, blocked boolean).
+    Without that table, the given addresses are labelled by whether their host
+    name holds one of UNWANTED_WORDS.  If all labels are alike, addresses without
+    a rule are allowed.  Null addresses and those without ``://`` have an empty
+    host and path and are judged in the same way.  Repeated rows give repeated
+    results.
     """
-    host, path = split_url(F.coalesce(F.col(url_col), F.lit("")))
-    urls = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), path.alias("path"))
-    ruled = urls.withColumn("match", matching_rule(rules, F.col("host"), F.col("path"))).select("*", "match.*").drop("match")
-    featured = lexical_features(ruled)
-    ready = featured.join(suffix_statistics(featured), F.col("suffix") == F.col("_suffix"))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = fit_trees(ready, assembler)
-    if trees is None:
-        judged = ready.withColumn("prediction", F.lit(0.0))
+    urls = addresses(pages, F.col(id_col), F.col(url_col))
+    if labelled is None:
+        known = urls.withColumn("blocked", unwanted_words(F.col("host"), UNWANTED_WORDS))
     else:
-        judged = trees.transform(assembler.transform(ready))
+        known = addresses(labelled.where("blocked IS NOT NULL"), F.lit(0), F.col("url"), F.col("blocked"))
+    suffixes = small_side(suffix_statistics(urls, known))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    with_suffix = lambda rows: rows.join(suffixes, F.col("suffix") == F.col("_suffix"))
+    trees = fit_trees(with_suffix(known), assembler)
+    ready = with_suffix(urls.select("*", matching_rule(rules, F.col("host"), F.col("path")).alias("match")))
+    judged = ready.withColumn("prediction", F.lit(0.0)) if trees is None else trees.transform(assembler.transform(ready))
     learnt = F.when(F.col("prediction") > 0, "block").otherwise("allow")
-    return judged.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("action", learnt).alias("verdict"))
+    verdict = F.coalesce("match.action", learnt).alias("verdict")
+    return judged.select(F.col("id").alias(id_col), "host", "path", F.col("match.rule").alias("rule"), verdict)
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ OPERATORS = {
     "byte BPE": lambda d: bpe.decode_ids(bpe.encode_texts(d, bpe.rank_file()), bpe.rank_file()),
     "personal data": pii.find_personal_data,
     "masking": pii.mask_personal_data,
-    "rules": rules.quality_rules,
+    "rules": lambda d: rules.quality_rules(d, lang_col="kind"),
     "classifier": lambda d: classifier.score_texts(d, NETWORK),
     "main text": lambda d: html_text.extract_main_text(d, ("doc_id",), "text"),
     "addresses": lambda d: url_filter.filter_urls(d, "doc_id", "text"),
@@ -136,6 +136,61 @@ def test_copies_do_not_hide_a_revealing_name(spark):
     assert all(terms[i] == ["Quibbleton"] for i in range(30)) and not any(terms[i] for i in range(30, 90))
 
 
+def test_rare_words_of_a_text_full_of_them_are_not_marked(spark):
+    # Made-up people.  Every text has ten words of its own; one name meets its address in three texts.
+    r = random.Random(4)
+    word = lambda: "".join(r.choice("abcdefghijklm") for _ in range(9))
+    texts = [" ".join(word() for _ in range(10)) + f" seen at {chr(97 + i % 26)}{i}@example.com" for i in range(200)]
+    for i in range(3):
+        texts[i] = f"{texts[i]} seen zo@example.com Zorblatt"
+    terms = marked_terms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert all(terms[i] == ["Zorblatt"] for i in range(3)) and not any(terms[i] for i in range(3, 200))
+
+
+def test_masking_keeps_columns_with_any_name(spark):
+    docs = spark.createDataFrame([(1, "a@b.com", 1, 2, 3, True)], "doc_id long, text string, digest int, terms int, row int, Kept boolean")
+    assert [tuple(r) for r in pii.mask_personal_data(docs).collect()] == [(1, "[EMAIL]", 1, 2, 3, True)]
+
+
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    a, b = ("one two three four five six seven eight", "quite another text about something else entirely here")
+    rows = [(1, a), (1, b), (1, b), (2, a), (3, b), (4, "a third text that is like no other one"), (None, a)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), rows[5], (None, a)], key=str)
+
+
+def test_references_are_learnt_for_every_language(spark):
+    # Made-up languages: some common words between words of their own.
+    r = random.Random(5)
+    common = {"xa": ["sul", "mo", "per", "che"], "xb": ["tuk", "ne", "ja", "oli"]}
+    word = lambda: "".join(r.choice("aeioulmnrst") for _ in range(7))
+
+    def prose(lang):
+        return " ".join(r.choice(common[lang]) if r.random() < 0.4 else word() for _ in range(200))
+
+    rows = [(i, prose(lang), lang) for i, lang in enumerate(["xa", "xb"] * 30)]
+    rows += [(100, prose("xb"), "xa"), (101, " ".join(word() for _ in range(200)), "xa"), (102, prose("xa"), "xc"), (103, prose("xa"), None)]
+    rows += [(200 + i, rows[0][1], "xb") for i in range(300)]  # copies of one text under the wrong language
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    references = rules.learn_references(docs)
+    assert set(references) == {"xa", "xb"} and all(set(w) <= set(references[x].words) for x, w in common.items())
+    kept = {r.doc_id for r in rules.keep_by_rules(docs).collect()}
+    assert kept == {*range(60), 102, 103}
+
+
+def test_verdicts_vary_within_a_suffix(spark):
+    names = ["garden", "library", "museum", "station", "college"]
+    good = [f"https://{a}{b}.example.org/{i}" for i, (a, b) in enumerate((a, b) for a in names for b in names)] * 4
+    bad = [f"https://{a}-{b}.example.org/{i}" for i, (a, b) in enumerate((a, b) for a in ("casino", "cheap-pills") for b in names)] * 4
+    pages = spark.createDataFrame(list(enumerate([*good, *bad])), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert [verdicts[i] for i in range(len(good))] == ["allow"] * len(good)
+    assert [verdicts[i] for i in range(len(good), len(verdicts))] == ["block"] * len(bad)
+    labelled = spark.createDataFrame([(u, "garden" in u) for u in good], "url string, blocked boolean")
+    chosen = url_filter.filter_urls(pages, labelled=labelled).where("verdict = 'block'").count()
+    assert 0 < chosen < pages.count()
+
+
 def test_longest_rule_decides(spark):
     urls = {
         "https://www.Example.com/en/x?q": ("www.example.com", "/en/x", "www.example.com/en/", "allow"),

@@ -113,13 +113,27 @@ def test_repeated_words_equal_a_plain_count():
         assert rules.repeated_words(words) == len(covered)
 
 
+def test_measures_equal_plain_counts():
+    r = random.Random(7)
+    parts = ["a", "Bc", "é#", "$%", "|", " ", "\n", "\n\n", "\t", "x y", "\x85", "<&>"]
+    for _ in range(1000):
+        text = "".join(r.choice(parts) for _ in range(r.randrange(30)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        want = (len(words), len("".join(words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+        assert rules.judge(text, None, {})[:4] == want, text
+
+
 def test_prose_is_near_its_language_and_symbols_are_not():
-    references = rules.References(rules.CLASS_SHARES, rules.WORD_SHARES)
     prose = "The house of the old man is at the end of a road, and it was built for one that liked to be alone. "
     prose = " ".join(f"{prose}{i}" for i in range(12)) + "".join(f" word{chr(97 + i)}" for i in range(20))
-    assert references.class_distance(prose) < rules.MAX_CLASS_DISTANCE
-    assert references.class_distance("### $$$ a&&& " * 40) > rules.MAX_CLASS_DISTANCE
-    assert rules.judge("", references)[:7] == (0, 0, 0, 0, 0, True, False)
+    classes = (rules.class_counts(prose) / len(prose)).tolist()
+    english = rules.Reference(classes, {"the": 0.12, "of": 0.08, "a": 0.04, "and": 0.04, "is": 0.04})
+    assert rules.class_distance(prose, [english]) < rules.MAX_CLASS_DISTANCE
+    assert rules.class_distance("### $$$ a&&& " * 40, [english]) > rules.MAX_CLASS_DISTANCE
+    assert rules.word_distance(prose.lower().encode().split(), english) < rules.MAX_WORD_DISTANCE
+    assert rules.word_distance(b"buy cheap watches now ".split() * 50, english) > rules.MAX_WORD_DISTANCE
+    assert rules.judge("", "en", {"en": english})[:7] == (0, 0, 0, 0, 0, True, False)
 
 
 def test_fingerprint_follows_its_definition():
@@ -171,6 +185,37 @@ def test_a_wrapper_around_the_page_hides_no_text(wrapper, inner):
     assert html_text.main_text(page) == f"{text}\nShort.\n{text}"
 
 
+PROSE = "This long paragraph tells at some length what happened on the day when the old bridge was opened to the public again."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<p>One short line.</p><p>Another one.</p><p>The end.</p>", "One short line.\nAnother one.\nThe end."),
+        (f"<article><div class='header'><h1>A title</h1></div><p>{PROSE}</p></article>", f"A title\n{PROSE}"),
+        (f"<article><p>{PROSE}</p><section class='market-share'><p>{PROSE}</p></section></article>", f"{PROSE}\n{PROSE}"),
+        (f"<article><p>{PROSE}</p><ul><li><a href=/1>First source</a><li><a href=/2>Second</a></ul></article>", f"{PROSE}\nFirst source\nSecond"),
+        (f"<article><p>{PROSE}</p><div class='share'><a href=/1>Share</a></div><nav><a href=/>Up</a></nav></article>", PROSE),
+        ("<nav><a href=/>Home</a></nav><p>Short.</p><footer>Rights</footer>", "Short."),
+    ],
+)
+def test_nothing_of_the_article_is_lost(page, text):
+    assert html_text.main_text(f"<html><body>{page}</body></html>") == text
+
+
+def test_unclosed_tags_take_linear_time():
+    import time
+
+    def seconds(n):
+        page = "<article>" + "<b>some text<hr>" * n
+        start = time.process_time()
+        assert html_text.main_text(page).count("some text") == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(16_000) < 10 * max(seconds(4000), 0.02)
+
+
 def test_network_learns_and_reads_to_the_end():
     r = random.Random(6)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))
