@@ -4,8 +4,9 @@ Every function here reads the inputs it needs from ``base`` (one Parquet
 table per name: ``raw_pages``, ``schedule_feed``, ``team_lines``,
 ``team_codes``, ``player_catalog``, ``name_requests``, ``player_aliases``)
 and returns the job's result as a DataFrame.  Jobs that maintain stored
-tables write them under a fresh folder inside the session's checkpoint
-directory (``spark.checkpoint.dir``), so runs never share or clobber state.
+tables or reports write them under ``folder`` where they take one; otherwise
+under a fresh folder inside the session's checkpoint directory
+(``spark.checkpoint.dir``), so runs never share or clobber state.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from courtflow.functions import columns as C
 from courtflow.operators import matching as MT
 from courtflow.plans import extract as E
 from courtflow.plans import lookups as LK
+from courtflow.plans import performance as PF
+from courtflow.plans import players as PL
 from courtflow.plans import reports as R
 from courtflow.plans import seasons as SN
 from courtflow.plans import staging as S
 from courtflow.plans import warehouse as W
 from courtflow.session import fresh_folder, read_table
 from courtflow.sources import pages as P
+from courtflow.sources.store import TableStore
 
 
 def _raw(spark, base):
@@ -38,6 +42,13 @@ def _inputs(spark, base) -> W.Inputs:
     )
 
 
+def _reported(spark: SparkSession, name: str, found: tuple[DataFrame, DataFrame], folder: str | None) -> DataFrame:
+    """Stores what a job could not use as table ``{name}_report`` and returns its rows."""
+    rows, report = found
+    TableStore(spark, folder or fresh_folder(spark, "reports")).write(f"{name}_report", report)
+    return rows
+
+
 # ----------------------------------------------------------------- landings
 def latest_pages(spark: SparkSession, base: str) -> DataFrame:
     return P.latest_pages(_raw(spark, base))
@@ -60,8 +71,8 @@ def extract_html_elements(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ page tables
-def rosters(spark: SparkSession, base: str) -> DataFrame:
-    return E.rosters(_raw(spark, base))[0]
+def rosters(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    return _reported(spark, "rosters", E.rosters(_raw(spark, base)), folder)
 
 
 def shot_charts(spark: SparkSession, base: str) -> DataFrame:
@@ -88,12 +99,12 @@ def roster_stats(spark: SparkSession, base: str) -> DataFrame:
     return E.roster_stats(_raw(spark, base))
 
 
-def team_ratings(spark: SparkSession, base: str) -> DataFrame:
-    return E.team_ratings(_raw(spark, base), read_table(spark, base, "team_codes"))[0]
+def team_ratings(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    return _reported(spark, "team_ratings", E.team_ratings(_raw(spark, base), read_table(spark, base, "team_codes")), folder)
 
 
-def player_stats(spark: SparkSession, base: str) -> DataFrame:
-    return E.player_stats(_raw(spark, base))[0]
+def player_stats(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    return _reported(spark, "player_stats", E.player_stats(_raw(spark, base)), folder)
 
 
 def game_logs(spark: SparkSession, base: str) -> DataFrame:
@@ -120,16 +131,16 @@ def season_schedule(spark: SparkSession, base: str) -> DataFrame:
     return E.season_schedule(_raw(spark, base))
 
 
-def standings(spark: SparkSession, base: str) -> DataFrame:
-    return E.standings(_raw(spark, base))[0]
+def standings(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    return _reported(spark, "standings", E.standings(_raw(spark, base)), folder)
 
 
 def draft_class(spark: SparkSession, base: str) -> DataFrame:
     return E.draft_class(_raw(spark, base))
 
 
-def injury_report(spark: SparkSession, base: str) -> DataFrame:
-    return E.injury_report(_raw(spark, base), read_table(spark, base, "team_codes"))[0]
+def injury_report(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    return _reported(spark, "injury_report", E.injury_report(_raw(spark, base), read_table(spark, base, "team_codes")), folder)
 
 
 def resolve_game_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -137,13 +148,13 @@ def resolve_game_pages(spark: SparkSession, base: str) -> DataFrame:
     return E.resolve_game_pages(i.feed, i.codes, i.raw)
 
 
-def box_score_for_game(spark: SparkSession, base: str) -> DataFrame:
+def box_score_for_game(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Box scores of every scheduled game, requested by (date, home, away)."""
     i = _inputs(spark, base)
     games = S.scheduled_games(i.feed, i.codes).select(
         "date", F.col("home_team").alias("team1"), F.col("away_team").alias("team2")
     )
-    return E.box_score_for_game(i.raw, games)[0]
+    return _reported(spark, "box_score_for_game", E.box_score_for_game(i.raw, games), folder)
 
 
 def game_page_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -155,6 +166,19 @@ def reconcile_roster_names(spark: SparkSession, base: str) -> DataFrame:
     return E.reconcile_roster_names(_raw(spark, base))
 
 
+def box_score_players(spark: SparkSession, base: str) -> DataFrame:
+    return PL.box_score_players(_raw(spark, base))
+
+
+def team_strength(spark: SparkSession, base: str) -> DataFrame:
+    return PF.team_strength(read_table(spark, base, "schedule_feed"), read_table(spark, base, "team_codes"))
+
+
+def clutch_shooting(spark: SparkSession, base: str) -> DataFrame:
+    i = _inputs(spark, base)
+    return PF.clutch_shooting(i.feed, i.codes, i.raw)
+
+
 # ----------------------------------------------------------------- names
 def fuzzy_match_names(spark: SparkSession, base: str) -> DataFrame:
     return MT.fuzzy_match_names(read_table(spark, base, "name_requests"), read_table(spark, base, "player_catalog"))
@@ -191,6 +215,10 @@ def player_splits_by_name(spark: SparkSession, base: str) -> DataFrame:
     return LK.player_splits_by_name(*_lookup_inputs(spark, base))
 
 
+def player_headshots(spark: SparkSession, base: str) -> DataFrame:
+    return PL.player_headshots(*_lookup_inputs(spark, base))
+
+
 # ---------------------------------------------------------------- staging
 def flatten_nested_json(spark: SparkSession, base: str) -> DataFrame:
     """Every game entry of every parseable schedule document, one row each."""
@@ -202,13 +230,15 @@ def team_code_misses(spark: SparkSession, base: str) -> DataFrame:
     return S.team_code_misses(i.feed, i.codes)
 
 
-def _warehouse(spark: SparkSession) -> W.Warehouse:
-    return W.Warehouse(spark, fresh_folder(spark, "warehouse"))
+def _warehouse(spark: SparkSession, folder: str | None = None) -> W.Warehouse:
+    return W.Warehouse(spark, folder or fresh_folder(spark, "warehouse"))
 
 
 def _stage(wh: W.Warehouse, name: str, staged: S.Staged) -> DataFrame:
-    """Stores a staging job's rows, and what it rejected beside them; returns the stored rows."""
+    """Stores a staging job's rows, with its counts and what it rejected beside them; returns the stored rows."""
     wh.store.replace(name, staged.rows)
+    if staged.metrics is not None:
+        wh.store.write(f"{name}_counts", staged.metrics)
     if staged.rejects is not None:
         wh.store.replace(f"{name}_rejects", staged.rejects, keep_if_empty=False)
     return wh.store.read(name)
@@ -255,8 +285,8 @@ def stage_rosters(spark: SparkSession, base: str) -> DataFrame:
     return _stage_rosters(_warehouse(spark), base)
 
 
-def stage_shots(spark: SparkSession, base: str) -> DataFrame:
-    return _stage_shots(_warehouse(spark), base)
+def stage_shots(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    return _stage_shots(_warehouse(spark, folder), base)
 
 
 def stage_plays(spark: SparkSession, base: str) -> DataFrame:
@@ -310,20 +340,26 @@ def _refreshed(spark: SparkSession, base: str, layer: str = "all") -> W.Warehous
 
 
 def _dimension(wh: W.Warehouse, name: str, merge, batch: DataFrame) -> DataFrame:
-    """Merges a clean batch into a dimension and stores it; a refused batch is stored as rejects and raises."""
+    """Merges a clean batch into a dimension and stores it, with the number of rows inserted and updated.
+
+    A batch that repeats keys leaves the dimension as it was; its keys are stored as rejects.
+    """
     result = merge(wh.table(name), batch, stored_input=True, target_empty=not wh.store.exists(name))
-    wh.check_refused(name, result)
+    if result.refused is not None:
+        wh.store.write(f"{name}_rejects", result.refused)
     wh.store.write(name, result.table)
+    log = W.RunLog(inserted={name: result.inserted}, updated={name: result.updated} if result.updated is not None else {})
+    wh.store.write(f"{name}_counts", R.star_load_report(wh, log, [name]))
     return wh.table(name)
 
 
-def dim_team(spark: SparkSession, base: str) -> DataFrame:
-    wh = _warehouse(spark)
+def dim_team(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder)
     return _dimension(wh, "dimteam", W.dim_team, _clean_teams(wh, base))
 
 
-def dim_match(spark: SparkSession, base: str) -> DataFrame:
-    wh = _warehouse(spark)
+def dim_match(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder)
     return _dimension(wh, "dimmatch", W.dim_match, _clean_schedule(wh, base))
 
 
@@ -337,8 +373,19 @@ def dim_time(spark: SparkSession, base: str) -> DataFrame:
     return _dimension(wh, "dimtime", W.dim_time, _clean_shots(wh, base))
 
 
-def fact_shots(spark: SparkSession, base: str) -> DataFrame:
-    return _refreshed(spark, base).table("fcshoot")
+def dim_player_history(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Every player's dated versions; roster rows without a player link are stored as rejects."""
+    wh, i = _warehouse(spark, folder), _inputs(spark, base)
+    versions, unlinked = PL.player_history(i.raw, i.lines)
+    wh.store.write("dimplayerhistory_rejects", unlinked)
+    return _store(wh, "dimplayerhistory", versions)
+
+
+def fact_shots(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The shot facts of a full load; the rows it inserted and updated are stored as ``star_counts``."""
+    wh = _warehouse(spark, folder)
+    wh.store.write("star_counts", R.star_load_report(wh, wh.refresh(_inputs(spark, base))))
+    return wh.table("fcshoot")
 
 
 def classify_shot_zone(spark: SparkSession, base: str) -> DataFrame:

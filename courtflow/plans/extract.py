@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from courtflow.functions import columns as C
 from courtflow.operators import matching as MT
 from courtflow.plans import staging as S
+from courtflow.session import checkpointed
 from courtflow.sources import pages as P
 
 PAGE_KEYS = ("page_id", "team", "season", "game_date")
@@ -160,7 +161,7 @@ def extract_html_elements(raw: DataFrame, tags=DEFAULT_TAGS) -> DataFrame:
 def rosters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Roster rows of every landed team page, and the pages without one."""
     pages, newest = _landings(raw, "team")
-    rows = S.roster_rows(pages, newest)
+    rows = checkpointed(S.roster_rows(pages, newest))  # read for the rows and for the report
     kept = rows.filter(F.col("player").isNotNull())
     kept = kept.withColumn("seq", F.row_number().over(_by_page()).cast("int"))
     out = S.shape_roster(kept).select(
@@ -270,7 +271,7 @@ def team_ratings(raw: DataFrame, codes: DataFrame, teams=()) -> tuple[DataFrame,
         "team_name", F.upper(name)
     )
     lookup = codes.select(F.col("name").alias("team_name"), F.col("code").alias("team"))
-    joined = rows.join(lookup, "team_name", "left")
+    joined = checkpointed(rows.join(lookup, "team_name", "left"))
     unknown = joined.filter(F.col("team").isNull()).select("page_id", "rk", "team_name")
     known = joined.filter(F.col("team").isNotNull())
     if teams:
@@ -304,7 +305,7 @@ def player_stats(raw: DataFrame, stat_type: str = "PER_GAME", playoffs: bool = F
     if pages is None:
         pages, newest = _landings(raw, "player")
     rows = _first_table(pages, ("page_id",), {"ids": [table_id]}, newest)
-    rows = _marker_idx(rows, P.cell(1) == "Career")
+    rows = checkpointed(_marker_idx(rows, P.cell(1) == "Career"))
     if career:
         kept = rows.filter(F.col("row_idx") >= F.col("_marker") + 2)
     else:
@@ -527,7 +528,6 @@ PLAYOFF_CUTOVER = {2020: "2020-08-17"}
 def season_schedule(raw: DataFrame, playoffs: bool = False) -> DataFrame:
     """Every game of a season from its monthly schedule pages."""
     pages, newest = _landings(raw, "schedule")
-    pages = pages.filter(F.col("season").isNotNull())
     rows = _first_table(pages, ("page_id", "season", "url"), {"ids": ["schedule"]}, newest)
     month_name = F.lower(F.regexp_extract("url", r"games-([A-Za-z]+)", 1))
     month_idx = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_name)
@@ -579,7 +579,7 @@ def standings(raw: DataFrame, date=None) -> tuple[DataFrame, DataFrame]:
     first = Window.partitionBy("page_id", "table_id")
     rows = rows.withColumn("_t", F.min("table_idx").over(first)).filter(F.col("table_idx") == F.col("_t"))
     rows = rows.withColumn("_n", F.size(F.collect_set("table_id").over(Window.partitionBy("page_id"))))
-    rows = rows.filter(F.col("_n") == 2)
+    rows = checkpointed(rows.filter(F.col("_n") == 2))
     out = rows.filter(F.col("row_idx") > 0).select(
         "page_id", "game_date",
         F.when(F.col("table_id") == "standings_e", "East").otherwise("West").alias("conference"),
@@ -633,8 +633,8 @@ def draft_class(raw: DataFrame) -> DataFrame:
 INJURY_RE = r"(?s)^([^(]*)\(([^)]*)\)(.*)\z"
 
 
-def injury_rows(pages: DataFrame, codes: DataFrame, keep=("page_id",)) -> tuple[DataFrame, DataFrame]:
-    """Parsed injury rows of the given report pages, and rejected rows."""
+def injury_rows(pages: DataFrame, codes: DataFrame, keep=("page_id",), stored: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parsed injury rows of the given report pages, and rejected rows; ``stored`` parses once for both."""
     keep = list(keep)
     rows = _first_table(pages, keep, {"positions": [1]})
     player = P.cell_named("Player")
@@ -652,6 +652,8 @@ def injury_rows(pages: DataFrame, codes: DataFrame, keep=("page_id",)) -> tuple[
     ).join(lookup, "_name", "left")
     reason = F.when(F.col("team").isNull(), "unknown_team").when(~F.coalesce(F.col("_ok"), F.lit(False)), "no_brackets")
     parsed = parsed.withColumn("reason", reason)
+    if stored:
+        parsed = checkpointed(parsed)
     good = parsed.filter(F.col("reason").isNull()).select(
         *keep, "seq", "player", "team", "date", "status", "injury", "description"
     )
@@ -664,7 +666,7 @@ def injury_report(raw: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFram
     usable = raw.filter((F.col("kind") == "injuries") & P.is_usable())
     newest = usable.agg(F.max("src_ord").alias("src_ord"))
     page = usable.join(newest, "src_ord", "left_semi")
-    good, bad = injury_rows(page, codes)
+    good, bad = injury_rows(page, codes, stored=True)
     return good.drop("page_id"), bad
 
 
@@ -680,23 +682,24 @@ def day_index_links(raw: DataFrame) -> DataFrame:
     return a.select("game_date", F.col("src_ord").alias("page_ord"), "ord", F.col("attrs")["href"].alias("href"))
 
 
-CODE_LEN = 3  # team codes are three upper-case letters
-
-
 def first_game_link(games: DataFrame, links: DataFrame, team_a: str, team_b: str, date_col: str) -> DataFrame:
     """Per game, the first index link with 'boxscores' and either team code.
 
-    An href contains a code exactly when one of its three-character windows
-    equals it, so links are exploded into (date, window) keys and meet the
+    An href contains a code exactly when one of its windows of the code's length
+    equals it (all lengths that occur are looked at), so links are exploded into (date, window) keys and meet the
     games on (date, code) by an equi-join.  Each game only meets links that
     name one of its teams, never every link of its day, and the first one
     in (page order, link order) wins.
     """
     l = links.filter(F.col("href").contains("boxscores"))
-    n = F.length("href") - (CODE_LEN - 1)
-    windows = F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring("href", i, CODE_LEN))
-    )
+    both = games.select(F.explode(F.array(team_a, team_b)).alias("code"))
+    lengths = [r.n for r in both.filter("code <> ''").select(F.length("code").alias("n")).distinct().collect()]
+
+    def windows_of(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length("href") - (size - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.substring("href", i, size))
+
+    windows = F.array_distinct(F.flatten(F.array(*[windows_of(n) for n in lengths] or [F.array(F.lit(""))])))
     keyed = l.select("game_date", "page_ord", "ord", "href", F.explode(windows).alias("code"))
     keys = list(games.columns)
     g = [f"_g_{k}" for k in keys]

@@ -90,6 +90,7 @@ UNIQUE_RULES = {
     "dimshotzone": ["shotzone"],
     "fcshoot": W.FACT_KEY,
 }
+NOT_NULL = {"dimteam": ["teamabv"], "dimshotzone": ["shotzone"]}
 FACT_REFERENCES = {
     "matchid": "dimmatch",
     "playerid": "dimplayer",
@@ -121,6 +122,8 @@ def audit_constraints(wh: W.Warehouse) -> DataFrame:
             F.lit(f"{table}.{','.join(keys)}:unique").alias("rule"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"),
         ))
+    for table, columns in NOT_NULL.items():
+        parts.append(_rule_rows(read(table), {f"{table}.{c}:not_null": F.count_if(F.col(c).isNull()) for c in columns}))
     facts = read("fcshoot")
     parts.append(_rule_rows(facts, {f"fcshoot.{c}:not_null": F.count_if(F.col(c).isNull()) for c in FACT_REFERENCES}))
     for col, dim in FACT_REFERENCES.items():
@@ -153,11 +156,11 @@ def table_sizes(wh: W.Warehouse, names) -> DataFrame:
     return spark.createDataFrame(rows, "table string, rows bigint")
 
 
-def star_load_report(wh: W.Warehouse, log: W.RunLog) -> DataFrame:
-    """(table, inserted, updated, total) of one star-layer load."""
+def star_load_report(wh: W.Warehouse, log: W.RunLog, names=W.STAR_TABLES) -> DataFrame:
+    """(table, inserted, updated, total) of one load of star tables."""
     spark = wh.spark
     rows = []
-    for n in W.STAR_TABLES:
+    for n in names:
         ins = log.inserted.get(n)
         upd = log.updated.get(n)
         rows.append((

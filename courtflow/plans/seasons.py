@@ -50,11 +50,14 @@ class SeasonWarehouse(W.Warehouse):
             self._stage_season(inputs, games, season)
             self.load_clean()
             refused = repeated_keys(self.store.read("transformschedule"), GAME_KEY)
+            reported = f"refused_games/season={season}"
             if refused.isEmpty():
                 self.load_game_dimensions(W.RunLog())
                 self._load_facts(season)
+                if self.store.exists(reported):  # an earlier load was refused
+                    self.store.write(reported, refused)
             else:
-                self.store.write(f"refused_games/season={season}", refused)
+                self.store.write(reported, refused)
 
     def _stage_season(self, inputs: W.Inputs, games: DataFrame, season: int) -> None:
         st = self.store

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.functions import columns as C
@@ -47,6 +47,19 @@ def _metrics(job: str, read: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
+def _counted(job: str, read: Observation, written: Observation) -> DataFrame:
+    """The same row from the counts ``rows`` that two observed frames left while they were computed."""
+    r, w = read.get["rows"], written.get["rows"]
+    schema = "job string, read bigint, removed bigint, written bigint"
+    return SparkSession.getActiveSession().createDataFrame([(job, r, r - w, w)], schema)
+
+
+def _observed(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """``rows``, and where their number can be read once they have been computed."""
+    seen = Observation()
+    return rows.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def _filter_metrics(job: str, rows: DataFrame, kept: Column) -> DataFrame:
     """The same row for a job that keeps the ``rows`` for which ``kept`` holds, in one pass over them."""
     good = F.coalesce(kept, F.lit(False))
@@ -59,13 +72,13 @@ def _filter_metrics(job: str, rows: DataFrame, kept: Column) -> DataFrame:
 
 
 # ------------------------------------------------------------------- schedule
-def schedule_entries(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def schedule_entries(feed: DataFrame, scores: bool = False) -> tuple[DataFrame, DataFrame]:
     """Every game entry of every parseable document, and the unparseable ones.
 
     Entries keep their document (``doc_id``, ``fetched_at``) and position
     (``date_pos``, ``game_pos``).  Payloads are read as VARIANT so that an
     absent key (SQL NULL) and an explicit JSON null (``is_variant_null``)
-    stay different.
+    stay different.  ``scores`` adds both sides' points, NULL unless whole numbers.
     """
     docs = feed.select("doc_id", "fetched_at", F.try_parse_json("payload").alias("v"))
     bad = docs.filter(F.col("v").isNull()).select("doc_id", F.lit("unparseable").alias("reason"))
@@ -95,6 +108,10 @@ def schedule_entries(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
             text(path)
         )
 
+    def points(side):
+        return F.when(text(f"$.{side}.score").rlike(r"^[0-9]+\z"), text(f"$.{side}.score").try_cast("int"))
+
+    more = [points("homeTeam").alias("home_points"), points("awayTeam").alias("away_points")] if scores else []
     label_raw = raw("$.gameLabel")
     entries = games.select(
         "doc_id",
@@ -112,6 +129,7 @@ def schedule_entries(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         .otherwise(F.lit("value"))
         .alias("label_kind"),
         text("$.gameLabel").alias("label"),
+        *more,
     )
     return entries, bad
 
@@ -171,7 +189,7 @@ def is_exhibition() -> Column:
     return (F.col("label_kind") == "value") & F.col("label").isin(EXCLUDED_LABELS)
 
 
-def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True) -> Staged:
+def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True, scores: bool = False) -> Staged:
     """Feed documents to staged games (see module doc of ``plans.warehouse``).
 
     Entries with an exhibition label are dropped (absent or null labels are
@@ -179,10 +197,13 @@ def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True) ->
     several documents counts once: the entry of the latest document by
     (fetched_at, doc_id), its first occurrence there.  ``numbered`` adds
     ``src_ord`` (0-based feed order); otherwise rows carry ``entry_ord``, the
-    same order as a struct, which costs no numbering pass.
+    same order as a struct, which costs no numbering pass.  ``scores`` adds
+    home_points and away_points to rows that are not numbered.
     """
-    entries, bad = schedule_entries(feed)
-    keyed = entries.withColumn(
+    entries, bad = schedule_entries(feed, scores)
+    counted, read = _observed(entries) if numbered else (entries, None)
+    more = ["home_points", "away_points"] if scores else []
+    keyed = counted.withColumn(
         "_rank",
         F.struct(
             (-F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("a"),
@@ -193,6 +214,7 @@ def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True) ->
     )
     key = ["home_name", "away_name", "game_date_est"]
     kept = first_per_key(keyed.filter(~is_exhibition()), key, "_rank")
+    once, written = _observed(kept) if numbered else (kept, None)
     game_type = (
         F.when(F.col("label_kind") == "null", F.lit(None).cast("string"))
         .when((F.col("label_kind") == "absent") | (F.col("label") == ""), F.lit("Regular Season"))
@@ -201,7 +223,7 @@ def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True) ->
     home = codes.select(F.col("name").alias("home_name"), F.col("code").alias("home_team"))
     away = codes.select(F.col("name").alias("away_name"), F.col("code").alias("away_team"))
     staged = (
-        kept.join(home, "home_name", "left")
+        once.join(home, "home_name", "left")
         .join(away, "away_name", "left")
         .select(
             "home_team",
@@ -215,18 +237,21 @@ def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True) ->
             "doc_id",
             "date_pos",
             "game_pos",
+            *more,
         )
     )
     if numbered:
         staged = number_rows(staged, ["fetched_at", "doc_id", "date_pos", "game_pos"], "src_ord", -1)
         staged = staged.select("home_team", "away_team", "date", "arena", "city", "state", "game_type", "src_ord")
+        metrics = _counted("stage_schedule", read, written)
     else:
         # Feed order of the entry, unique without numbering the rows.
         staged = staged.select(
             "home_team", "away_team", "date", "arena", "city", "state", "game_type",
             F.struct("fetched_at", "doc_id", "date_pos", "game_pos").alias("entry_ord"),
+            *more,
         )
-    metrics = _metrics("stage_schedule", entries, kept)
+        metrics = _metrics("stage_schedule", entries, kept)
     return Staged(staged, bad, metrics)
 
 
@@ -301,18 +326,21 @@ def listed_teams(lines: DataFrame) -> DataFrame:
 
 
 # -------------------------------------------------------------------- rosters
-def roster_rows(pages: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+def roster_rows(pages: DataFrame, newest: DataFrame | None = None, links: bool = False) -> DataFrame:
     """Data rows of table#roster of the given team pages, with the raw cells.
 
     Repeated header rows are dropped; ``seq`` numbers the rows kept per page.
-    Columns: page_id, team, season, src_ord, seq, cells, named fields.
+    Columns: page_id, team, season, src_ord, row_idx, named fields; ``links`` adds
+    player_url, the link in the Player cell as written.
     """
     rows = P.extract_tables(
-        pages, keep=("page_id", "team", "season", "src_ord"), table_filter={"ids": ["roster"], "first": True},
+        pages, keep=("page_id", "team", "season", "src_ord"), table_filter={"ids": ["roster"], "first": True, "links": links},
         newest=newest,
     )
     rows = rows.filter(F.col("cells") != F.col("header"))
     fields = [P.cell(i + 1).alias(n) for i, n in enumerate(ROSTER_FIELDS)]
+    if links:
+        fields.append(F.get("links", 1).alias("player_url"))
     return rows.select("page_id", "team", "season", "src_ord", "row_idx", *fields)
 
 
@@ -332,9 +360,8 @@ def shape_roster(rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_rosters(raw: DataFrame, lines: DataFrame, season: int | None = None) -> Staged:
-    """Every listed team's roster for a season (all seasons by default)."""
-    teams = listed_teams(lines)
+def listed_rosters(raw: DataFrame, teams: DataFrame, season: int | None = None, links: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Roster rows of the ``teams`` (all seasons by default), and the pages they are read from."""
     pages = P.newest_usable_by(raw, ["team", "season"], ["team"])
     if season is not None:
         pages = pages.filter(F.col("season") == season)
@@ -342,15 +369,22 @@ def stage_rosters(raw: DataFrame, lines: DataFrame, season: int | None = None) -
     landings = P.usable_pages(raw, ["team"])
     if season is not None:
         landings = landings.filter(F.col("season") == season)
-    rows = roster_rows(landings, newest=pages.select("src_ord"))
-    kept = rows.filter(F.col("player").isNotNull())
+    return roster_rows(landings, newest=pages.select("src_ord"), links=links), pages
+
+
+def stage_rosters(raw: DataFrame, lines: DataFrame, season: int | None = None) -> Staged:
+    """Every listed team's roster for a season (all seasons by default)."""
+    teams = listed_teams(lines)
+    rows, pages = listed_rosters(raw, teams, season)
+    rows, read = _observed(rows)
+    kept, written = _observed(rows.filter(F.col("player").isNotNull()))
     staged = number_rows(shape_roster(kept), ["src_ord", "row_idx"], "_ord", -1)
     staged = staged.select(*ROSTER_FIELDS, "team", "season", F.col("_ord").alias("src_ord"))
     have = pages.select("team").distinct()
     rejects = teams.join(have, "team", "left_anti").select(
         "team", F.lit(season).cast("int").alias("season"), F.lit("no_usable_page").alias("reason")
     )
-    metrics = _filter_metrics("stage_rosters", rows, F.col("player").isNotNull())
+    metrics = _counted("stage_rosters", read, written)
     return Staged(staged, rejects, metrics)
 
 
@@ -409,22 +443,30 @@ def game_pages(raw: DataFrame, games: DataFrame, kind: str) -> DataFrame:
     ).drop("team", "game_date")
 
 
-def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFrame | None = None) -> Staged:
-    """Shots of all scheduled games, tagged with game and shooting team.
+def game_shots(games: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shot markers of both teams of each game, and the chart page of each game.
 
     Chart landings are parsed where they lie, once each (not once per game);
     only the markers of each game's chosen landing are kept and joined back
-    to the games, so no HTML is shuffled to reach its game.  Shots whose tooltip does not
-    match are dropped and counted.
+    to the games, so no HTML is shuffled to reach its game.
     """
-    games = games if games is not None else scheduled_games(feed, codes)
     matched = game_pages(raw, games, "shot_chart")
     chosen = matched.select(F.col("page_ord").alias("src_ord")).distinct()
     markers = shot_markers(P.usable_pages(raw, ["shot_chart"]), keep=("page_id",), newest=chosen)
     per_game = matched.select("page_id", "page_ord", "home_team", "away_team", "date", "game_ord")
     shots = markers.join(per_game, "page_id")
-    shots = shots.filter((F.col("team") == F.col("home_team")) | (F.col("team") == F.col("away_team")))
-    kept = shots.filter(F.col("quarter").isNotNull())
+    return shots.filter((F.col("team") == F.col("home_team")) | (F.col("team") == F.col("away_team"))), matched
+
+
+def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFrame | None = None) -> Staged:
+    """Shots of all scheduled games, tagged with game and shooting team.
+
+    Shots whose tooltip does not match are dropped and counted.
+    """
+    games = games if games is not None else scheduled_games(feed, codes)
+    shots, matched = game_shots(games, raw)
+    shots, read = _observed(shots)
+    kept, written = _observed(shots.filter(F.col("quarter").isNotNull()))
     staged = number_rows(kept, ["game_ord", "seq"], "src_ord", -1).select(
         *SHOT_COLUMNS,
         "home_team",
@@ -435,7 +477,7 @@ def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFr
     )
     with_page = games.join(matched.select("home_team", "away_team", "date"), ["home_team", "away_team", "date"], "left_anti")
     rejects = with_page.select("home_team", "away_team", "date", F.lit("no_usable_page").alias("reason"))
-    metrics = _filter_metrics("stage_shots", shots, F.col("quarter").isNotNull())
+    metrics = _counted("stage_shots", read, written)
     return Staged(staged, rejects, metrics)
 
 
@@ -479,13 +521,18 @@ def play_rows(pages: DataFrame, keep=("page_id",), swap: bool = False, newest: D
     )
 
 
-def stage_plays(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFrame | None = None) -> Staged:
-    """Play-by-play of every scheduled game with acting team."""
-    games = games if games is not None else scheduled_games(feed, codes)
+def game_plays(games: DataFrame, raw: DataFrame) -> DataFrame:
+    """Plays of each game in page order (``row_idx``)."""
     matched = game_pages(raw, games, "pbp")
     chosen = matched.select(F.col("page_ord").alias("src_ord")).distinct()
     plays = play_rows(P.usable_pages(raw, ["pbp"]), keep=("page_id",), newest=chosen)
-    joined = plays.join(matched.select("page_id", "home_team", "away_team", "date", "game_ord"), "page_id")
+    return plays.join(matched.select("page_id", "home_team", "away_team", "date", "game_ord"), "page_id")
+
+
+def stage_plays(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFrame | None = None) -> Staged:
+    """Play-by-play of every scheduled game with acting team."""
+    games = games if games is not None else scheduled_games(feed, codes)
+    joined = game_plays(games, raw)
     team = F.when(F.col("home_action").isNotNull(), F.col("home_team")).otherwise(F.col("away_team"))
     staged = number_rows(joined.withColumn("team", team), ["game_ord", "row_idx"], "src_ord", -1)
     staged = staged.select(

@@ -61,6 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, which also cuts its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark).rstrip("/")

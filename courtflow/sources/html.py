@@ -10,7 +10,7 @@ Tables: every ``<table>``, including tables written inside HTML comments, as
 ordered rows of cell text.  The header is the last header row (rows in
 ``<thead>`` or before the first row holding a ``<td>``); the row above it is
 kept as ``top`` for two-level headers.  A cell with ``colspan=n`` appears n
-times.  A row cut off by a truncated page is dropped; complete rows are kept.
+times, at most 1000 as in a browser.  A row cut off by a truncated page is dropped; complete rows are kept.
 Missing ``</td>``, ``</tr>`` and ``</table>`` tags are implied as a browser
 would.
 
@@ -44,6 +44,8 @@ BROKEN_TAG = re.compile(r"</?[A-Za-z]")
 ATTR = re.compile(
     r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?"
 )
+LINK = re.compile(r"<a\s" + ATTRIBUTES, re.I)
+MAX_COLSPAN = 1000  # larger spans count as this
 # Elements that never hold content.
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -97,6 +99,15 @@ def _decode(parts) -> str:
     return unescape(s) if "&" in s else s
 
 
+def _cell_link(parts) -> str | None:
+    """Where the cell's first link with an address leads, as written."""
+    s = "".join(parts)
+    for m in LINK.finditer(s):
+        if href := parse_attrs(m.group(1)).get("href"):
+            return href
+    return None
+
+
 def _cell_text(parts) -> str:
     s = "".join(parts)
     if "<" in s:
@@ -105,15 +116,16 @@ def _cell_text(parts) -> str:
 
 
 class _Table:
-    __slots__ = ("idx", "tid", "cls", "rows", "row", "cell", "thead", "keep")
+    __slots__ = ("idx", "tid", "cls", "rows", "row", "cell", "thead", "keep", "linked")
 
     def __init__(self, idx, attrs, spec):
         self.idx = idx
         self.tid = attrs.get("id")
         self.cls = attrs.get("class")
         self.keep = table_wanted(self.tid, self.cls, idx, spec)
-        self.rows = []  # (in_thead, has_td, [cell text])
-        self.row = None  # [in_thead, has_td, [cell text]]
+        self.linked = bool(spec and spec.get("links"))
+        self.rows = []  # (in_thead, has_td, [cell text], [cell link])
+        self.row = None  # [in_thead, has_td, [cell text], [cell link]]
         self.cell = None  # [colspan, [raw text parts]]
         self.thead = False
 
@@ -121,6 +133,8 @@ class _Table:
         if self.cell is not None and self.row is not None:
             span, parts = self.cell
             self.row[2].extend([_cell_text(parts)] * span)
+            if self.linked:
+                self.row[3].extend([_cell_link(parts)] * span)
         self.cell = None
 
     def close_row(self):
@@ -131,7 +145,7 @@ class _Table:
 
     def open_row(self):
         self.close_row()
-        self.row = [self.thead, False, []]
+        self.row = [self.thead, False, [], []]
 
 
 class _Tables:
@@ -156,14 +170,14 @@ class _Tables:
             elif name in ("td", "th"):
                 t.close_cell()
                 if t.row is None:
-                    t.row = [t.thead, False, []]
+                    t.row = [t.thead, False, [], []]
                 if name == "td":
                     t.row[1] = True
                 span = 1
                 if "colspan" in raw.lower():
                     v = parse_attrs(raw).get("colspan", "1")
                     try:
-                        span = max(1, int(float(v)))
+                        span = min(MAX_COLSPAN, max(1, int(float(v))))
                     except (ValueError, OverflowError):
                         span = 1
                 t.cell = [span, []]
@@ -239,11 +253,11 @@ def _table_rows(t: _Table):
             break
     header_rows = []
     data_rows = []
-    for i, (in_thead, _, cells) in enumerate(t.rows):
+    for i, (in_thead, _, cells, links) in enumerate(t.rows):
         if in_thead or first_td is None or i < first_td:
             header_rows.append(cells)
         else:
-            data_rows.append(cells)
+            data_rows.append((cells, links))
     header = header_rows[-1] if header_rows else []
     top = header_rows[-2] if len(header_rows) > 1 else None
     return top, header, data_rows
@@ -251,7 +265,7 @@ def _table_rows(t: _Table):
 
 def table_wanted(tid, cls, idx, spec) -> bool:
     """Whether a table passes a selection dict (see ``read_tables``)."""
-    if spec is None or not (set(spec) - {"first"}):
+    if spec is None or not (set(spec) - {"first", "links"}):
         return True
     ids = spec.get("ids")
     if ids and tid in ids:
@@ -275,9 +289,11 @@ def read_tables(html: str, table_filter=None, collapse_text=True):
     ``id_prefixes``, ``classes`` and ``positions`` (1-based document order);
     a table matching any of them is kept.  With ``first`` set, only the first
     kept table of the page is read out.  With ``empty`` set, a kept table without
-    data rows gives one row with ``row_idx`` 0 and no cells.  Cell text has entities decoded and
-    is trimmed; with ``collapse_text`` inner white space is collapsed too.
+    data rows gives one row with ``row_idx`` 0 and no cells.  With ``links`` set, rows end
+    with the address that each cell's first link leads to, None without one.  Cell text has
+    entities decoded and is trimmed; with ``collapse_text`` inner white space is collapsed too.
     """
+    linked = bool(table_filter and table_filter.get("links"))
     state = _Tables(table_filter)
     _scan_tables(html, state)
     state.finish()
@@ -290,9 +306,9 @@ def read_tables(html: str, table_filter=None, collapse_text=True):
         top = [clean(c) for c in top] if top is not None else None
         header = [clean(c) for c in header]
         if not rows and table_filter and table_filter.get("empty"):
-            yield t.idx, t.tid, t.cls, 0, top, header, []
-        for r, cells in enumerate(rows, start=1):
-            yield t.idx, t.tid, t.cls, r, top, header, [clean(c) for c in cells]
+            yield t.idx, t.tid, t.cls, 0, top, header, [], *([[]] if linked else [])
+        for r, (cells, links) in enumerate(rows, start=1):
+            yield t.idx, t.tid, t.cls, r, top, header, [clean(c) for c in cells], *([links] if linked else [])
 
 
 def read_elements(html: str, tags, require_attrs=()):

@@ -152,7 +152,8 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
     ``table_filter`` is None or a dict of ``ids``, ``id_prefixes``,
     ``classes`` and ``positions``, plus ``first`` (True keeps only the first
     matching table of a page) and ``empty`` (True also reports tables without
-    data rows, as ``row_idx`` 0); selecting inside the task keeps unwanted
+    data rows, as ``row_idx`` 0) and ``links`` (True adds the column ``links``:
+    where each cell's first link leads); selecting inside the task keeps unwanted
     tables from ever becoming rows.  ``newest`` (a frame of ``src_ord``)
     keeps only the rows of those landings, applied after parsing.
     """
@@ -161,10 +162,13 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
     spec = None
     if table_filter is not None:
         spec = {
-            k: (v if k in ("first", "empty") else tuple(v) if k == "id_prefixes" else set(v))
+            k: (v if k in ("first", "empty", "links") else tuple(v) if k == "id_prefixes" else set(v))
             for k, v in table_filter.items()
         }
-    schema = T.StructType(_keep_fields(pages, keep) + TABLE_FIELDS)
+    linked = bool(spec and spec.get("links"))
+    fields = TABLE_FIELDS + ([T.StructField("links", T.ArrayType(T.StringType()))] if linked else [])
+    kinds = _TABLE_ARROW + ([("links", _STR_LIST)] if linked else [])
+    schema = T.StructType(_keep_fields(pages, keep) + fields)
 
     def run(batches):
         from courtflow.sources.html import read_tables
@@ -172,18 +176,18 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
         for batch in batches:
             htmls = batch.column("html").to_pylist()
             take = []
-            cols = {name: [] for name, _ in _TABLE_ARROW}
+            cols = {name: [] for name, _ in kinds}
             for i, doc in enumerate(htmls):
                 if not doc:
                     continue
                 for row in read_tables(doc, spec, collapse_text):
                     take.append(i)
-                    for (name, _), v in zip(_TABLE_ARROW, row):
+                    for (name, _), v in zip(kinds, row):
                         cols[name].append(v)
             idx = pa.array(take, pa.int64())
             arrays = [batch.column(k).take(idx) for k in keep]
-            arrays += [pa.array(cols[n], t) for n, t in _TABLE_ARROW]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in _TABLE_ARROW])
+            arrays += [pa.array(cols[n], t) for n, t in kinds]
+            yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in kinds])
 
     ship_package(pages.sparkSession)
     rows = balance_pages(pages.select(*keep, "html")).mapInArrow(run, schema)
