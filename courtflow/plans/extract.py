@@ -39,14 +39,20 @@ def _by_page(order="row_idx") -> Window:
     return Window.partitionBy("page_id").orderBy(order)
 
 
-def _first_table(pages: DataFrame, keep, table_filter: dict, newest: DataFrame | None = None) -> DataFrame:
+def _first_table(pages: DataFrame, keep, table_filter: dict, newest: P.Newest = None) -> DataFrame:
     """Rows of the first selected table of each page (chosen inside the task)."""
     return P.extract_tables(pages, keep=keep, table_filter={**table_filter, "first": True}, newest=newest)
 
 
 def _landings(raw: DataFrame, kind: str):
-    """Usable landings of a kind, and the ``src_ord`` of the newest per address."""
-    return P.usable_pages(raw, [kind]), P.newest_landings(raw, [kind])
+    """Usable landings of a kind, of which the newest of each address counts."""
+    return P.usable_pages(raw, [kind]), P.BY_URL
+
+
+def _pages_without(tables: DataFrame, reason: str) -> DataFrame:
+    """Landings of which only the marker row is among ``tables``."""
+    found = tables.groupBy("page_id", "url").agg(F.count("table_idx").alias("n"))
+    return found.filter("n = 0").select("page_id", "url", F.lit(reason).alias("reason"))
 
 
 def _first_row_where(rows: DataFrame, cond: Column, group=("page_id",)) -> DataFrame:
@@ -161,16 +167,13 @@ def extract_html_elements(raw: DataFrame, tags=DEFAULT_TAGS) -> DataFrame:
 def rosters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Roster rows of every landed team page, and the pages without one."""
     pages, newest = _landings(raw, "team")
-    rows = checkpointed(S.roster_rows(pages, newest))  # read for the rows and for the report
-    kept = rows.filter(F.col("player").isNotNull())
+    tables = S.roster_tables(pages, newest, markers=True)
+    kept = S.roster_fields(tables).filter(F.col("player").isNotNull())
     kept = kept.withColumn("seq", F.row_number().over(_by_page()).cast("int"))
     out = S.shape_roster(kept).select(
         "page_id", "seq", "team", "season", *S.ROSTER_FIELDS
     )
-    latest = P.latest_pages(raw, ["team"]).select("page_id", "url")
-    missing = latest.join(rows.select("page_id").distinct(), "page_id", "left_anti").select(
-        "page_id", "url", F.lit("no_roster_table").alias("reason")
-    )
+    missing = _pages_without(tables, "no_roster_table")
     return out, missing
 
 
@@ -285,9 +288,20 @@ def team_ratings(raw: DataFrame, codes: DataFrame, teams=()) -> tuple[DataFrame,
 PLAYER_STAT_TYPES = ("PER_GAME", "TOTALS", "ADVANCED", "PER_MINUTE", "PER_POSS")
 
 
-def player_names(pages: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+def player_names(pages: DataFrame, newest: P.Newest = None) -> DataFrame:
     """(page_id, name): text of the first span inside the first h1 of a page."""
-    els = P.extract_elements(pages, ["h1", "span"], keep=("page_id",), newest=newest)
+    return heading_names(P.extract_elements(pages, ["h1", "span"], keep=("page_id",), newest=newest))
+
+
+def landed_names(raw: DataFrame) -> DataFrame:
+    """(page_id, url, name) of the newest landing of every player page; name is NULL without a heading."""
+    pages, newest = _landings(raw, "player")
+    els = P.extract_elements(pages, ["h1", "span"], keep=("page_id",), newest=newest, markers=True)
+    return els.filter(F.col("ord").isNull()).select("page_id", "url").join(heading_names(els), "page_id", "left")
+
+
+def heading_names(els: DataFrame) -> DataFrame:
+    """(page_id, name) from the h1 and span elements of pages."""
     h1 = els.filter(F.col("tag") == "h1").groupBy("page_id").agg(F.array_sort(F.collect_list("ord")).alias("h1s"))
     h1 = h1.select("page_id", F.col("h1s")[0].alias("h1"), F.get("h1s", F.lit(1)).alias("next_h1"))
     spans = els.filter(F.col("tag") == "span").join(h1, "page_id")
@@ -297,13 +311,16 @@ def player_names(pages: DataFrame, newest: DataFrame | None = None) -> DataFrame
 
 
 def player_stats(raw: DataFrame, stat_type: str = "PER_GAME", playoffs: bool = False,
-                 career: bool = False, pages: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Season rows (or career rows) of a stat table of player pages."""
+                 career: bool = False, chosen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Season rows (or career rows) of a stat table of player pages.
+
+    ``chosen`` (page_id) names the pages to read, by default the newest of each address.
+    """
     _check(stat_type, PLAYER_STAT_TYPES, "stat_type")
     table_id = ("playoffs_" if playoffs else "") + stat_type.lower()
-    newest = None
-    if pages is None:
-        pages, newest = _landings(raw, "player")
+    pages, newest = _landings(raw, "player")
+    if chosen is not None:
+        newest = P.landing_order(raw, chosen)
     rows = _first_table(pages, ("page_id",), {"ids": [table_id]}, newest)
     rows = checkpointed(_marker_idx(rows, P.cell(1) == "Career"))
     if career:
@@ -313,10 +330,8 @@ def player_stats(raw: DataFrame, stat_type: str = "PER_GAME", playoffs: bool = F
     kept = kept.join(player_names(pages, newest), "page_id", "left").withColumnRenamed("row_idx", "seq")
     out = P.cells_long(kept, ["page_id", "name", "seq"])
     have = rows.filter(F.col("_marker").isNotNull()).select("page_id").distinct()
-    listed = pages.select("page_id", "url")
-    if newest is not None:
-        listed = listed.join(newest.join(pages.select("page_id", "src_ord"), "src_ord").select("page_id"),
-                             "page_id", "left_semi")
+    counted = P.newest_landings(raw, ["player"]) if chosen is None else newest
+    listed = raw.select("page_id", "url", "src_ord").join(counted, "src_ord", "left_semi").drop("src_ord")
     missing = listed.join(have, "page_id", "left_anti").select(
         "page_id", "url", F.lit("no_table_or_career_row").alias("reason")
     )
@@ -326,12 +341,12 @@ def player_stats(raw: DataFrame, stat_type: str = "PER_GAME", playoffs: bool = F
 GAME_LOG_SKIP = ("Rk", "G", "Date", "Age", "Tm", "Opp")
 
 
-def game_logs(raw: DataFrame, playoffs: bool = False, pages: DataFrame | None = None) -> DataFrame:
-    """Game rows of player game logs with a home/away flag."""
+def game_logs(raw: DataFrame, playoffs: bool = False, chosen: DataFrame | None = None) -> DataFrame:
+    """Game rows of player game logs with a home/away flag, of the pages ``chosen`` (page_id) or all."""
     table_id = "pgl_basic_playoffs" if playoffs else "pgl_basic"
-    newest = None
-    if pages is None:
-        pages, newest = _landings(raw, "game_log")
+    pages, newest = _landings(raw, "game_log")
+    if chosen is not None:
+        newest = P.landing_order(raw, chosen)
     rows = _first_table(pages, ("page_id", "season"), {"ids": [table_id]}, newest)
     rows = rows.filter(~P.cell_named("Rk").eqNullSafe(F.lit("Rk")))
     blanks = F.filter(
@@ -358,13 +373,13 @@ def game_logs(raw: DataFrame, playoffs: bool = False, pages: DataFrame | None =
 SPLIT_GROUPS = {"PER_GAME": "Per Game", "SHOOTING": "Shooting", "ADVANCED": "Advanced", "TOTALS": "Totals"}
 
 
-def player_splits(raw: DataFrame, stat_type: str = "PER_GAME", pages: DataFrame | None = None) -> DataFrame:
-    """One stat group of season splits, split labels carried down."""
+def player_splits(raw: DataFrame, stat_type: str = "PER_GAME", chosen: DataFrame | None = None) -> DataFrame:
+    """One stat group of season splits, split labels carried down, of the pages ``chosen`` (page_id) or all."""
     _check(stat_type, SPLIT_GROUPS, "stat_type")
     group = SPLIT_GROUPS[stat_type]
-    newest = None
-    if pages is None:
-        pages, newest = _landings(raw, "splits")
+    pages, newest = _landings(raw, "splits")
+    if chosen is not None:
+        newest = P.landing_order(raw, chosen)
     rows = P.extract_tables(pages, keep=("page_id", "season"), table_filter={"positions": [1]}, newest=newest)
     split = P.cell_named("Split")
     w = Window.partitionBy("page_id").orderBy("row_idx").rowsBetween(Window.unboundedPreceding, 0)
@@ -399,7 +414,7 @@ def check_box_args(period: str, stat_type: str) -> None:
 
 
 def box_score_rows(pages: DataFrame, period: str = "GAME", stat_type: str = "BASIC",
-                   newest: DataFrame | None = None) -> DataFrame:
+                   newest: P.Newest = None) -> DataFrame:
     """Box score rows (wide) of the given pages: one per kept table row."""
     check_box_args(period, stat_type)
     suffix = f"-{period.lower()}-{stat_type.lower()}"
@@ -430,8 +445,8 @@ SELECTION_LINEAGE = r"(^|>)ul[#.]([^>]*\.)?page_index(\.[^>]*)?>li([#.][^>]*)?\z
 
 def _selection_links(raw: DataFrame) -> DataFrame:
     """(page_id, season, seq, player, href, side) of all-star selections."""
-    pages = P.latest_pages(raw, ["all_star"])
-    els = P.extract_elements(pages, ["div", "a"], keep=("page_id", "season"))
+    pages, newest = _landings(raw, "all_star")
+    els = P.extract_elements(pages, ["div", "a"], keep=("page_id", "season"), newest=newest)
     divs = els.filter((F.col("tag") == "div") & F.col("lineage").rlike(SELECTION_LINEAGE))
     divs = divs.withColumn("seq", F.row_number().over(_by_page("ord")).cast("int"))
     links = els.filter(F.col("tag") == "a").groupBy("page_id", F.col("parent_ord").alias("ord")).agg(
@@ -466,8 +481,7 @@ def season_team_of_players(raw: DataFrame, picks: DataFrame) -> DataFrame:
     ends = players.select("page_id", "url", _file_name(F.col("url")).alias("_f"))
     want = picks.select("href", "season").distinct().withColumn("_f", _file_name(F.col("href")))
     linked = want.join(ends, "_f").filter(F.col("url").endswith(F.col("href"))).select("href", "season", "page_id")
-    pages = players.join(linked.select("page_id").distinct(), "page_id", "left_semi")
-    stats, _ = player_stats(raw, pages=pages)
+    stats, _ = player_stats(raw, chosen=linked)
     seasons = stats.filter(F.col("stat") == "Season").select("page_id", "seq", F.col("value").alias("label"))
     teams = stats.filter(F.col("stat") == "Tm").select("page_id", "seq", F.col("value").alias("tm"))
     rows = seasons.join(teams, ["page_id", "seq"])
@@ -486,9 +500,9 @@ def all_star_box_scores(raw: DataFrame) -> DataFrame:
     Output is long: one row per player and stat column, ``played`` false for
     the added players.
     """
-    pages = P.latest_pages(raw, ["all_star"])
-    rows = P.extract_tables(pages, keep=("page_id", "season"), table_filter={"positions": [2, 3]})
-    heads = P.extract_elements(pages, ["h2"], keep=("page_id",))
+    pages, newest = _landings(raw, "all_star")
+    rows = P.extract_tables(pages, keep=("page_id", "season"), table_filter={"positions": [2, 3]}, newest=newest)
+    heads = P.extract_elements(pages, ["h2"], keep=("page_id",), newest=newest)
     heads = heads.filter(F.col("lineage").rlike(r"div[#.]([^>]*\.)?section_heading(\.[^>]*)?\z"))
     heads = heads.withColumn("k", F.row_number().over(_by_page("ord")) + 1).select(
         "page_id", F.col("k").alias("table_idx"), F.col("text").alias("team")
@@ -568,25 +582,24 @@ def standings(raw: DataFrame, date=None) -> tuple[DataFrame, DataFrame]:
     parsed once.
     """
     pages, newest = _landings(raw, "standings")
-    latest = P.latest_pages(raw, ["standings"]).select("page_id", "url", "game_date")
     if date is not None:
-        day = F.col("game_date") == F.lit(date).cast("date")
-        pages, latest = pages.filter(day), latest.filter(day)
-    rows = P.extract_tables(
+        pages = pages.filter(F.col("game_date") == F.lit(date).cast("date"))
+    tables = P.extract_tables(
         pages, keep=("page_id", "game_date"),
-        table_filter={"ids": ["standings_e", "standings_w"], "empty": True}, newest=newest,
+        table_filter={"ids": ["standings_e", "standings_w"], "empty": True}, newest=newest, markers=True,
     )
+    rows = tables.filter(F.col("table_idx").isNotNull())
     first = Window.partitionBy("page_id", "table_id")
     rows = rows.withColumn("_t", F.min("table_idx").over(first)).filter(F.col("table_idx") == F.col("_t"))
     rows = rows.withColumn("_n", F.size(F.collect_set("table_id").over(Window.partitionBy("page_id"))))
-    rows = checkpointed(rows.filter(F.col("_n") == 2))
+    rows = rows.filter(F.col("_n") == 2)
     out = rows.filter(F.col("row_idx") > 0).select(
         "page_id", "game_date",
         F.when(F.col("table_id") == "standings_e", "East").otherwise("West").alias("conference"),
         F.col("row_idx").alias("seq"), P.cell(1).alias("team"),
         *[P.cell_named(h).alias(k) for k, h in STANDING_FIELDS.items()],
     )
-    lacking = latest.join(rows.select("page_id").distinct(), "page_id", "left_anti").select(
+    lacking = tables.select("page_id", "url").distinct().join(rows, "page_id", "left_anti").select(
         "page_id", "url", F.lit("lacks_a_conference").alias("reason")
     )
     return out, lacking
@@ -773,8 +786,7 @@ def reconcile_roster_names(raw: DataFrame) -> DataFrame:
     rows = box_score_rows(boxes, "GAME", "BASIC", newest).select(
         "page_id", "team", "season", "seq", F.col("player").alias("player_raw")
     )
-    team_pages = P.newest_usable_by(raw, ["team", "season"], ["team"])
-    roster = S.roster_rows(team_pages).filter(F.col("player").isNotNull()).select(
+    roster = S.roster_rows(S.season_pages(raw), S.TEAM_SEASON).filter(F.col("player").isNotNull()).select(
         "team", "season", F.col("row_idx").alias("rseq"), F.col("player").alias("candidate")
     )
     names = MT.reconcile_names(rows, roster, ["team", "season"], "player_raw", "rseq")

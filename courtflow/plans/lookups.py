@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtflow.operators import matching as MT
 from courtflow.plans import extract as E
+from courtflow.session import checkpointed
 from courtflow.sources import pages as P
 
 SUB_PAGE = r"/([^/]+)/players/([a-z])/([a-z]+[0-9]{2})/(gamelog|splits)/([0-9]{4})"
@@ -23,9 +24,8 @@ def resolve_catalogue_pages(raw: DataFrame, catalogue: DataFrame, aliases: DataF
 
     Columns: ord, name, league, rank, page_id, path, heading.
     """
-    pages = P.latest_pages(raw, ["player"])
-    names = E.player_names(pages)
-    return MT.resolve_player_pages(catalogue, aliases, pages.select("page_id", "url"), names)
+    names = checkpointed(E.landed_names(raw))
+    return MT.resolve_player_pages(catalogue, aliases, names.select("page_id", "url"), names.filter("name IS NOT NULL").drop("url"))
 
 
 def _resolved_requests(requests, catalogue, aliases, raw) -> DataFrame:
@@ -42,15 +42,13 @@ def player_stats_by_name(requests, catalogue, aliases, raw, stat_type: str = "PE
                          playoffs: bool = False, career: bool = False) -> DataFrame:
     """Season (or career) stat rows of each request's resolved player page."""
     req = _resolved_requests(requests, catalogue, aliases, raw)
-    pages = raw.join(req.select("page_id").distinct(), "page_id", "left_semi")
-    rows, _ = E.player_stats(raw, stat_type, playoffs, career, pages=pages)
+    rows, _ = E.player_stats(raw, stat_type, playoffs, career, chosen=req)
     return req.select("request_id", "name", "match", "page_id").join(rows.drop("name"), "page_id")
 
 
 def _sub_pages(raw: DataFrame, req: DataFrame, kind: str, season) -> DataFrame:
     """Landed sub-pages (game logs or splits) of the resolved players."""
-    pages = P.latest_pages(raw, [kind])
-    keyed = pages.select(
+    keyed = P.usable_pages(raw, [kind]).groupBy("url").agg(F.max_by("page_id", "src_ord").alias("page_id")).select(
         "page_id",
         F.regexp_extract("url", SUB_PAGE, 1).alias("league"),
         F.concat(F.lit("/players/"), F.regexp_extract("url", SUB_PAGE, 2), F.lit("/"),
@@ -59,16 +57,15 @@ def _sub_pages(raw: DataFrame, req: DataFrame, kind: str, season) -> DataFrame:
     )
     if season is not None:
         keyed = keyed.filter(F.col("page_season") == season)
-    link = req.select("request_id", "name", "match", "league", "path").join(keyed, ["league", "path"])
-    return link, pages.join(link.select("page_id").distinct(), "page_id", "left_semi")
+    return req.select("request_id", "name", "match", "league", "path").join(keyed, ["league", "path"])
 
 
 def game_logs_by_name(requests, catalogue, aliases, raw, season: int | None = None,
                       playoffs: bool = False) -> DataFrame:
     """Game log rows of each request's resolved player (all seasons by default)."""
     req = _resolved_requests(requests, catalogue, aliases, raw)
-    link, pages = _sub_pages(raw, req, "game_log", season)
-    rows = E.game_logs(raw, playoffs, pages=pages)
+    link = _sub_pages(raw, req, "game_log", season)
+    rows = E.game_logs(raw, playoffs, chosen=link)
     return link.select("request_id", "name", "match", "page_id").join(rows, "page_id")
 
 
@@ -76,6 +73,6 @@ def player_splits_by_name(requests, catalogue, aliases, raw, season: int | None
                           stat_type: str = "PER_GAME") -> DataFrame:
     """One stat group of splits of each request's resolved player."""
     req = _resolved_requests(requests, catalogue, aliases, raw)
-    link, pages = _sub_pages(raw, req, "splits", season)
-    rows = E.player_splits(raw, stat_type, pages=pages)
+    link = _sub_pages(raw, req, "splits", season)
+    rows = E.player_splits(raw, stat_type, chosen=link)
     return link.select("request_id", "name", "match", "page_id").join(rows, "page_id")

@@ -23,7 +23,7 @@ def player_history(raw: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFra
     A version is a run of consecutive seasons in which the columns VERSIONED stay
     the same, NULL being equal to NULL.
     """
-    rows, _ = S.listed_rosters(raw, S.listed_teams(lines), links=True)
+    rows = S.listed_rosters(raw, S.listed_teams(lines), links=True)
     rows = S.shape_roster(rows.filter(F.col("player").isNotNull()))
     typed = checkpointed(W.typed_rosters(rows, "player_url", "page_id", "row_idx"))
     unlinked = typed.filter(F.col("player_url").isNull()).select("page_id", "team", "season", "player", F.lit("no_player_link").alias("reason"))
@@ -43,8 +43,7 @@ def player_history(raw: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFra
 
 def linked_rosters(raw: DataFrame) -> DataFrame:
     """(team, season, row_idx, candidate, player_url) of the newest roster of every team and season."""
-    newest = P.newest_usable_by(raw, ["team", "season"], ["team"]).select("src_ord")
-    rows = S.roster_rows(P.usable_pages(raw, ["team"]), newest=newest, links=True)
+    rows = S.roster_rows(S.season_pages(raw), S.TEAM_SEASON, links=True)
     return rows.filter(F.col("player").isNotNull()).select("team", "season", "row_idx", F.col("player").alias("candidate"), "player_url")
 
 
@@ -71,7 +70,7 @@ def box_score_players(raw: DataFrame, period: str = "GAME", stat_type: str = "BA
     namesakes elsewhere never change a row.
     """
     E.check_box_args(period, stat_type)
-    rows = E.box_score_rows(P.usable_pages(raw, ["box_score"]), period, stat_type, P.newest_landings(raw, ["box_score"]))
+    rows = E.box_score_rows(P.usable_pages(raw, ["box_score"]), period, stat_type, P.BY_URL)
     rows = rows.withColumnRenamed("player", "player_raw")
     roster = checkpointed(linked_rosters(raw))
     named = MT.reconcile_names(rows, roster, ["team", "season"], "player_raw", "row_idx")

@@ -326,24 +326,39 @@ def listed_teams(lines: DataFrame) -> DataFrame:
 
 
 # -------------------------------------------------------------------- rosters
-def roster_rows(pages: DataFrame, newest: DataFrame | None = None, links: bool = False) -> DataFrame:
-    """Data rows of table#roster of the given team pages, with the raw cells.
+TEAM_SEASON = ("team", "season")
 
-    Repeated header rows are dropped; ``seq`` numbers the rows kept per page.
-    Columns: page_id, team, season, src_ord, row_idx, named fields; ``links`` adds
-    player_url, the link in the Player cell as written.
+
+def season_pages(raw: DataFrame) -> DataFrame:
+    """Usable landings of team pages that say whose and which season's they are."""
+    return P.usable_pages(raw, ["team"]).filter(F.col("team").isNotNull() & F.col("season").isNotNull())
+
+
+def roster_tables(pages: DataFrame, newest: P.Newest = None, links: bool = False, markers: bool = False) -> DataFrame:
+    """Rows of table#roster of the given team pages."""
+    keep = ("page_id", "team", "season", "src_ord")
+    wanted = {"ids": ["roster"], "first": True, "links": links}
+    return P.extract_tables(pages, keep=keep, table_filter=wanted, newest=newest, markers=markers)
+
+
+def roster_fields(tables: DataFrame) -> DataFrame:
+    """Data rows of roster tables with named fields; repeated header rows are dropped.
+
+    Columns: page_id, team, season, src_ord, row_idx, named fields, and player_url,
+    the link in the Player cell as written, where the tables have links.
     """
-    rows = P.extract_tables(
-        pages, keep=("page_id", "team", "season", "src_ord"), table_filter={"ids": ["roster"], "first": True, "links": links},
-        newest=newest,
-    )
-    rows = rows.filter(F.col("cells") != F.col("header"))
+    rows = tables.filter(F.col("cells") != F.col("header"))
     fields = [P.cell(i + 1).alias(n) for i, n in enumerate(ROSTER_FIELDS)]
-    if links:
+    if "links" in tables.columns:
         fields.append(F.get("links", 1).alias("player_url"))
     return rows.select("page_id", "team", "season", "src_ord", "row_idx", *fields)
 
 
+def roster_rows(pages: DataFrame, newest: P.Newest = None, links: bool = False) -> DataFrame:
+    """Roster rows of the given team pages (see ``roster_fields``)."""
+    return roster_fields(roster_tables(pages, newest, links))
+
+
 def shape_roster(rows: DataFrame) -> DataFrame:
     """Typed roster rows: birth date as a date, nationality upper-cased."""
     return rows.select(
@@ -361,26 +376,22 @@ def shape_roster(rows: DataFrame) -> DataFrame:
 
 
 def listed_rosters(raw: DataFrame, teams: DataFrame, season: int | None = None, links: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Roster rows of the ``teams`` (all seasons by default), and the pages they are read from."""
-    pages = P.newest_usable_by(raw, ["team", "season"], ["team"])
-    if season is not None:
-        pages = pages.filter(F.col("season") == season)
-    pages = pages.select("src_ord", "team").join(teams, "team", "left_semi")
-    landings = P.usable_pages(raw, ["team"])
+    """Roster rows of the ``teams`` (all seasons by default), and the teams that have a landed page."""
+    landings = season_pages(raw)
     if season is not None:
         landings = landings.filter(F.col("season") == season)
-    return roster_rows(landings, newest=pages.select("src_ord"), links=links), pages
+    tables = roster_tables(landings, TEAM_SEASON, links, markers=True).join(teams, "team", "left_semi")
+    return roster_fields(tables), tables.select("team").distinct()
 
 
 def stage_rosters(raw: DataFrame, lines: DataFrame, season: int | None = None) -> Staged:
     """Every listed team's roster for a season (all seasons by default)."""
     teams = listed_teams(lines)
-    rows, pages = listed_rosters(raw, teams, season)
+    rows, have = listed_rosters(raw, teams, season)
     rows, read = _observed(rows)
     kept, written = _observed(rows.filter(F.col("player").isNotNull()))
     staged = number_rows(shape_roster(kept), ["src_ord", "row_idx"], "_ord", -1)
     staged = staged.select(*ROSTER_FIELDS, "team", "season", F.col("_ord").alias("src_ord"))
-    have = pages.select("team").distinct()
     rejects = teams.join(have, "team", "left_anti").select(
         "team", F.lit(season).cast("int").alias("season"), F.lit("no_usable_page").alias("reason")
     )
@@ -392,14 +403,17 @@ def stage_rosters(raw: DataFrame, lines: DataFrame, season: int | None = None) -
 SHOT_COLUMNS = ["x", "y", "quarter", "time_remaining", "player", "make_miss", "value", "distance"]
 
 
-def shot_markers(pages: DataFrame, keep=("page_id",), newest: DataFrame | None = None) -> DataFrame:
+def shot_markers(pages: DataFrame, keep=("page_id",), newest: P.Newest = None) -> DataFrame:
+    """One row per shot marker of the given chart pages (see ``marker_fields``)."""
+    return marker_fields(P.extract_elements(pages, ["div"], keep=keep, require_attrs=("style", "tip"), newest=newest), keep)
+
+
+def marker_fields(divs: DataFrame, keep=("page_id",)) -> DataFrame:
     """One row per shot marker (a div with style and tip inside div#shots-CODE).
 
     Columns: ``keep``, seq (1-based among the page's markers), team, x, y and
     the six tooltip fields (NULL when the tooltip does not match).
     """
-    keep = list(keep)
-    divs = P.extract_elements(pages, ["div"], keep=keep, require_attrs=("style", "tip"), newest=newest)
     team = F.regexp_extract("lineage", r".*(?:^|>)div#shots-([^>.]+)", 1)
     divs = divs.withColumn("chart_team", team).filter(F.col("chart_team") != "")
     divs = divs.withColumn("seq", F.row_number().over(_by_page(keep)).cast("int"))
@@ -428,34 +442,34 @@ def scheduled_games(feed: DataFrame, codes: DataFrame) -> DataFrame:
     return games.filter(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
 
 
-def game_pages(raw: DataFrame, games: DataFrame, kind: str) -> DataFrame:
-    """Each game's newest usable page of ``kind`` (team = home, game_date = date).
+GAME_PAGE = ("home_team", "date")
 
-    Only the page keys are joined (page_id, page_ord), never the HTML.
-    """
-    pages = P.newest_usable_by(raw, ["team", "game_date"], [kind]).select("page_id", "src_ord", "team", "game_date")
+
+def game_pages(raw: DataFrame, kind: str) -> DataFrame:
+    """Usable landings of a kind of game page, keyed by the game: its home team and date."""
+    pages = P.usable_pages(raw, [kind]).filter(F.col("team").isNotNull() & F.col("game_date").isNotNull())
+    return pages.withColumnsRenamed({"team": "home_team", "game_date": "date"})
+
+
+def _ordered_games(games: DataFrame) -> DataFrame:
     order = "src_ord" if "src_ord" in games.columns else "entry_ord"
-    g = games.select("home_team", "away_team", "date", F.col(order).alias("game_ord"))
-    return g.join(
-        pages.withColumnRenamed("src_ord", "page_ord"),
-        (g["home_team"] == pages["team"]) & (g["date"] == pages["game_date"]),
-        "inner",
-    ).drop("team", "game_date")
+    return games.select("home_team", "away_team", "date", F.col(order).alias("game_ord"))
 
 
 def game_shots(games: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Shot markers of both teams of each game, and the chart page of each game.
+    """Shot markers of both teams of each game, and the games (home_team, date) with a landed chart.
 
-    Chart landings are parsed where they lie, once each (not once per game);
-    only the markers of each game's chosen landing are kept and joined back
-    to the games, so no HTML is shuffled to reach its game.
+    Chart landings are parsed where they lie, once each (not once per game), and
+    the newest of each game counts; only its markers are joined to the games, so
+    no HTML is shuffled to reach its game.
     """
-    matched = game_pages(raw, games, "shot_chart")
-    chosen = matched.select(F.col("page_ord").alias("src_ord")).distinct()
-    markers = shot_markers(P.usable_pages(raw, ["shot_chart"]), keep=("page_id",), newest=chosen)
-    per_game = matched.select("page_id", "page_ord", "home_team", "away_team", "date", "game_ord")
-    shots = markers.join(per_game, "page_id")
-    return shots.filter((F.col("team") == F.col("home_team")) | (F.col("team") == F.col("away_team"))), matched
+    keep = ("page_id", *GAME_PAGE)
+    divs = P.extract_elements(
+        game_pages(raw, "shot_chart"), ["div"], keep=keep, require_attrs=("style", "tip"), newest=GAME_PAGE, markers=True
+    )
+    shots = marker_fields(divs, keep).join(_ordered_games(games), [*GAME_PAGE])
+    shots = shots.filter((F.col("team") == F.col("home_team")) | (F.col("team") == F.col("away_team")))
+    return shots, divs.select(*GAME_PAGE).distinct()
 
 
 def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFrame | None = None) -> Staged:
@@ -464,7 +478,7 @@ def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFr
     Shots whose tooltip does not match are dropped and counted.
     """
     games = games if games is not None else scheduled_games(feed, codes)
-    shots, matched = game_shots(games, raw)
+    shots, landed = game_shots(games, raw)
     shots, read = _observed(shots)
     kept, written = _observed(shots.filter(F.col("quarter").isNotNull()))
     staged = number_rows(kept, ["game_ord", "seq"], "src_ord", -1).select(
@@ -475,8 +489,8 @@ def stage_shots(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFr
         "date",
         "src_ord",
     )
-    with_page = games.join(matched.select("home_team", "away_team", "date"), ["home_team", "away_team", "date"], "left_anti")
-    rejects = with_page.select("home_team", "away_team", "date", F.lit("no_usable_page").alias("reason"))
+    without = games.join(landed, [*GAME_PAGE], "left_anti")
+    rejects = without.select("home_team", "away_team", "date", F.lit("no_usable_page").alias("reason"))
     metrics = _counted("stage_shots", read, written)
     return Staged(staged, rejects, metrics)
 
@@ -486,7 +500,7 @@ SCORE_RE = r"^([0-9]+)-([0-9]+)\z"
 PLAY_COLUMNS = ["quarter", "period", "time_remaining", "home_action", "away_action", "home_score", "away_score"]
 
 
-def play_rows(pages: DataFrame, keep=("page_id",), swap: bool = False, newest: DataFrame | None = None) -> DataFrame:
+def play_rows(pages: DataFrame, keep=("page_id",), swap: bool = False, newest: P.Newest = None) -> DataFrame:
     """Plays of table#pbp with the period carried down (see ``play_by_play``)."""
     from pyspark.sql import Window
 
@@ -523,10 +537,8 @@ def play_rows(pages: DataFrame, keep=("page_id",), swap: bool = False, newest: D
 
 def game_plays(games: DataFrame, raw: DataFrame) -> DataFrame:
     """Plays of each game in page order (``row_idx``)."""
-    matched = game_pages(raw, games, "pbp")
-    chosen = matched.select(F.col("page_ord").alias("src_ord")).distinct()
-    plays = play_rows(P.usable_pages(raw, ["pbp"]), keep=("page_id",), newest=chosen)
-    return plays.join(matched.select("page_id", "home_team", "away_team", "date", "game_ord"), "page_id")
+    plays = play_rows(game_pages(raw, "pbp"), keep=("page_id", *GAME_PAGE), newest=GAME_PAGE)
+    return plays.join(_ordered_games(games), [*GAME_PAGE])
 
 
 def stage_plays(feed: DataFrame, codes: DataFrame, raw: DataFrame, games: DataFrame | None = None) -> Staged:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtflow.session import ship_package
+from courtflow.session import checkpointed, ship_package
 
 TABLE_FIELDS = [
     T.StructField("table_idx", T.IntegerType()),
@@ -136,15 +136,40 @@ def _keep_fields(pages: DataFrame, keep):
     return [pages.schema[c] for c in keep]
 
 
-def _newest_only(rows: DataFrame, newest: DataFrame | None, keep) -> DataFrame:
+# Which landings count: those of a frame of src_ord, or the newest of each value of some key columns.
+Newest = DataFrame | tuple[str, ...] | None
+BY_URL = ("url",)
+
+
+def landing_order(raw: DataFrame, page_ids: DataFrame) -> DataFrame:
+    """``src_ord`` of the landings with the given ``page_id``."""
+    return raw.select("page_id", "src_ord").join(page_ids.select("page_id").distinct(), "page_id", "left_semi").select("src_ord")
+
+
+def _parsed_columns(keep, newest: Newest) -> list[str]:
+    more = [*newest, "src_ord"] if isinstance(newest, tuple) else [] if newest is None else ["src_ord"]
+    return [*keep, *(c for c in more if c not in keep)]
+
+
+def _newest_only(rows: DataFrame, newest: Newest, keep, found: str, markers: bool) -> DataFrame:
+    """The parsed rows of the landings that count.
+
+    With key columns, every landing has left a row without ``found``, so that the
+    newest ones are known from the parsed rows, and no page is read again.
+    """
     if newest is None:
         return rows
+    if isinstance(newest, tuple):
+        rows = checkpointed(rows)
+        newest = rows.groupBy(*newest).agg(F.max("src_ord").alias("src_ord")).select("src_ord")
+        if not markers:
+            rows = rows.filter(F.col(found).isNotNull())
     rows = rows.join(newest, "src_ord", "left_semi")
     return rows if "src_ord" in keep else rows.drop("src_ord")
 
 
 def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
-                   collapse_text=False, newest: DataFrame | None = None) -> DataFrame:
+                   collapse_text=False, newest: Newest = None, markers: bool = False) -> DataFrame:
     """Rows of the tables in ``pages`` selected by ``table_filter``.
 
     Output: the ``keep`` columns, then ``table_idx, table_id, table_class,
@@ -154,11 +179,14 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
     matching table of a page) and ``empty`` (True also reports tables without
     data rows, as ``row_idx`` 0) and ``links`` (True adds the column ``links``:
     where each cell's first link leads); selecting inside the task keeps unwanted
-    tables from ever becoming rows.  ``newest`` (a frame of ``src_ord``)
-    keeps only the rows of those landings, applied after parsing.
+    tables from ever becoming rows.  ``newest`` keeps only the rows of some
+    landings, applied after parsing: those of a frame of ``src_ord``, or, given
+    a tuple of key columns, the newest landing of each of their values.  With key
+    columns, ``markers`` keeps one row per landing without a ``table_idx`` too.
     """
-    out_keep = list(keep)
-    keep = out_keep + (["src_ord"] if newest is not None and "src_ord" not in out_keep else [])
+    out_keep = list(dict.fromkeys([*keep, *newest])) if markers else list(keep)
+    keep = _parsed_columns(out_keep, newest)
+    mark = isinstance(newest, tuple)
     spec = None
     if table_filter is not None:
         spec = {
@@ -178,6 +206,10 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
             take = []
             cols = {name: [] for name, _ in kinds}
             for i, doc in enumerate(htmls):
+                if mark:
+                    take.append(i)
+                    for values in cols.values():
+                        values.append(None)
                 if not doc:
                     continue
                 for row in read_tables(doc, spec, collapse_text):
@@ -191,20 +223,22 @@ def extract_tables(pages: DataFrame, keep=("page_id",), table_filter=None,
 
     ship_package(pages.sparkSession)
     rows = balance_pages(pages.select(*keep, "html")).mapInArrow(run, schema)
-    return _newest_only(rows, newest, out_keep)
+    rows = _newest_only(rows, newest, out_keep, "table_idx", markers)
+    return rows.select(*out_keep, *[f.name for f in fields])
 
 
 def extract_elements(pages: DataFrame, tags, keep=("page_id",), require_attrs=(),
-                     newest: DataFrame | None = None) -> DataFrame:
+                     newest: Newest = None, markers: bool = False) -> DataFrame:
     """Chosen elements of each page, outside comments.
 
     Output: the ``keep`` columns, then ``ord, tag, attrs, text, parent_id,
     parent_ord, lineage`` (see ``courtflow.sources.html.read_elements``).
     ``require_attrs`` drops, inside the task, elements lacking any of them.
-    ``newest`` keeps only the rows of those landings, applied after parsing.
+    ``newest`` and ``markers`` are those of ``extract_tables``; marker rows have no ``ord``.
     """
-    out_keep = list(keep)
-    keep = out_keep + (["src_ord"] if newest is not None and "src_ord" not in out_keep else [])
+    out_keep = list(dict.fromkeys([*keep, *newest])) if markers else list(keep)
+    keep = _parsed_columns(out_keep, newest)
+    mark = isinstance(newest, tuple)
     tags = tuple(t.lower() for t in tags)
     require_attrs = tuple(require_attrs)
     schema = T.StructType(_keep_fields(pages, keep) + ELEMENT_FIELDS)
@@ -217,6 +251,10 @@ def extract_elements(pages: DataFrame, tags, keep=("page_id",), require_attrs=()
             take = []
             cols = {name: [] for name, _ in _ELEMENT_ARROW}
             for i, doc in enumerate(htmls):
+                if mark:
+                    take.append(i)
+                    for values in cols.values():
+                        values.append(None)
                 if not doc:
                     continue
                 for row in read_elements(doc, tags, require_attrs):
@@ -232,7 +270,8 @@ def extract_elements(pages: DataFrame, tags, keep=("page_id",), require_attrs=()
 
     ship_package(pages.sparkSession)
     rows = balance_pages(pages.select(*keep, "html")).mapInArrow(run, schema)
-    return _newest_only(rows, newest, out_keep)
+    rows = _newest_only(rows, newest, out_keep, "ord", markers)
+    return rows.select(*out_keep, *[f.name for f in ELEMENT_FIELDS])
 
 
 def cell(i: int) -> Column:
