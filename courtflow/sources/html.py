@@ -10,7 +10,7 @@ Tables: every ``<table>``, including tables written inside HTML comments, as
 ordered rows of cell text.  The header is the last header row (rows in
 ``<thead>`` or before the first row holding a ``<td>``); the row above it is
 kept as ``top`` for two-level headers.  A cell with ``colspan=n`` appears n
-times, at most 1000 as in a browser.  A row cut off by a truncated page is dropped; complete rows are kept.
+times; a table with a row of over 100,000 cells is unusable and left out.  A row cut off by a truncated page is dropped; complete rows are kept.
 Missing ``</td>``, ``</tr>`` and ``</table>`` tags are implied as a browser
 would.
 
@@ -45,7 +45,7 @@ ATTR = re.compile(
     r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?"
 )
 LINK = re.compile(r"<a\s" + ATTRIBUTES, re.I)
-MAX_COLSPAN = 1000  # larger spans count as this
+MAX_CELLS = 100_000  # in a row; a wider one is an error in the page and could fill a task's memory
 # Elements that never hold content.
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -132,6 +132,8 @@ class _Table:
     def close_cell(self):
         if self.cell is not None and self.row is not None:
             span, parts = self.cell
+            if len(self.row[2]) + span > MAX_CELLS:
+                self.keep, span = False, 0
             self.row[2].extend([_cell_text(parts)] * span)
             if self.linked:
                 self.row[3].extend([_cell_link(parts)] * span)
@@ -177,7 +179,7 @@ class _Tables:
                 if "colspan" in raw.lower():
                     v = parse_attrs(raw).get("colspan", "1")
                     try:
-                        span = min(MAX_COLSPAN, max(1, int(float(v))))
+                        span = max(1, int(float(v)))
                     except (ValueError, OverflowError):
                         span = 1
                 t.cell = [span, []]
