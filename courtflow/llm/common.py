@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,13 @@ def with_copies(docs: DataFrame, text_col: str, *more: str) -> DataFrame:
     return keyed.join(small_side(repeated), "key", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"), *more)
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is counted of one batch stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 # ASCII letters in lower case, digits and all non-ASCII bytes stay; the rest parts words.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 

@@ -20,6 +20,7 @@ from courtflow.llm.common import (
     SPAN,
     checkpointed,
     count_kind,
+    few_rows,
     keep_where,
     map_texts,
     ship_package,
@@ -116,7 +117,7 @@ def term_counts(docs: DataFrame, text_col: str) -> DataFrame:
     def run(batches):
         import pyarrow as pa
 
-        for b in batches:
+        for b in few_rows(batches):
             counts = Counter()
             for t, n in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
                 counts.update(dict.fromkeys([None, *terms_in(t or "")], 1 / n) if n > 1 else [None, *terms_in(t or "")])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtflow.llm.common import arrow_type, ship_package, table, with_copies
+from courtflow.llm.common import arrow_type, few_rows, ship_package, table, with_copies
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -101,7 +101,7 @@ def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             shares: dict[tuple, float] = defaultdict(float)
             for text, copies, lang in zip(*[c.to_pylist() for c in batch.columns]):
                 words = (text or "").encode().lower().split()
