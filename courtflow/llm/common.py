@@ -78,7 +78,7 @@ def map_texts(
 
     def run(batches):
         work = start()
-        for batch in batches:
+        for batch in few_rows(batches, 1024):
             texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
             made = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(work(texts), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(keep))] + made, names)

@@ -244,7 +244,7 @@ def mask_personal_data(
     def run(batches):
         import pyarrow as pa
 
-        for b in batches:
+        for b in few_rows(batches, 1024):
             columns = b.column(0).flatten()
             masked = [
                 t and sanitise(t, _ordered(base_spans(t) + [(s["kind"], s["start"], s["end"]) for s in more or ()]))

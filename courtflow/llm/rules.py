@@ -168,7 +168,7 @@ def judged(docs: DataFrame, keep: list[str], text_col: str, lang_col: str, refer
     kinds = [arrow_type(f.dataType) for f in schema.fields[1:]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches, 1024):
             found = [judge(t or "", x, references) for t, x in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             columns = zip(*found) if found else [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)], schema.names)
