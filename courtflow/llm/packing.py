@@ -28,7 +28,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 BINS = 64  # length classes that patterns are made of
 PATTERN_DOCUMENTS = 4
 
-CACHED = 600_000  # words remembered by a worker before it starts anew
+CACHED = 150_000  # words remembered by a worker before it starts anew; workers outlive the job and keep them
 CACHED_LENGTH = 64
 GROUP_CHARS = 1_000_000
 
