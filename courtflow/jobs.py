@@ -179,6 +179,16 @@ def clutch_shooting(spark: SparkSession, base: str) -> DataFrame:
     return PF.clutch_shooting(i.feed, i.codes, i.raw)
 
 
+def shot_making(spark: SparkSession, base: str) -> DataFrame:
+    i = _inputs(spark, base)
+    return PF.shot_making(i.feed, i.codes, i.raw)
+
+
+def standings_by_date(spark: SparkSession, base: str) -> DataFrame:
+    i = _inputs(spark, base)
+    return PF.standings_by_date(i.feed, i.codes, i.lines)
+
+
 # ----------------------------------------------------------------- names
 def fuzzy_match_names(spark: SparkSession, base: str) -> DataFrame:
     return MT.fuzzy_match_names(read_table(spark, base, "name_requests"), read_table(spark, base, "player_catalog"))

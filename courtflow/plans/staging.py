@@ -78,13 +78,16 @@ def schedule_entries(feed: DataFrame, scores: bool = False) -> tuple[DataFrame,
     Entries keep their document (``doc_id``, ``fetched_at``) and position
     (``date_pos``, ``game_pos``).  Payloads are read as VARIANT so that an
     absent key (SQL NULL) and an explicit JSON null (``is_variant_null``)
-    stay different.  ``scores`` adds both sides' points, NULL unless whole numbers.
+    stay different.  ``scores`` adds both sides' points, NULL unless whole numbers,
+    and the document's league.
     """
     docs = feed.select("doc_id", "fetched_at", F.try_parse_json("payload").alias("v"))
+    of_doc = [F.try_variant_get("v", "$.meta.league", "string").alias("league")] if scores else []
     bad = docs.filter(F.col("v").isNull()).select("doc_id", F.lit("unparseable").alias("reason"))
     dates = docs.filter(F.col("v").isNotNull()).select(
         "doc_id",
         "fetched_at",
+        *of_doc,
         F.posexplode_outer(F.try_variant_get("v", "$.leagueSchedule.gameDates", "array<variant>")).alias(
             "date_pos", "gd"
         ),
@@ -93,6 +96,7 @@ def schedule_entries(feed: DataFrame, scores: bool = False) -> tuple[DataFrame,
         "doc_id",
         "fetched_at",
         "date_pos",
+        *["league"] * len(of_doc),
         F.posexplode(F.try_variant_get("gd", "$.games", "array<variant>")).alias("game_pos", "g"),
     )
 
@@ -111,7 +115,7 @@ def schedule_entries(feed: DataFrame, scores: bool = False) -> tuple[DataFrame,
     def points(side):
         return F.when(text(f"$.{side}.score").rlike(r"^[0-9]+\z"), text(f"$.{side}.score").try_cast("int"))
 
-    more = [points("homeTeam").alias("home_points"), points("awayTeam").alias("away_points")] if scores else []
+    more = [points("homeTeam").alias("home_points"), points("awayTeam").alias("away_points"), "league"] if scores else []
     label_raw = raw("$.gameLabel")
     entries = games.select(
         "doc_id",
@@ -198,11 +202,11 @@ def stage_schedule(feed: DataFrame, codes: DataFrame, numbered: bool = True, sco
     (fetched_at, doc_id), its first occurrence there.  ``numbered`` adds
     ``src_ord`` (0-based feed order); otherwise rows carry ``entry_ord``, the
     same order as a struct, which costs no numbering pass.  ``scores`` adds
-    home_points and away_points to rows that are not numbered.
+    home_points, away_points and league to rows that are not numbered.
     """
     entries, bad = schedule_entries(feed, scores)
     counted, read = _observed(entries) if numbered else (entries, None)
-    more = ["home_points", "away_points"] if scores else []
+    more = ["home_points", "away_points", "league"] if scores else []
     keyed = counted.withColumn(
         "_rank",
         F.struct(

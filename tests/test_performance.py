@@ -143,3 +143,79 @@ def test_clutch_shots_equal_a_plain_loop(spark):
     found = PF.clutch_shooting(games, spark.createDataFrame(CODES, "name string, code string"), spark.createDataFrame(pages, RAW))
     assert {tuple(x[:3]): list(x[3:]) for x in found.collect()} == want
     assert sum(v[0] for v in want.values()) > 20
+
+
+def marker(left, top, made, value, player):
+    tip = f'1st quarter, 9:00.0 remaining&lt;br&gt;{player} {"made" if made else "missed"} {value}-pointer from 9 ft'
+    return f'<div style="top:{top}px;left:{left}px;" tip="{tip}">x</div>'
+
+
+def test_shot_making_equals_comparing_all_shots(spark):
+    r = random.Random(7)
+    days = [date(2018, 11, 1), date(2018, 11, 2), date(2019, 10, 1)]
+    shots, pages = [], []
+    for i, day in enumerate(days):
+        chart = ""
+        for team in ("T00", "T01"):
+            # Ten pixels are a foot, so many pairs of shots lie exactly two feet apart.
+            own = [(r.randrange(0, 120, 5), r.randrange(0, 120, 5), r.random() < 0.4, r.choice([2, 3]), f"P{r.randrange(3)}") for _ in range(60)]
+            own += own[:5] + [(490, 460, False, 3, "Far")]
+            shots += [(day.year + (day.month >= 9), team, *s) for s in own]
+            chart += f'<div id="shots-{team}">{"".join(marker(*s) for s in own)}</div>'
+        pages.append(page("shot_chart", "T00", day, i, chart))
+    want = {}
+    for season, team, left, top, made, value, player in shots:
+        near = [s[4] for s in shots if s[0] == season and s[5] == value and abs(s[2] - left) <= 20 and abs(s[3] - top) <= 20]
+        sums = want.setdefault((season, team, player), [0, 0, 0.0])
+        sums[0] += 1
+        sums[1] += value * made
+        sums[2] += value * sum(near) / len(near)
+    codes = spark.createDataFrame(CODES, "name string, code string")
+    raw = spark.createDataFrame(pages, RAW)
+    games = feed(spark, [("Team0", "Team1", day, 1, 2) for day in days])
+    found = {tuple(x[:3]): x for x in PF.shot_making(games, codes, raw).collect()}
+    assert found.keys() == want.keys()
+    for key, (attempts, points, expected) in want.items():
+        x = found[key]
+        assert (x.attempts, x.points) == (attempts, points)
+        assert x.expected_points == pytest.approx(expected)
+        assert x.points_ratio == (pytest.approx(points / expected) if expected else None)
+    assert found[2019, "T00", "Far"].points_ratio is None
+    assert PF.shot_making(games, codes, raw.limit(0)).count() == 0
+
+
+def test_standings_equal_a_plain_count(spark):
+    r = random.Random(9)
+    games, used = [], set()
+    for _ in range(120):
+        home, away = r.sample(range(8), 2)
+        day = date(r.choice([2018, 2019]), 11, 1) + timedelta(days=r.randrange(25))
+        if (home, away, day) not in used:
+            used.add((home, away, day))
+            games.append((home, away, day, *r.sample(range(80, 130), 2)))
+    games.append((6, 7, date(2018, 12, 30), 100, 99))
+    odd = [("Team0", "Team1", date(2018, 10, 1), 90, 90), ("Team0", "Nobody", date(2018, 10, 2), 90, 80)]
+    lines = [(0, "Team0;T00;East;A"), (1, "Again;T00;West;A")] + [(i + 1, f"Team{i};T{i:02d};{'East' if i % 2 else 'West'};A") for i in range(1, 6)]
+    conference = {0: "East", **{i: "East" if i % 2 else "West" for i in range(1, 6)}}
+    want = {}
+    for season in (2019, 2020):
+        played = [g for g in games if g[2].year + 1 == season]
+        teams = {t for g in played for t in g[:2]}
+        for day in {g[2] for g in played}:
+            record = {}
+            for t in teams:
+                points = [(a, b) if h == t else (b, a) for h, w, d, a, b in played if d <= day and t in (h, w)]
+                record[t] = sum(a > b for a, b in points), sum(a < b for a, b in points), points
+            for t, (w, l, points) in record.items():
+                best = max(x[0] - x[1] for o, x in record.items() if conference.get(o) == conference.get(t))
+                means = [sum(p[i] for p in points) / len(points) if points else None for i in (0, 1)]
+                want[season, day, f"T{t:02d}"] = (conference.get(t), w, l, w / (w + l) if points else None, (best - w + l) / 2, *means)
+    rows = feed(spark, [(f"Team{h}", f"Team{a}", *rest) for h, a, *rest in games] + odd)
+    codes = spark.createDataFrame(CODES, "name string, code string")
+    table = spark.createDataFrame(lines, "line_no long, line string")
+    found = PF.standings_by_date(rows, codes, table).collect()
+    assert len(found) == len(want)
+    for x in found:
+        assert x.league is None
+        assert (x.conference, x.w, x.l, x.wl_pct, x.gb, x.ps_g, x.pa_g) == pytest.approx(want[x.season, x.date, x.team])
+    assert PF.standings_by_date(rows, codes, table, game_types=("Playoffs",)).count() == 0
