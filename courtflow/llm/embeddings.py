@@ -2,9 +2,14 @@
 
 Vectors are scaled to length one and turned so that the leading coordinates vary
 most.  Similar vectors are then close in the leading coordinate, so only tiles
-of the same or the next interval of it meet.  Within two tiles the leading
-coordinates are multiplied first; a pair is given up once its partial product
-and the lengths of what is left cannot reach the threshold any more.
+of the same or the next interval of it meet, and within two tiles only blocks
+whose leading coordinates come close enough.  There the leading coordinates are
+multiplied first; a pair is given up once its partial product and the lengths
+of what is left cannot reach the threshold any more.
+
+A tile is sent once to each tile it meets.  There are only as many tiles as keep
+all cores busy, so what is sent grows in proportion to the vectors until tiles
+reach ``TILE_BYTES``; from then on it grows with the number of tiles, too.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm.common import checkpointed, ship_package, table
@@ -21,7 +26,8 @@ from courtflow.llm.components import connected_components
 
 THRESHOLD = 0.95
 SAMPLE_ROWS = 5000  # vectors that the rotation is fitted on; any rotation gives right results
-TILE_ROWS = 512  # about so many vectors in a tile
+TILE_BYTES = 8 << 20  # no tile's vectors take much more than this
+BLOCK_ROWS = 512  # vectors multiplied at once
 LEADING = 16  # coordinates multiplied before pairs are given up
 
 
@@ -67,6 +73,54 @@ def roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
             return label
 
 
+def tile_links(
+    a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...] | None, axes: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(node, links, root) of the nodes that link between two tiles, or within ``a`` if ``b`` is None.
+
+    A tile is (nodes, copies, vectors).  ``links`` counts the copies linked with a node
+    and ``root`` is a node connected with it.
+    """
+
+    def ordered(tile):
+        nodes, copies, vectors = tile
+        scaled = vectors / np.abs(vectors).max(1, keepdims=True)
+        turned = scaled / np.linalg.norm(scaled, axis=1, keepdims=True) @ axes
+        order = np.argsort(turned[:, 0])
+        return nodes[order], copies[order], scaled[order], turned[order]
+
+    first = ordered(a)
+    second = first if b is None else ordered(b)
+    shift = 0 if b is None else len(first[0])  # where the second tile's nodes begin
+    nodes = first[0] if b is None else np.concatenate([first[0], second[0]])
+    links = np.zeros(len(nodes), np.int64)
+    reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6
+    edges = []
+    for p in range(0, len(first[0]), BLOCK_ROWS):
+        _, m1, v1, u1 = (x[p : p + BLOCK_ROWS] for x in first)
+        for q in range(p if b is None else 0, len(second[0]), BLOCK_ROWS):
+            _, m2, v2, u2 = (x[q : q + BLOCK_ROWS] for x in second)
+            if u2[0, 0] - u1[-1, 0] > reach or u1[0, 0] - u2[-1, 0] > reach:
+                continue
+            i, j = close_pairs(u1, u2, threshold)
+            if b is None and p == q:
+                i, j = i[i < j], j[i < j]
+            alike = cosines(v1[i], v2[j]) >= threshold
+            i, j = i[alike], j[alike]
+            if not len(i):
+                continue
+            np.add.at(links, p + i, m2[j])
+            np.add.at(links, shift + q + j, m1[i])
+            # One edge per node says as much about connections as all pairs of the block.
+            place = np.concatenate([p + np.arange(len(m1)), shift + q + np.arange(len(m2))])
+            edges.append((place, place[roots(len(place), i, len(m1) + j)]))
+    if not edges:
+        return nodes[:0], links[:0], nodes[:0]
+    root = roots(len(nodes), *(np.concatenate(side) for side in zip(*edges)))
+    some = links > 0
+    return nodes[some], links[some], nodes[root[some]]
+
+
 def near_vectors(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -76,7 +130,8 @@ def near_vectors(
     other rows linked directly and ``component_id`` is the smallest id reachable.
     Equal vectors are compared once and counted as often as they occur.  Null,
     empty and zero vectors, and those with null or non-finite components, link
-    with nothing, as do vectors of different lengths.
+    with nothing, as do vectors of different lengths.  An empty table gives an
+    empty result; rows with a null id or a repeated one each keep their own row.
     """
     ship_package(vectors.sparkSession)
     vector = F.col(vector_col).cast("array<double>")
@@ -131,54 +186,59 @@ def _links_of(distinct: DataFrame, width: int, threshold: float) -> DataFrame:
     interval = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6
     placed = distinct.withColumn("cell", F.floor(place / interval).cast("int"))
     cells = {r.cell: r["count"] for r in placed.groupBy("cell").count().collect()}  # at most 2 / interval + 1
-    pieces = {c: -(-n // TILE_ROWS) for c, n in cells.items()}
-    parts = F.element_at(F.create_map(*[F.lit(x) for c in pieces.items() for x in c]), F.col("cell"))
-    tiled = placed.withColumn("tile", F.pmod(F.xxhash64("node"), parts).cast("int"))
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    rows = min(max(BLOCK_ROWS, sum(cells.values()) / math.sqrt(8 * cores)), max(1, TILE_BYTES // (8 * width)))
+    pieces = F.create_map(*[F.lit(x) for c, n in cells.items() for x in (c, math.ceil(n / rows))])
+    tiled = placed.withColumn("tile", F.pmod(F.xxhash64("node"), F.element_at(pieces, F.col("cell"))).cast("int"))
     tiles = checkpointed(
         tiled.groupBy("cell", "tile").agg(F.collect_list(F.struct("node", "copies", "v")).alias("rows"))
     )
-    names = tiles.select("cell", "tile")
-    left = names.select(F.col("cell").alias("c1"), F.col("tile").alias("t1"))
-    right = names.select(F.col("cell").alias("c2"), F.col("tile").alias("t2"))
-    near = left.withColumn("c2", F.explode(F.array("c1", F.col("c1") + 1))).join(right, "c2")
-    near = near.where((F.col("c1") < F.col("c2")) | (F.col("t1") <= F.col("t2")))
-    pairs = near.join(tiles.select(F.col("cell").alias("c1"), F.col("tile").alias("t1"), F.col("rows").alias("r1")), ["c1", "t1"])
-    pairs = pairs.join(tiles.select(F.col("cell").alias("c2"), F.col("tile").alias("t2"), F.col("rows").alias("r2")), ["c2", "t2"])
-    same = (F.col("c1") == F.col("c2")) & (F.col("t1") == F.col("t2"))
+    sent = tiles.select(F.explode(_meetings(pieces)).alias("m"), "rows").select("m.*", "rows")
+    sent = sent.repartition(8 * cores, "c1", "t1", "c2", "t2").sortWithinPartitions("c1", "t1", "c2", "t2", "second")
 
     def unpack(rows):
-        flat = rows.values if isinstance(rows, pa.ListScalar) else rows
-        node, copies = (flat.field(k).to_numpy(zero_copy_only=False) for k in ("node", "copies"))
-        return node, copies, flat.field("v").flatten().to_numpy(zero_copy_only=False).reshape(len(node), width)
-
-    def unit(v):
-        v = v / np.abs(v).max(1, keepdims=True)
-        return v / np.linalg.norm(v, axis=1, keepdims=True) @ axes
+        node, copies = (rows.values.field(k).to_numpy(zero_copy_only=False) for k in ("node", "copies"))
+        return node, copies, rows.values.field("v").flatten().to_numpy(zero_copy_only=False).reshape(len(node), width)
 
     def run(batches):
+        held = None, None
         for batch in batches:
-            for alike, r1, r2 in zip(*batch.columns):
-                (n1, m1, v1), (n2, m2, v2) = unpack(r1), unpack(r2)
-                i, j = close_pairs(unit(v1), unit(v2), threshold)
-                if alike.as_py():
-                    i, j = i[i < j], j[i < j]
-                exact = cosines(v1[i] / np.abs(v1[i]).max(1, keepdims=True), v2[j] / np.abs(v2[j]).max(1, keepdims=True)) if len(i) else np.empty(0)
-                i, j = i[exact >= threshold], j[exact >= threshold]
-                links = np.zeros(len(n1) + len(n2), np.int64)
-                np.add.at(links, i, m2[j])
-                np.add.at(links, len(n1) + j, m1[i])
-                root = roots(len(links), i, len(n1) + j)
-                nodes = np.concatenate([n1, n2])
-                some = links > 0
-                if alike.as_py():  # both halves are the same nodes
-                    nodes_of = np.tile(np.arange(len(n1)), 2)
-                    root = nodes_of[roots(len(links), np.concatenate([i, np.arange(len(n1))]), np.concatenate([len(n1) + j, len(n1) + np.arange(len(n1))]))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes[some]), pa.array(links[some]), pa.array(nodes[root[some]])], ["node", "links", "root"]
-                )
-
-    spread = pairs.select(same.alias("same"), "r1", "r2")
-    return spread.mapInArrow(run, "node long, links long, root long")
+            for *pair, second, rows in zip(*batch.columns):
+                pair = [x.as_py() for x in pair]
+                if not second.as_py():
+                    held = pair, unpack(rows)
+                    if pair[:2] != pair[2:]:
+                        continue
+                    found = tile_links(held[1], None, axes, threshold)
+                elif pair == held[0]:
+                    found = tile_links(held[1], unpack(rows), axes, threshold)
+                else:  # the first tile is empty
+                    continue
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["node", "links", "root"])
+
+    return sent.mapInArrow(run, "node long, links long, root long")
+
+
+def _meetings(pieces: Column) -> Column:
+    """All pairs (c1, t1, c2, t2) that the tile (cell, tile) is part of, and whether it is the second one.
+
+    Tiles meet those of their own and the next cell; ``pieces`` maps cells to their number of tiles.
+    """
+    cell, tile = F.col("cell"), F.col("tile")
+
+    def tiles(of: Column) -> Column:
+        n = F.coalesce(F.element_at(pieces, of), F.lit(0))
+        return F.filter(F.sequence(F.lit(0), n), lambda t: t < n)
+
+    def pair(c1, t1, c2, t2, second: bool) -> Column:
+        return F.struct(c1.alias("c1"), t1.alias("t1"), c2.alias("c2"), t2.alias("t2"), F.lit(second).alias("second"))
+
+    return F.concat(
+        F.transform(F.filter(tiles(cell), lambda t: t >= tile), lambda t: pair(cell, tile, cell, t, False)),
+        F.transform(F.filter(tiles(cell), lambda t: t < tile), lambda t: pair(cell, t, cell, tile, True)),
+        F.transform(tiles(cell + 1), lambda t: pair(cell, tile, cell + 1, t, False)),
+        F.transform(tiles(cell - 1), lambda t: pair(cell - 1, t, cell, tile, True)),
+    )
 
 
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:

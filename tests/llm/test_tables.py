@@ -94,6 +94,42 @@ def test_near_vectors_equal_all_cosines(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(unit), len(rows)))
 
 
+def test_links_do_not_depend_on_the_size_of_tiles(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.standard_normal((30, 8)), 20, 0) + rng.standard_normal((600, 8)) * 0.15
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    whole = sorted(embeddings.near_vectors(rows).collect())
+    monkeypatch.setattr(embeddings, "TILE_BYTES", 40 * 8 * 8)
+    assert sorted(embeddings.near_vectors(rows).collect()) == whole
+    assert sum(r.n_links for r in whole) > 600
+
+
+def test_blocks_of_tiles_find_all_links():
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.standard_normal((9, 6)), 200, 0) + rng.standard_normal((1800, 6)) * 0.1
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nodes, copies = np.arange(1800) * 3, np.arange(1800) % 4 + 1
+    alike = unit @ unit.T >= 0.95
+    np.fill_diagonal(alike, False)
+    axes = embeddings.rotation(unit, 6)
+    found, links, root = embeddings.tile_links((nodes, copies, vectors), None, axes, 0.95)
+    assert dict(zip(found, links)) == {n: c for n, c in zip(nodes, alike @ copies) if c}
+    a, b = ((nodes[s], copies[s], vectors[s]) for s in (slice(0, 700), slice(700, 1800)))
+    found, links, root = embeddings.tile_links(a, b, axes, 0.95)
+    across = alike.copy()
+    across[:700, :700] = across[700:, 700:] = False
+    assert dict(zip(found, links)) == {n: c for n, c in zip(nodes, across @ copies) if c}
+    assert set(root) <= set(found)
+
+
+def test_odd_tables_of_vectors(spark):
+    schema = "vec_id long, embedding array<double>, node long, v string, component_id int"
+    assert embeddings.near_vectors(spark.createDataFrame([], schema)).collect() == []
+    rows = [(1, [1.0, 0.0], 1, "a", 1), (1, [1.0, 0.0], 1, "a", 1), (None, [0.0, 1.0], 1, "a", 1), (None, None, 1, "a", 1)]
+    found = embeddings.near_vectors(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.vec_id or 0, r.n_links) for r in found) == [(0, 0), (0, 0), (1, 1), (1, 1)]
+
+
 def test_a_term_that_always_stands_beside_an_address_is_marked(spark):
     # Made-up people.
     texts = [f"{a} Zorblatt writes from zo@example.com {b}" for a, b in zip("abcdef", ("one", "two", "three", "four", "five", "six"))]
