@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,16 +176,18 @@ def _links(distinct: DataFrame, threshold: float) -> DataFrame:
 def _links_of(distinct: DataFrame, width: int, threshold: float) -> DataFrame:
     sample = distinct.orderBy(F.xxhash64("v")).limit(SAMPLE_ROWS).select("v").collect()
     data = np.array([r.v for r in sample], float).reshape(-1, width)
-    axes = rotation(data / np.abs(data).max(1, keepdims=True) / np.linalg.norm(data / np.abs(data).max(1, keepdims=True), axis=1, keepdims=True), width)
-    first = F.array(*[F.lit(float(x)) for x in axes[:, 0]])
-    top = F.array_max(F.transform("v", lambda x: F.abs(x)))
-    scaled = F.transform("v", lambda x: x / top)
-    total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
-    length = F.sqrt(total(F.transform(scaled, lambda x: x * x)))
-    place = total(F.zip_with(scaled, first, lambda x, y: x * y)) / length
+    data = data / np.abs(data).max(1, keepdims=True)
+    axes = rotation(data / np.linalg.norm(data, axis=1, keepdims=True), width)
     # Unit vectors at least this alike are no further apart than an interval.
     interval = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6
-    placed = distinct.withColumn("cell", F.floor(place / interval).cast("int"))
+
+    @F.pandas_udf("int")
+    def cell(vectors: pd.Series) -> pd.Series:
+        v = np.stack(vectors.to_numpy()) if len(vectors) else np.empty((0, width))
+        v = v / np.abs(v).max(1, keepdims=True)
+        return pd.Series(np.floor(v @ axes[:, 0] / np.linalg.norm(v, axis=1) / interval).astype(np.int32))
+
+    placed = distinct.withColumn("cell", cell("v"))
     cells = {r.cell: r["count"] for r in placed.groupBy("cell").count().collect()}  # at most 2 / interval + 1
     cores = distinct.sparkSession.sparkContext.defaultParallelism
     rows = min(max(BLOCK_ROWS, sum(cells.values()) / math.sqrt(8 * cores)), max(1, TILE_BYTES // (8 * width)))
