@@ -78,13 +78,27 @@ class TableStore:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return df
 
-    def write(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as the next version; returns the new version number."""
+    def write(self, name: str, df: DataFrame, parts: str | None = None) -> int:
+        """Write ``df`` as the next version; returns the new version number.
+
+        With ``parts``, a column, the version only holds the parts of the table that
+        changed: read such a table with ``read_parts``.
+        """
         every = self._versions(name, committed_only=False)
         nxt = (every[-1] + 1) if every else 1
-        df.write.mode("errorifexists").parquet(self.path(name, nxt))
+        df.write.mode("errorifexists").parquet(self.path(name, nxt), partitionBy=parts)
         return nxt
 
+    def read_parts(self, name: str, schema: str) -> DataFrame:
+        """The newest rows of every part of a table written part by part."""
+        newest = {}
+        for v in self._versions(name):
+            folder = self.path(name, v)
+            newest |= {part: f"{folder}/{part}" for part in self.names(folder.removeprefix(f"{self.root}/"))}
+        if not newest:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*newest.values())
+
     def replace(self, name: str, df: DataFrame, keep_if_empty: bool = True) -> bool:
         """Replace a table's rows.  An empty ``df`` leaves an existing table
         as it is when ``keep_if_empty`` (returns False then).

@@ -2,9 +2,10 @@
 
 ``raw_pages`` is read with Structured Streaming's file source; each
 micro-batch parses only its own landings and appends the result to a state
-folder with ``foreachBatch``, so a batch costs what it holds, not what came
-before it.  Reading the state resolves it: the newest landing of each game
-wins, and an injury entry's sightings are aggregated by snapshot.  Both are
+folder with ``foreachBatch``.  Reading the state resolves it: the newest
+landing of each game wins, and an injury entry's sightings are aggregated by
+snapshot.  Staged shots are stored by month, and every batch replaces the months
+of the games it brought, so the stored table is right after each batch.  Both are
 idempotent (a batch replayed after a restart appends rows that change
 nothing), the checkpoint keeps the source offsets so a restarted stream
 resumes where it stopped, and results do not depend on how landings are
@@ -13,7 +14,7 @@ split into batches or in which order they arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.plans import extract as E
@@ -22,6 +23,9 @@ from courtflow.sources import pages as P
 from courtflow.sources.store import TableStore
 
 CHART_STATE = "shot_chart_pages"
+STAGED_SHOTS = "stgshotchart"
+STAGED_GAMES = "scheduled_games"
+INCOMING_GAMES = "incoming_games"
 INJURY_STATE = "injury_sightings"
 INJURY_KEY = ["player", "team", "date", "status", "injury", "description"]
 
@@ -51,8 +55,17 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> None:
 # ---------------------------------------------------------------- shots
 CHART_SCHEMA = (
     "home_code string, game_date date, page_ord bigint, seq int, playerteam string, x string, y string, "
-    "quarter int, time_remaining string, player string, make_miss string, value int, distance string"
+    "quarter int, time_remaining string, player string, make_miss string, value int, distance string, month int"
 )
+STAGED_SCHEMA = (
+    "x string, y string, quarter int, time_remaining string, player string, make_miss string, value int, "
+    "distance string, home_team string, away_team string, playerteam string, date date"
+)
+
+
+def month_of(day: str) -> Column:
+    """A date's month as a number, such as 202410."""
+    return F.year(day) * 100 + F.month(day)
 
 
 def append_chart_pages(state_path: str, batch: DataFrame) -> None:
@@ -68,7 +81,8 @@ def append_chart_pages(state_path: str, batch: DataFrame) -> None:
         F.col("team").alias("playerteam"), *S.SHOT_COLUMNS,
     )
     landings = pages.select("home_code", "game_date", F.col("src_ord").alias("page_ord"), F.lit(0).alias("seq"))
-    markers.unionByName(landings, allowMissingColumns=True).write.mode("append").parquet(state_path)
+    both = markers.unionByName(landings, allowMissingColumns=True).withColumn("month", month_of("game_date"))
+    both.write.mode("append").parquet(state_path, partitionBy="month")
 
 
 def current_charts(state: DataFrame) -> DataFrame:
@@ -88,25 +102,59 @@ def staged_from_state(state: DataFrame, games: DataFrame) -> DataFrame:
     return j.select(*S.SHOT_COLUMNS, "home_team", "away_team", "playerteam", "date")
 
 
+def restage_months(store: TableStore, changed: DataFrame, games: DataFrame) -> None:
+    """Replaces the staged shots of every month in ``changed`` (month) by those the chart state now gives."""
+    months = [r.month for r in changed.filter("month IS NOT NULL").distinct().collect()]
+    if not months:
+        return
+    state = _read_state(store.spark, f"{store.root}/{CHART_STATE}", CHART_SCHEMA).filter(F.col("month").isin(months))
+    shots = staged_from_state(state, games).withColumn("month", month_of("date"))
+    # A month whose shots have all been withdrawn needs a row too, or its old shots would stay.
+    marks = store.spark.createDataFrame([(m,) for m in months], "month int")
+    store.write(STAGED_SHOTS, shots.unionByName(marks, allowMissingColumns=True).hint("rebalance", "month"), parts="month")
+
+
+def stage_chart_pages(store: TableStore, batch: DataFrame) -> None:
+    """Takes in a batch of landed pages and brings the staged shots of its games up to date."""
+    append_chart_pages(f"{store.root}/{CHART_STATE}", batch)
+    months = batch.filter("kind = 'shot_chart'").select(month_of("game_date").alias("month"))
+    restage_months(store, months, store.read(STAGED_GAMES))
+
+
+def load_games(store: TableStore, games: DataFrame) -> None:
+    """Takes in a new schedule; charts that waited for their game are staged, those of dropped games withdrawn."""
+    store.write(INCOMING_GAMES, games)
+    now = store.read(INCOMING_GAMES)
+    if store.exists(STAGED_SHOTS):
+        before = store.read(STAGED_GAMES)
+        changed = now.exceptAll(before).union(before.exceptAll(now))
+        restage_months(store, changed.select(month_of("date").alias("month")), now)
+    # Last, so that a load that was cut short finds the same changes again.
+    store.write(STAGED_GAMES, now)
+
+
+def staged_shots(store: TableStore) -> DataFrame:
+    """The staged shots as they stand."""
+    return store.read_parts(STAGED_SHOTS, STAGED_SCHEMA).filter("home_team IS NOT NULL")
+
+
 def run_shot_staging(spark: SparkSession, feed: DataFrame, codes: DataFrame, base: str, root: str,
                      max_files: int | None = None, raw_path: str | None = None) -> DataFrame:
     """Stages shots as chart pages land; returns the staged table after the run.
 
-    The schedule is read as a static table at the end of each run, so pages
-    of games scheduled later are staged by the run after that schedule load.
+    The schedule is read at the start of each run, so pages of games scheduled
+    later are staged by the next run.
     """
     store = TableStore(spark, f"{root}/state")
-    state_path = f"{root}/state/{CHART_STATE}"
     raw_path = raw_path or f"{base}/raw_pages.parquet"
     schema = spark.read.parquet(raw_path).schema
+    load_games(store, S.scheduled_games(feed, codes).select("home_team", "away_team", "date"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        append_chart_pages(state_path, batch)
+        stage_chart_pages(store, batch)
 
     _run(file_stream(spark, raw_path, schema, max_files), each, f"{root}/checkpoint")
-    state = _read_state(spark, state_path, CHART_SCHEMA)
-    store.write("stgshotchart", staged_from_state(state, S.scheduled_games(feed, codes)))
-    return store.read("stgshotchart")
+    return staged_shots(store)
 
 
 def _read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ from courtflow.plans import extract as E
 from courtflow.plans import staging as S
 from courtflow.plans import warehouse as W
 from courtflow.session import read_table
+from courtflow.sources.store import TableStore
 from courtflow.streaming import pages as SP
 from courtflow.streaming import schedule as SS
 
@@ -50,6 +51,35 @@ def test_shot_staging_stream_equals_batch_with_restart(spark, small, scratch):
     assert rows(got, cols) == rows(want, cols)
 
 
+def test_staged_shots_are_right_after_every_batch(spark, small, scratch):
+    feed, codes, raw = (read_table(spark, small, n) for n in ("schedule_feed", "team_codes", "raw_pages"))
+    games = S.scheduled_games(feed, codes).select("home_team", "away_team", "date")
+    store = TableStore(spark, os.path.join(scratch, "state"))
+    charts = raw.filter("kind = 'shot_chart'")
+    # The only chart of a month is replaced by one without markers, made up for the test.
+    first = S.stage_shots(feed, codes, raw).rows.select("home_team", "date").orderBy("date", "home_team").first()
+    alone = charts.filter((F.col("team") == first.home_team) & (F.col("game_date") == first.date))
+    emptied = alone.limit(1).withColumns({
+        "src_ord": F.lit(10**12), "page_id": F.lit(10**12), "status": F.lit(200).cast(raw.schema["status"].dataType),
+        "html": F.lit("<html><body></body></html>"),
+    })
+    others = charts.filter(SP.month_of("game_date") != first.date.year * 100 + first.date.month)
+    SP.load_games(store, games.filter(F.dayofmonth("date") > 9))
+    landed = None
+    for batch in (alone, others.filter("src_ord % 2 = 0"), emptied, others.filter("src_ord % 2 = 1")):
+        SP.stage_chart_pages(store, batch)
+        landed = batch if landed is None else landed.unionByName(batch)
+        got = SP.staged_shots(store)
+        known = games.filter(F.dayofmonth("date") > 9) if store.version(SP.STAGED_GAMES) == 1 else games
+        want = S.stage_shots(feed, codes, landed, S.scheduled_games(feed, codes).join(known, known.columns, "left_semi")).rows
+        assert rows(got, got.columns) == rows(want, got.columns)
+        if store.version(SP.STAGED_GAMES) == 1:  # charts that waited for the rest of the schedule are staged now
+            SP.load_games(store, games)
+            want = S.stage_shots(feed, codes, landed).rows
+            assert rows(SP.staged_shots(store), got.columns) == rows(want, got.columns)
+    assert SP.staged_shots(store).count() > 0
+
+
 def test_schedule_stream_follows_newest_documents(spark, small, scratch):
     feed, codes = read_table(spark, small, "schedule_feed"), read_table(spark, small, "team_codes")
     parts = split_into_files(feed, os.path.join(scratch, "slices"), 3, "fetched_at", descending=True)
