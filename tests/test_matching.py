@@ -144,3 +144,12 @@ def test_few_pairs_become_candidates(spark, medium):
     folded = req.select(MT.fold_key("name").alias("f")).filter("f IS NOT NULL").distinct()
     candidates = MT.fuzzy_candidates(folded, cat).select("f", "cf").distinct().count()
     assert candidates < 0.1 * folded.count() * cat.count()
+
+
+def test_requests_sharing_a_segment_are_compared_in_several_tasks(spark):
+    folded = spark.range(300).selectExpr("concat('anna b', id) AS f")
+    names = spark.range(300).selectExpr("id AS ord", "concat('Anna B', id) AS name")
+    pairs = MT.fuzzy_candidates(folded, names)
+    tasks = pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 2
+    assert max(t["count"] for t in tasks) < 0.8 * sum(t["count"] for t in tasks)
