@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from array import array
 from itertools import chain
@@ -42,7 +43,11 @@ class WordTokenizer:
     """Token ids of whole texts for a tokenizer that drops white space, so that words can be encoded one by one.
 
     Words and the pieces that the tokenizer splits them into are remembered, up
-    to a limit; text that looks like a special token is ordinary text.
+    to a limit.  Words have two generations: the younger one, once full, replaces
+    the older, so that words in frequent use stay.  Most words are letters with at
+    most one mark after them; how the tokenizer writes each letter and which marks
+    it parts from them is asked once, and only other words are split by it.  Text
+    that looks like a special token is ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -54,6 +59,9 @@ class WordTokenizer:
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.letters: dict[str, str] = {}
+        self.marks = {c for c in string.punctuation if [p for p, _ in self.split(f"a{c}")] == ["a", c]}
         self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -68,14 +76,22 @@ class WordTokenizer:
         return out + self._encode(group)
 
     def _encode(self, group: list[list[str]]) -> list[bytes]:
-        for cache in (self.words, self.pieces):
-            if len(cache) > CACHED:
-                cache.clear()
-        words = self.words
-        new = list(set(chain.from_iterable(group)).difference(words))
+        if len(self.words) > CACHED:
+            self.earlier, self.words = self.words, {}
+        if len(self.pieces) > CACHED:
+            self.pieces.clear()
+        words, earlier, marks = self.words, self.earlier, self.marks
+        new = []
+        for word in set(chain.from_iterable(group)).difference(words):
+            if word in earlier:
+                words[word] = earlier[word]
+            else:
+                new.append(word)
         for word, normal in zip(new, self.normalize(" ".join(new)).split(" ")):
-            if normal.isascii() and normal.isalpha():
-                words[word] = self.piece(normal)
+            mark = normal[-1:]
+            letters = normal[:-1] if mark in marks else normal
+            if letters.isalpha() and (letters.isascii() or (letters := self.written(letters))):
+                words[word] = self.piece(letters) + self.piece(mark) if mark in marks else self.piece(letters)
             else:
                 words[word] = b"".join([self.piece(p) for p, _ in self.split(normal)])
         out = [b"".join(map(words.__getitem__, g)) for g in group]
@@ -84,6 +100,17 @@ class WordTokenizer:
                 del words[word]
         return out
 
+    def written(self, letters: str) -> str:
+        """The one piece that the tokenizer makes of ``letters``; empty if it parts any of them from others."""
+        try:
+            written = [self.letters[c] for c in letters]
+            return "".join(written) if all(written) else ""
+        except KeyError:
+            for c in set(letters).difference(self.letters):
+                pieces = [p for p, _ in self.split(f"a{c}a")]
+                self.letters[c] = pieces[0][1:-1] if len(pieces) == 1 else ""
+            return self.written(letters)
+
     def piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:

@@ -36,6 +36,30 @@ def test_word_by_word_tokens_equal_whole_texts(odd_texts):
         assert np.frombuffer(ids, "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_of_letters_are_not_split_one_by_one():
+    """Letters of any script and one mark after them are encoded without asking the tokenizer where to part them."""
+    r = random.Random(5)
+    words = ["".join(r.choices(s, k=7)) + r.choice(["", ".", ",", "'"]) for s in ("abcXYZ", "éàüßÆ", "дЖщ", "λΣς", "한국어", "ไทย", "ªʰǅ") for _ in range(60)]
+    texts = [" ".join(words), "l'été d'août, it's 'seen' x2, a_b c__ ’tis İzmİr. e\u0301a\u0327! \u1112\u1161 ก็ 'll."]
+    own = packing.WordTokenizer(packing.tokenizer_definition())
+    split, asked = own.split, []
+    own.split = lambda s: asked.append(s) or split(s)
+    for text, ids in zip(texts, own.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(asked) < 60
+
+
+def test_frequent_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED", 10)
+    own = packing.WordTokenizer(packing.tokenizer_definition())
+    normalize, new = own.normalize, []
+    own.normalize = lambda s: new.extend(s.split()) or normalize(s)
+    for i in range(20):
+        own.encode(["often " + " ".join(f"w{i}x{k}" for k in range(12))])
+        assert len(own.words) + len(own.earlier) < 50
+    assert new.count("often") == 1
+
+
 def test_plan_packs_every_length_and_wastes_little():
     r = random.Random(3)
     for many in (1, 5, 400):
